@@ -403,3 +403,12 @@ def stream_load_company_overview(spark: SparkSession, base: str) -> DataFrame:
 def stream_response_status_counts(spark: SparkSession, base: str) -> DataFrame:
     wh = Warehouse.fresh(spark, base, "stream")
     return ST.stream_response_status_counts(spark, base, wh)
+
+
+# Reference SQL (DuckDB dialect) of the unpivot, used to test it.
+QUARTERLY_METRICS_LONG_SQL = """
+SELECT symbol, fiscaldateending, reportedcurrency, metric_name, metric_value
+FROM (UNPIVOT (SELECT symbol, fiscaldateending, reportedcurrency, {measures} FROM income_statement)
+      ON {measures} INTO NAME metric_name VALUE metric_value)
+WHERE metric_value IS NOT NULL
+""".format(measures=", ".join(S.INCOME_MEASURES))

@@ -164,12 +164,20 @@ def sanitize_field_names(parsed: DataFrame) -> DataFrame:
 
     def name_flags(keys: Column) -> Column:
         cleaned = F.transform(keys, clean_name_col)
-        return F.transform(
-            keys,
-            lambda k, i: F.struct(
-                k.alias("raw_name"),
-                (F.size(F.filter(cleaned, lambda c2: c2 == cleaned[i])) > 1).alias("collides"),
+        # Collisions are rare: flag single keys only inside an object that has one.
+        object_collides = F.size(F.array_distinct(cleaned)) < F.size(keys)
+        return F.when(
+            object_collides,
+            F.transform(
+                keys,
+                lambda k: F.named_struct(
+                    F.lit("raw_name"), k,
+                    F.lit("collides"),
+                    F.size(F.filter(keys, lambda k2: clean_name_col(k2) == clean_name_col(k))) > 1,
+                ),
             ),
+        ).otherwise(
+            F.transform(keys, lambda k: F.named_struct(F.lit("raw_name"), k, F.lit("collides"), F.lit(False)))
         )
 
     # Reports of one document mostly share one key set: flag each distinct set once.

@@ -101,3 +101,16 @@ def rewrite_json_keys(
     new_json = F.to_json(new)
     changed = F.coalesce(old_json != new_json, F.lit(False))
     return df.withColumn(column, F.when(changed, new_json).otherwise(text)).withColumn("changed", changed)
+
+
+# Reference SQL (DuckDB dialect) of the repairs fully fixed by the tables, used to test them.
+BACKFILL_REPORTED_CURRENCY_SQL = """
+SELECT i.symbol, i.fiscaldateending, coalesce(i.reportedcurrency, c.currency) AS reportedcurrency,
+       i.reportedcurrency IS NULL AND c.currency IS NOT NULL AS filled
+FROM income_statement i LEFT JOIN company_overview c ON c.symbol = i.symbol
+"""
+
+LOOKUP_COMPANY_KEY_SQL = """
+SELECT i.symbol, i.fiscaldateending, c.cik, c.symbol IS NULL AS orphan
+FROM income_statement i LEFT JOIN company_overview c ON c.symbol = i.symbol
+"""

@@ -147,8 +147,8 @@ def annual_vs_quarterly_reconciliation(responses: DataFrame, parsed: DataFrame)
         "response_id",
         F.transform(
             "reports",
-            lambda q: F.struct(
-                strict_date(q["fiscalDateEnding"]).alias("d"), coerce_decimal(q["totalRevenue"]).alias("rev")
+            lambda q: F.named_struct(
+                F.lit("d"), strict_date(q["fiscalDateEnding"]), F.lit("rev"), coerce_decimal(q["totalRevenue"])
             ),
         ).alias("quarters"),
         F.posexplode("annual_reports").alias("idx", "annual"),
@@ -257,3 +257,71 @@ def currency_mix_by_year(income: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_set("code")).alias("currencies"), F.count("*").alias("n_quarters"))
         .filter(F.size("currencies") >= 2)
     )
+
+
+# Reference SQL (DuckDB dialect) of the reports fully fixed by the tables, used to test them.
+_VALID_DATE_SQL = (
+    "CASE WHEN regexp_full_match(fiscaldateending, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "THEN TRY_CAST(fiscaldateending AS DATE) END"
+)
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH r AS (
+  SELECT DISTINCT response_id, batch_id,
+         CAST(floor((epoch_us(landed_at) - epoch_us(fetched_at)) / 1000000.0) AS BIGINT) AS delay
+  FROM api_responses
+)
+SELECT batch_id, COUNT(*) AS n_responses, COUNT(*) FILTER (WHERE delay > 3600) AS n_late,
+       MAX(delay) AS max_delay_seconds,
+       CAST(COUNT(*) FILTER (WHERE delay > 3600) AS DOUBLE) / COUNT(*) AS late_share
+FROM r GROUP BY batch_id
+"""
+
+DUPLICATE_RESPONSE_REPORT_SQL = """
+SELECT endpoint, upper(trim(requested_symbol)) AS symbol, COUNT(DISTINCT response_id) AS n_responses,
+       COUNT(*) AS n_rows, COUNT(DISTINCT body) AS n_bodies,
+       MIN(fetched_at) AS first_fetched_at, MAX(fetched_at) AS last_fetched_at
+FROM api_responses GROUP BY 1, 2 HAVING COUNT(DISTINCT response_id) >= 2
+"""
+
+ORPHAN_STATEMENTS_SQL = """
+WITH t AS (
+  SELECT symbol, 1 AS i, 0 AS b, 0 AS c FROM income_statement
+  UNION ALL SELECT symbol, 0, 1, 0 FROM balance_sheet
+  UNION ALL SELECT symbol, 0, 0, 1 FROM cash_flow
+)
+SELECT symbol, SUM(i) > 0 AS in_income, SUM(b) > 0 AS in_balance, SUM(c) > 0 AS in_cash_flow,
+       COUNT(*) AS n_rows
+FROM t WHERE symbol NOT IN (SELECT symbol FROM company_overview WHERE symbol IS NOT NULL)
+GROUP BY symbol
+"""
+
+TTM_RECONCILIATION_SQL = f"""
+WITH d AS (
+  SELECT symbol, {_VALID_DATE_SQL} AS d, totalrevenue FROM income_statement
+), p AS (
+  SELECT symbol, d, SUM(totalrevenue) AS rev FROM d WHERE d IS NOT NULL GROUP BY 1, 2
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY d DESC) AS rn FROM p
+), q AS (
+  SELECT symbol, MAX(d) AS latest_period, CAST(COUNT(*) AS INTEGER) AS n_quarters,
+         CAST(SUM(rev) AS DECIMAL(38,6)) AS quarters_revenue
+  FROM r WHERE rn <= 4 GROUP BY symbol
+)
+SELECT co.symbol, q.latest_period, q.n_quarters, co.revenuettm AS revenue_ttm, q.quarters_revenue,
+       CAST(co.revenuettm - q.quarters_revenue AS DECIMAL(38,6)) AS difference
+FROM company_overview co JOIN q ON q.symbol = co.symbol
+"""
+
+QUARTERLY_COVERAGE_GAPS_SQL = f"""
+WITH m AS (
+  SELECT DISTINCT symbol, date_trunc('month', d)::DATE AS month
+  FROM (SELECT symbol, {_VALID_DATE_SQL} AS d FROM income_statement) WHERE d IS NOT NULL
+), b AS (
+  SELECT symbol, MIN(month) AS lo, MAX(month) AS hi FROM m GROUP BY symbol
+), e AS (
+  SELECT symbol, unnest(generate_series(lo, hi, INTERVAL 3 MONTH))::DATE AS month FROM b
+)
+SELECT e.symbol, last_day(e.month) AS missing_period
+FROM e ANTI JOIN m ON m.symbol = e.symbol AND m.month = e.month
+"""

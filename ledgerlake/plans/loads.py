@@ -20,6 +20,7 @@ import os
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -251,12 +252,18 @@ class KeyedLoad:
     def stage(self) -> None:
         if self.done("stage"):
             return
-        ts = F.lit(self.run_time).cast(S.TS).alias("_load_timestamp")
-        accepted = accepted_rows(self.candidates, self.stored()).select("*", ts)
-        accepted.write.mode("overwrite").parquet(os.path.join(self.run_dir, "accepted"))
-        quarantine_records(self.candidates, self.run_id, self.run_time).write.mode("overwrite").parquet(
-            os.path.join(self.run_dir, "rejected")
-        )
+        # Both staged sets come from the same candidates: parse the documents once.
+        rows = self.candidates.rows.persist(StorageLevel.MEMORY_AND_DISK)
+        cands = Candidates(self.candidates.spec, rows, self.candidates.order, self.candidates.ids)
+        try:
+            ts = F.lit(self.run_time).cast(S.TS).alias("_load_timestamp")
+            accepted = accepted_rows(cands, self.stored()).select("*", ts)
+            accepted.write.mode("overwrite").parquet(os.path.join(self.run_dir, "accepted"))
+            quarantine_records(cands, self.run_id, self.run_time).write.mode("overwrite").parquet(
+                os.path.join(self.run_dir, "rejected")
+            )
+        finally:
+            rows.unpersist()
         self._mark("stage")
 
     def accepted(self) -> DataFrame:
@@ -305,14 +312,14 @@ def statement_load(
     by_landing: bool = False,
 ) -> KeyedLoad:
     spec, _ = S.STATEMENT_LOADS[endpoint]
-    parsed = parse_responses(responses)
+    parsed = parse_responses(responses.filter(F.col("endpoint") == endpoint))
     return KeyedLoad(warehouse, spec, statement_candidates(parsed, endpoint, by_landing), run_id, run_time)
 
 
 def profile_load(
     warehouse: Warehouse, responses: DataFrame, run_id: str, run_time: _dt.datetime, by_landing: bool = False
 ) -> KeyedLoad:
-    parsed = parse_responses(responses)
+    parsed = parse_responses(responses.filter(F.col("endpoint") == S.ENDPOINT_OVERVIEW))
     return KeyedLoad(warehouse, S.COMPANY_OVERVIEW, profile_candidates(parsed, by_landing), run_id, run_time)
 
 

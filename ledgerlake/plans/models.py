@@ -265,3 +265,70 @@ def sector_annual_totals(dim: DataFrame, summaries: DataFrame) -> DataFrame:
         F.sum("annual_revenue").alias("total_revenue"),
         F.sum("annual_net_income").alias("total_net_income"),
     )
+
+
+# Reference SQL (DuckDB dialect) of the models whose result is fully fixed by
+# the raw tables, used to test them.  A valid period is exact YYYY-MM-DD text
+# naming a real day.
+_VALID_DATE_SQL = (
+    "CASE WHEN regexp_full_match(fiscaldateending, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "THEN TRY_CAST(fiscaldateending AS DATE) END"
+)
+
+ANNUAL_INCOME_SQL = f"""
+SELECT symbol, CAST(year(d) AS INTEGER) AS fiscal_year,
+       SUM(totalrevenue) AS annual_revenue, SUM(netincome) AS annual_net_income
+FROM (SELECT *, {_VALID_DATE_SQL} AS d FROM income_statement) WHERE d IS NOT NULL
+GROUP BY 1, 2
+"""
+
+ANNUAL_BALANCE_SQL = f"""
+SELECT symbol, CAST(year(d) AS INTEGER) AS fiscal_year,
+       CAST(SUM(totalassets) AS DOUBLE) / NULLIF(COUNT(totalassets), 0) AS avg_total_assets
+FROM (SELECT *, {_VALID_DATE_SQL} AS d FROM balance_sheet) WHERE d IS NOT NULL
+GROUP BY 1, 2
+"""
+
+ANNUAL_CASH_FLOW_SQL = f"""
+SELECT symbol, CAST(year(d) AS INTEGER) AS fiscal_year,
+       SUM(operatingcashflow) AS annual_operating_cash_flow
+FROM (SELECT *, {_VALID_DATE_SQL} AS d FROM cash_flow) WHERE d IS NOT NULL
+GROUP BY 1, 2
+"""
+
+ANNUAL_SUMMARIES_SQL = f"""
+WITH i AS ({ANNUAL_INCOME_SQL}), b AS ({ANNUAL_BALANCE_SQL}), c AS ({ANNUAL_CASH_FLOW_SQL})
+SELECT i.symbol AS company_symbol, i.fiscal_year, i.annual_revenue, i.annual_net_income,
+       b.avg_total_assets, c.annual_operating_cash_flow
+FROM i
+JOIN (SELECT DISTINCT symbol FROM company_overview) co ON co.symbol = i.symbol
+LEFT JOIN b ON b.symbol = i.symbol AND b.fiscal_year = i.fiscal_year
+LEFT JOIN c ON c.symbol = i.symbol AND c.fiscal_year = i.fiscal_year
+ORDER BY company_symbol, fiscal_year
+"""
+
+STAGE_COMPANIES_SQL = """
+SELECT symbol, name, lower(replace(sector, ' ', '_')) AS sector,
+       lower(replace(industry, ' ', '_')) AS industry, country, currency,
+       CASE WHEN regexp_full_match(latestquarter, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN TRY_CAST(latestquarter AS DATE) END AS latest_quarter,
+       marketcapitalization AS market_capitalization, eps, revenuettm AS revenue_ttm,
+       _load_timestamp AS loaded_at
+FROM company_overview
+"""
+
+SECTOR_ANNUAL_TOTALS_SQL = f"""
+WITH s AS ({ANNUAL_SUMMARIES_SQL}),
+d AS (
+  SELECT symbol AS company_symbol, lower(replace(sector, ' ', '_')) AS company_sector,
+         currency AS company_currency
+  FROM company_overview
+  WHERE coalesce(length(symbol) <= 50, true) AND coalesce(length(country) <= 50, true)
+    AND coalesce(length(currency) <= 10, true) AND coalesce(length(name) <= 255, true)
+    AND coalesce(length(sector) <= 255, true) AND coalesce(length(industry) <= 255, true)
+)
+SELECT company_sector, company_currency, fiscal_year, COUNT(DISTINCT s.company_symbol) AS n_companies,
+       SUM(annual_revenue) AS total_revenue, SUM(annual_net_income) AS total_net_income
+FROM s JOIN d USING (company_symbol)
+GROUP BY 1, 2, 3
+"""
