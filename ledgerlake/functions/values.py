@@ -23,7 +23,7 @@ def coerce_decimal(c: Column) -> Column:
     Outer white space is ignored.  Rounding is half away from zero; values of
     magnitude 10^22 or more do not fit and give null.
     """
-    t = F.regexp_replace(c, r"^\s+|\s+$", "")
+    t = F.btrim(c, F.lit(" \t\n\r\x0b\x0c"))
     return F.when(t.rlike(_NUMBER), t.try_cast(DECIMAL))
 
 

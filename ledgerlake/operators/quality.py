@@ -250,7 +250,7 @@ def validation_log_rows(
     """
     batch = batch_id if batch_id is not None else "unknown_batch"
     per_check = F.struct(
-        "check_index", "check_name", "column_name", "success", "element_count", "missing_count", "unexpected_count"
+        "check_index", "suite", "check_name", "column_name", "success", "element_count", "missing_count", "unexpected_count"
     )
     grouped = results.groupBy("suite").agg(
         F.max(F.when(F.col("check_index") == 0, F.col("success"))).alias("success"),

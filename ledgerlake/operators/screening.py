@@ -27,6 +27,18 @@ def _is_statement(endpoint: Column) -> Column:
     return endpoint.isin(*S.STATEMENT_ENDPOINTS)
 
 
+def evaluate_once(df: DataFrame, *cols: Column) -> DataFrame:
+    """Add columns whose expressions are evaluated exactly once per row.
+
+    The columns come out of a one-row generator.  Catalyst does not push a
+    filter on generator output below the generator, so a later filter such
+    as ``status = 'ok'`` cannot copy an expensive expression (a JSON parse)
+    into the scan-side filter and evaluate it again.  Filters on the input
+    columns (the endpoint, the HTTP status) are still pushed to the scan.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*cols))))
+
+
 def parse_responses(
     responses: DataFrame, *, keep_doc: bool = True, annual: bool = False, keep_body: bool = False
 ) -> DataFrame:
@@ -36,11 +48,13 @@ def parse_responses(
     body) and ``reports`` (the parsed quarterlyReports of statement bodies);
     with ``annual`` also ``annual_reports``.  Screening itself only counts the
     quarterly array's elements, so status-only callers never parse reports.
+    Each body is parsed once per row whatever filters follow.
     """
     endpoint = F.col("endpoint")
     d = F.col("doc")
     doc = F.when(F.col("http_status") == 200, parse_object(F.col("body")))
-    parsed = responses.select(*_META, *(["body"] if keep_body else []), doc.alias("doc"))
+    parsed = evaluate_once(responses.select(*_META, *(["body"] if keep_body else []), "body"), doc.alias("doc"))
+    parsed = parsed if keep_body else parsed.drop("body")
     n_quarters = F.json_array_length(d.getItem("quarterlyReports"))
     status = (
         F.when(F.col("http_status") != 200, "http_error")
@@ -51,14 +65,16 @@ def parse_responses(
         .when(_is_statement(endpoint) & F.coalesce(n_quarters <= 0, F.lit(True)), "no_reports")
         .otherwise(STATUS_OK)
     )
-    out = parsed.withColumn("status", status)
     if not keep_doc:
-        return out.drop("doc")
-    statement_ok = _is_statement(endpoint) & (F.col("status") == STATUS_OK)
-    extra = [F.when(statement_ok, parse_object_array(d.getItem("quarterlyReports"))).alias("reports")]
+        return parsed.withColumn("status", status).drop("doc")
+    statement_ok = _is_statement(endpoint) & (status == STATUS_OK)
+    extra = [
+        status.alias("status"),
+        F.when(statement_ok, parse_object_array(d.getItem("quarterlyReports"))).alias("reports"),
+    ]
     if annual:
         extra.append(F.when(statement_ok, parse_object_array(d.getItem("annualReports"))).alias("annual_reports"))
-    return out.select("*", *extra)
+    return evaluate_once(parsed, *extra)
 
 
 def screen_payloads(responses: DataFrame) -> DataFrame:
