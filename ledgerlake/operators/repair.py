@@ -100,7 +100,8 @@ def rewrite_json_keys(
     old_json = F.to_json(old)
     new_json = F.to_json(new)
     changed = F.coalesce(old_json != new_json, F.lit(False))
-    return df.withColumn(column, F.when(changed, new_json).otherwise(text)).withColumn("changed", changed)
+    others = [F.col(f"`{c}`") for c in df.columns if c != column]
+    return df.select(*others, F.when(changed, new_json).otherwise(text).alias(column), changed.alias("changed"))
 
 
 # Reference SQL (DuckDB dialect) of the repairs fully fixed by the tables, used to test them.

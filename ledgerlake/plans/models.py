@@ -180,7 +180,7 @@ def financial_reports_annual(parsed: DataFrame, run_time: _dt.datetime | None =
     rows = usable(parsed, S.STATEMENT_ENDPOINTS).select(
         "response_id",
         "fetched_at",
-        report_type.getItem(F.col("endpoint")).alias("report_type"),
+        report_type[F.col("endpoint")].alias("report_type"),
         F.col("doc").getItem("symbol").alias("symbol"),
         F.posexplode("annual_reports").alias("idx", "report"),
     )
