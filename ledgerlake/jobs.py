@@ -21,6 +21,7 @@ from ledgerlake.operators import quality as Q
 from ledgerlake.operators import repair as R
 from ledgerlake.operators import reports as RP
 from ledgerlake.operators import screening as SC
+from ledgerlake.operators import tables as T
 from ledgerlake.plans import loads as L
 from ledgerlake.plans import models as M
 from ledgerlake.plans import pipeline as P
@@ -247,9 +248,7 @@ def annual_summaries(spark: SparkSession, base: str) -> DataFrame:
 
 def stage_companies(spark: SparkSession, base: str) -> DataFrame:
     """The staged company view, published as a temporary view named ``stg_companies``."""
-    staged = M.stage_companies(_raw(spark, base, "company_overview"))
-    staged.createOrReplaceTempView("stg_companies")
-    return spark.table("stg_companies")
+    return T.materialize_view(spark, M.stage_companies(_raw(spark, base, "company_overview")), "stg_companies")
 
 
 def curated_companies(spark: SparkSession, base: str) -> DataFrame:
