@@ -23,6 +23,7 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlake import schemas as S
 from ledgerlake.functions import (
@@ -36,6 +37,7 @@ from ledgerlake.operators.screening import parse_responses
 from ledgerlake.sources.warehouse import Warehouse, path_exists
 
 QUARANTINE = "data_quarantine"
+_MARKER_SCHEMA = T.StructType([T.StructField("run_id", T.StringType()), T.StructField("step", T.StringType())])
 
 
 def new_run_id() -> str:
@@ -223,6 +225,7 @@ class KeyedLoad:
     run_id: str
     run_time: _dt.datetime
     _stored: DataFrame | None = field(default=None, repr=False)
+    _completed: set = field(default_factory=set, repr=False)
 
     @property
     def spark(self) -> SparkSession:
@@ -236,12 +239,16 @@ class KeyedLoad:
         return os.path.join(self.run_dir, "steps", step)
 
     def done(self, step: str) -> bool:
-        return path_exists(self.spark, self._marker(step))
+        """Whether the step's marker exists (remembered once seen in this process)."""
+        if step not in self._completed and path_exists(self.spark, self._marker(step), _MARKER_SCHEMA):
+            self._completed.add(step)
+        return step in self._completed
 
     def _mark(self, step: str) -> None:
-        self.spark.createDataFrame([(self.run_id, step)], "run_id string, step string").coalesce(1).write.mode(
+        self.spark.createDataFrame([(self.run_id, step)], _MARKER_SCHEMA).coalesce(1).write.mode(
             "overwrite"
         ).parquet(self._marker(step))
+        self._completed.add(step)
 
     def stored(self) -> DataFrame:
         """Rows stored before this run (this run's own partition excluded)."""

@@ -28,10 +28,15 @@ from ledgerlake.sources.tables import read_table
 LOAD_RUN = "load_run"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet dataset can be read at ``path``."""
+def path_exists(spark: SparkSession, path: str, schema: T.StructType | None = None) -> bool:
+    """Whether a Parquet dataset can be read at ``path``.
+
+    With a known schema the probe only lists the folder; without one Spark
+    would also read file footers to infer it.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
     try:
-        spark.read.parquet(path).limit(0).collect()
+        reader.parquet(path).limit(0).collect()
         return True
     except AnalysisException:
         return False
@@ -57,15 +62,15 @@ class Warehouse:
 
     def snapshot(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
         path = os.path.join(self.read_root, f"{name}.parquet")
-        if not path_exists(self.spark, path):
+        if not path_exists(self.spark, path, schema):
             return None
         return read_table(self.spark, self.read_root, name, schema)
 
     def appended(self, name: str, schema: T.StructType, exclude_run: str | None = None) -> DataFrame | None:
         path = self.appends_path(name)
-        if not path_exists(self.spark, path):
-            return None
         full = T.StructType(list(schema.fields) + [T.StructField(LOAD_RUN, T.StringType())])
+        if not path_exists(self.spark, path, full):
+            return None
         df = self.spark.read.schema(full).parquet(path)
         if exclude_run is not None:
             df = df.filter(F.col(LOAD_RUN) != exclude_run)
