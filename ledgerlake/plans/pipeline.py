@@ -53,19 +53,34 @@ def publish_curated_companies(
     return warehouse.write_derived(S.CURATED_COMPANIES.name, accepted)
 
 
-def create_reporting_tables(warehouse: Warehouse) -> DataFrame:
-    """Create the twelve warehouse tables with their fixed schemas.
+def create_reporting_tables(warehouse: Warehouse, register: bool = True) -> DataFrame:
+    """Create the four layers and their twelve tables with fixed schemas.
 
+    Each table is a Parquet folder under ``<write_root>/<layer>/<table>``.
     Raw tables are recreated empty; a curated, analytics or data-quality
-    table that already exists is kept.  Returns one row per table.
+    table that already exists is kept.  With ``register`` each layer becomes
+    a database and each table an external table of the session catalog.
+    Returns one row per table.
     """
     spark = warehouse.spark
     rows = []
+    if register:
+        for layer in sorted({spec.layer for spec in S.WAREHOUSE_TABLES}):
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{warehouse.derived_path(layer)}'")
     for spec in S.WAREHOUSE_TABLES:
         path = warehouse.derived_path(f"{spec.layer}/{spec.name}")
-        existed = path_exists(spark, path)
-        if spec.layer == "raw_data" or not existed:
+        existed = path_exists(spark, path, spec.schema)
+        raw = spec.layer == "raw_data"
+        if raw or not existed:
             spark.createDataFrame([], spec.schema).write.mode("overwrite").parquet(path)
+        if register:
+            name = f"{spec.layer}.{spec.name}"
+            if raw:
+                spark.sql(f"DROP TABLE IF EXISTS {name}")
+            if not spark.catalog.tableExists(name):
+                spark.catalog.createTable(name, path=path, source="parquet", schema=spec.schema)
+            else:
+                spark.catalog.refreshTable(name)
         rows.append((spec.layer, spec.name, ",".join(spec.key), len(spec.schema.fields), existed))
     return spark.createDataFrame(
         rows, "layer string, table_name string, key string, n_columns int, existed boolean"
