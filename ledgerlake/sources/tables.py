@@ -53,7 +53,12 @@ def read_landed_responses(spark: SparkSession, base: str) -> DataFrame:
     response in one partition).
     """
     df = read_table(spark, base, "api_responses", S.LANDED_RESPONSES)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the scan as it is.
+        return df
+    if splits < cores:
         df = df.repartition(cores, "response_id")
     return df
