@@ -18,7 +18,7 @@ from ledgerlake.functions import (
     coerce_decimal,
     null_sentinel,
 )
-from ledgerlake.operators.screening import usable
+from ledgerlake.operators.screening import evaluate_once, usable
 
 
 def _collides(m: Column) -> Column:
@@ -114,30 +114,59 @@ def typed_statement_reports(parsed: DataFrame, endpoint: str, column: str = "rep
     ``landed_at`` for ordering.  Copies of a response are *not* removed here;
     callers that list rows remove them, while keyed loads resolve them with
     the rest of a key's candidates.
+
+    Reports of one document nearly always share one key set, so field names
+    are cleaned once per document: each target column is resolved to the raw
+    key that cleans to it, and every report is read by plain map lookups.
+    Only a document in which two different raw names clean to one column
+    takes the exact per-report path.
     """
     spec, measure_map = S.STATEMENT_LOADS[endpoint]
-    docs = usable(parsed, [endpoint]).filter(
-        ~F.exists(F.col(column), lambda rep: _collides(rep))
+    measure_cols = [c.name for c in spec.schema.fields if c.dataType == S.DECIMAL]
+    source_of = {target: source for source, target in measure_map.items()}
+    wanted = {"fiscaldateending": "fiscaldateending", "reportedcurrency": "reportedcurrency"}
+    wanted.update({c: source_of[c] for c in measure_cols})
+
+    reports = F.col(column)
+    doc_keys = F.array_distinct(F.flatten(F.transform(reports, F.map_keys)))
+    named = F.transform(doc_keys, lambda k: F.named_struct(F.lit("raw"), k, F.lit("clean"), clean_name_col(k)))
+    docs = usable(parsed, [endpoint]).select(
+        "response_id", "fetched_at", "landed_at", "doc", column, named.alias("_named")
     )
+    ambiguous = F.size(F.array_distinct(F.col("_named.clean"))) < F.size("_named")
+    def raw_name_of(src: str) -> Column:
+        return F.try_element_at(F.filter("_named", lambda p: p["clean"] == F.lit(src)), F.lit(1))["raw"]
+
+    raw_key = F.struct(*[raw_name_of(src).alias(target) for target, src in wanted.items()])
+    # A report with repeated raw keys, or (in an ambiguous document) two names
+    # cleaning to one column, makes the whole document ambiguous: no rows.
+    repeated = F.exists(reports, lambda rep: F.size(F.array_distinct(F.map_keys(rep))) < F.size(rep))
+    collides = F.when(ambiguous, F.exists(reports, lambda rep: _collides(rep))).otherwise(repeated)
+    docs = evaluate_once(docs.filter(~collides), ambiguous.alias("_ambiguous"), raw_key.alias("_raw"))
     rows = docs.select(
         "response_id",
         "fetched_at",
         "landed_at",
+        "_ambiguous",
+        "_raw",
         F.col("doc").getItem("symbol").alias("doc_symbol"),
-        F.posexplode(F.transform(F.col(column), _cleaned)).alias("report_index", "m"),
+        F.posexplode(column).alias("report_index", "r"),
     )
-    m = F.col("m")
-    measure_cols = [c.name for c in spec.schema.fields if c.dataType == S.DECIMAL]
-    source_of = {target: source for source, target in measure_map.items()}
+    rows = evaluate_once(rows, F.when(F.col("_ambiguous"), _cleaned(F.col("r"))).alias("_m"))
+
+    def value(target: str) -> Column:
+        by_raw = F.col("r")[F.col("_raw")[target]]
+        return F.when(F.col("_ambiguous"), F.col("_m")[wanted[target]]).otherwise(by_raw)
+
     return rows.select(
         "response_id",
         F.col("report_index").cast("int").alias("report_index"),
         "fetched_at",
         "landed_at",
         null_sentinel(F.col("doc_symbol")).alias("symbol"),
-        null_sentinel(m.getItem("fiscaldateending")).alias("fiscaldateending"),
-        null_sentinel(m.getItem("reportedcurrency")).alias("reportedcurrency"),
-        *[coerce_decimal(m.getItem(source_of[c])).alias(c) for c in measure_cols],
+        null_sentinel(value("fiscaldateending")).alias("fiscaldateending"),
+        null_sentinel(value("reportedcurrency")).alias("reportedcurrency"),
+        *[coerce_decimal(value(c)).alias(c) for c in measure_cols],
     )
 
 
