@@ -212,10 +212,11 @@ def quarantine_records(c: Candidates, run_id: str, run_time: _dt.datetime) -> Da
 class KeyedLoad:
     """One run of a keyed load into a raw table, restartable step by step.
 
-    Steps: ``stage`` (decide and write the accepted and rejected sets to the
-    run's folder), ``quarantine`` (write the rejected rows as the run's
-    quarantine partition) and ``append`` (write the accepted rows as the
-    run's load partition).  Each step records a marker when done; ``run``
+    Steps: ``stage_rejected`` and ``stage_accepted`` (decide and write the
+    rejected and accepted sets to the run's folder; ``stage`` does both from
+    one evaluation of the candidates), ``quarantine`` (write the rejected rows
+    as the run's quarantine partition) and ``append`` (write the accepted rows
+    as the run's load partition).  Each step records a marker when done; ``run``
     performs the missing steps, so a restarted run resumes where it stopped.
     """
 
@@ -256,22 +257,38 @@ class KeyedLoad:
             self._stored = self.warehouse.raw(self.spec.name, self.spec.schema, exclude_run=self.run_id)
         return self._stored
 
+    def stage_rejected(self) -> None:
+        """Write the run's rejected candidates; they depend on the constraints only."""
+        if self.done("stage_rejected"):
+            return
+        quarantine_records(self.candidates, self.run_id, self.run_time).write.mode("overwrite").parquet(
+            os.path.join(self.run_dir, "rejected")
+        )
+        self._mark("stage_rejected")
+
+    def stage_accepted(self) -> None:
+        """Decide and write the rows to append: first candidate of each key not stored before this run."""
+        if self.done("stage_accepted"):
+            return
+        ts = F.lit(self.run_time).cast(S.TS).alias("_load_timestamp")
+        accepted_rows(self.candidates, self.stored()).select("*", ts).write.mode("overwrite").parquet(
+            os.path.join(self.run_dir, "accepted")
+        )
+        self._mark("stage_accepted")
+
     def stage(self) -> None:
-        if self.done("stage"):
+        """Stage both sets from one evaluation of the candidates."""
+        if self.done("stage_rejected") and self.done("stage_accepted"):
             return
-        # Both staged sets come from the same candidates: parse the documents once.
-        rows = self.candidates.rows.persist(StorageLevel.MEMORY_AND_DISK)
-        cands = Candidates(self.candidates.spec, rows, self.candidates.order, self.candidates.ids)
+        original = self.candidates
+        rows = original.rows.persist(StorageLevel.MEMORY_AND_DISK)
+        self.candidates = Candidates(original.spec, rows, original.order, original.ids)
         try:
-            ts = F.lit(self.run_time).cast(S.TS).alias("_load_timestamp")
-            accepted = accepted_rows(cands, self.stored()).select("*", ts)
-            accepted.write.mode("overwrite").parquet(os.path.join(self.run_dir, "accepted"))
-            quarantine_records(cands, self.run_id, self.run_time).write.mode("overwrite").parquet(
-                os.path.join(self.run_dir, "rejected")
-            )
+            self.stage_rejected()
+            self.stage_accepted()
         finally:
+            self.candidates = original
             rows.unpersist()
-        self._mark("stage")
 
     def accepted(self) -> DataFrame:
         return self.spark.read.schema(self.spec.schema).parquet(os.path.join(self.run_dir, "accepted"))
@@ -282,7 +299,7 @@ class KeyedLoad:
     def quarantine(self) -> None:
         if self.done("quarantine"):
             return
-        self.stage()
+        self.stage_rejected()
         rows = self.rejected().withColumn("table", F.col("table_name"))
         self.warehouse.append_run(QUARANTINE, rows, self.run_id, partition_cols=("table",))
         self._mark("quarantine")
@@ -290,7 +307,7 @@ class KeyedLoad:
     def append(self) -> None:
         if self.done("append"):
             return
-        self.stage()
+        self.stage_accepted()
         self.warehouse.append_run(self.spec.name, self.accepted(), self.run_id)
         self._mark("append")
 
