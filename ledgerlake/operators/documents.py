@@ -42,8 +42,15 @@ def flatten_profiles(parsed: DataFrame, *, replace_sentinels: bool = True) -> Da
     Input is the output of ``parse_responses``.  Copies of a response are
     removed.  With ``replace_sentinels`` a value exactly 'None' or '-' is null.
     """
-    docs = usable(parsed, [S.ENDPOINT_OVERVIEW]).filter(~_collides(F.col("doc")))
-    docs = docs.select("response_id", "fetched_at", _cleaned(F.col("doc")).alias("m"))
+    entries = F.transform(
+        F.map_entries("doc"),
+        lambda e: F.named_struct(F.lit("key"), clean_name_col(e["key"]), F.lit("value"), e["value"]),
+    )
+    docs = evaluate_once(
+        usable(parsed, [S.ENDPOINT_OVERVIEW]).select("response_id", "fetched_at", "doc"), entries.alias("_entries")
+    )
+    unique_names = F.size(F.array_distinct(F.col("_entries.key"))) == F.size("_entries")
+    docs = docs.filter(unique_names).select("response_id", "fetched_at", F.map_from_entries("_entries").alias("m"))
 
     def field(c: str) -> Column:
         v = F.col("m").getItem(c)
@@ -130,8 +137,9 @@ def typed_statement_reports(parsed: DataFrame, endpoint: str, column: str = "rep
     reports = F.col(column)
     doc_keys = F.array_distinct(F.flatten(F.transform(reports, F.map_keys)))
     named = F.transform(doc_keys, lambda k: F.named_struct(F.lit("raw"), k, F.lit("clean"), clean_name_col(k)))
-    docs = usable(parsed, [endpoint]).select(
-        "response_id", "fetched_at", "landed_at", "doc", column, named.alias("_named")
+    docs = evaluate_once(
+        usable(parsed, [endpoint]).select("response_id", "fetched_at", "landed_at", "doc", column),
+        named.alias("_named"),
     )
     ambiguous = F.size(F.array_distinct(F.col("_named.clean"))) < F.size("_named")
     def raw_name_of(src: str) -> Column:
