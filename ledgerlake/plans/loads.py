@@ -7,10 +7,11 @@ updated.  Rejected candidates go to quarantine with their reasons.
 
 Scale: the first candidate of a key is found with a partial ``min_by``
 aggregate, so a key shared by a third of all candidates is combined
-map-side instead of in one task.  The accepted and rejected sets are staged
-in the shared work folder before anything is appended, which cuts lineage
-and fixes the decision: a restarted run reuses the staged sets and rewrites
-only its own load partition, so nothing is written twice.
+map-side instead of in one task.  A run writes only its own ``load_run``
+partition of the raw and quarantine tables, with dynamic partition
+overwrite, and checks keys against the table without that partition: a run
+that is restarted or retried writes the same partition again instead of
+adding to it, so nothing is written twice and stored rows are never touched.
 """
 
 from __future__ import annotations
@@ -212,12 +213,14 @@ def quarantine_records(c: Candidates, run_id: str, run_time: _dt.datetime) -> Da
 class KeyedLoad:
     """One run of a keyed load into a raw table, restartable step by step.
 
-    Steps: ``stage_rejected`` and ``stage_accepted`` (decide and write the
-    rejected and accepted sets to the run's folder; ``stage`` does both from
-    one evaluation of the candidates), ``quarantine`` (write the rejected rows
-    as the run's quarantine partition) and ``append`` (write the accepted rows
-    as the run's load partition).  Each step records a marker when done; ``run``
-    performs the missing steps, so a restarted run resumes where it stopped.
+    Steps: ``quarantine`` writes the rejected candidates as the run's
+    partition of the quarantine table, and ``append`` writes the first
+    candidate of every key not stored before this run as the run's load
+    partition of the raw table.  Keys are checked against the table without
+    the run's own partition, and each write replaces only that partition, so
+    a step that is repeated after an interruption writes the same rows again
+    instead of adding to them.  Each step records a marker when done; ``run``
+    performs the missing steps from one evaluation of the candidates.
     """
 
     warehouse: Warehouse
@@ -257,65 +260,45 @@ class KeyedLoad:
             self._stored = self.warehouse.raw(self.spec.name, self.spec.schema, exclude_run=self.run_id)
         return self._stored
 
-    def stage_rejected(self) -> None:
-        """Write the run's rejected candidates; they depend on the constraints only."""
-        if self.done("stage_rejected"):
-            return
-        quarantine_records(self.candidates, self.run_id, self.run_time).write.mode("overwrite").parquet(
-            os.path.join(self.run_dir, "rejected")
-        )
-        self._mark("stage_rejected")
-
-    def stage_accepted(self) -> None:
-        """Decide and write the rows to append: first candidate of each key not stored before this run."""
-        if self.done("stage_accepted"):
-            return
-        ts = F.lit(self.run_time).cast(S.TS).alias("_load_timestamp")
-        accepted_rows(self.candidates, self.stored()).select("*", ts).write.mode("overwrite").parquet(
-            os.path.join(self.run_dir, "accepted")
-        )
-        self._mark("stage_accepted")
-
-    def stage(self) -> None:
-        """Stage both sets from one evaluation of the candidates."""
-        if self.done("stage_rejected") and self.done("stage_accepted"):
-            return
-        original = self.candidates
-        rows = original.rows.persist(StorageLevel.MEMORY_AND_DISK)
-        self.candidates = Candidates(original.spec, rows, original.order, original.ids)
-        try:
-            self.stage_rejected()
-            self.stage_accepted()
-        finally:
-            self.candidates = original
-            rows.unpersist()
-
-    def accepted(self) -> DataFrame:
-        return self.spark.read.schema(self.spec.schema).parquet(os.path.join(self.run_dir, "accepted"))
-
-    def rejected(self) -> DataFrame:
-        return self.spark.read.schema(S.DATA_QUARANTINE.schema).parquet(os.path.join(self.run_dir, "rejected"))
-
     def quarantine(self) -> None:
+        """Write the run's rejected candidates to its quarantine partition."""
         if self.done("quarantine"):
             return
-        self.stage_rejected()
-        rows = self.rejected().withColumn("table", F.col("table_name"))
-        self.warehouse.append_run(QUARANTINE, rows, self.run_id, partition_cols=("table",))
+        rows = quarantine_records(self.candidates, self.run_id, self.run_time)
+        self.warehouse.append_run(QUARANTINE, rows.withColumn("table", F.col("table_name")), self.run_id, ("table",))
         self._mark("quarantine")
 
     def append(self) -> None:
+        """Write the run's accepted rows to its load partition of the raw table."""
         if self.done("append"):
             return
-        self.stage_accepted()
-        self.warehouse.append_run(self.spec.name, self.accepted(), self.run_id)
+        ts = F.lit(self.run_time).cast(S.TS).alias("_load_timestamp")
+        accepted = accepted_rows(self.candidates, self.stored()).select("*", ts)
+        self.warehouse.append_run(self.spec.name, accepted, self.run_id)
         self._mark("append")
 
+    def accepted(self) -> DataFrame:
+        """The rows this run appended."""
+        return self.warehouse.run_rows(self.spec.name, self.spec.schema, self.run_id)
+
+    def rejected(self) -> DataFrame:
+        """The rows this run quarantined."""
+        return self.warehouse.run_rows(QUARANTINE, S.DATA_QUARANTINE.schema, self.run_id).filter(
+            F.col("table_name") == self.spec.name
+        )
+
     def run(self) -> DataFrame:
         """Perform every step not yet done and return the rows this run appended."""
-        self.stage()
-        self.quarantine()
-        self.append()
+        if not (self.done("quarantine") and self.done("append")):
+            original = self.candidates
+            rows = original.rows.persist(StorageLevel.MEMORY_AND_DISK)
+            self.candidates = Candidates(original.spec, rows, original.order, original.ids)
+            try:
+                self.quarantine()
+                self.append()
+            finally:
+                self.candidates = original
+                rows.unpersist()
         return self.accepted()
 
 

@@ -77,8 +77,10 @@ class Warehouse:
         return df.drop(LOAD_RUN)
 
     def run_rows(self, name: str, schema: T.StructType, run_id: str) -> DataFrame:
-        """The rows one load run wrote to an append-only table."""
+        """The rows one load run wrote to an append-only table (none when it wrote nothing)."""
         full = T.StructType(list(schema.fields) + [T.StructField(LOAD_RUN, T.StringType())])
+        if not path_exists(self.spark, self.appends_path(name), full):
+            return self.spark.createDataFrame([], schema)
         df = self.spark.read.schema(full).parquet(self.appends_path(name))
         return df.filter(F.col(LOAD_RUN) == run_id).drop(LOAD_RUN)
 

@@ -6,6 +6,8 @@ import os
 import tempfile
 
 
+from pyspark.sql import functions as F
+
 from ledgerlake import schemas as S
 from ledgerlake.operators import quality as Q
 from ledgerlake.plans import loads as L
@@ -77,7 +79,6 @@ def test_rerun_and_restart_change_nothing(spark):
     wh = _warehouse(spark, [])
     responses = _responses(spark)
     first = L.statement_load(wh, responses, "INCOME_STATEMENT", "r1", T0)
-    first.stage()
     first.quarantine()
     L.statement_load(wh, responses, "INCOME_STATEMENT", "r1", T0).run()
     once = _table(wh)
@@ -88,6 +89,20 @@ def test_rerun_and_restart_change_nothing(spark):
     assert rerun.count() == 0
 
 
+def test_restart_after_an_unrecorded_write(spark):
+    wh = _warehouse(spark, [])
+    responses = _responses(spark)
+    done = L.statement_load(wh, responses, "INCOME_STATEMENT", "r1", T0)
+    parsed = L.parse_responses(responses.filter("endpoint = 'INCOME_STATEMENT'"))
+    cands = L.statement_candidates(parsed, "INCOME_STATEMENT")
+    # The partition is written but the step's marker is not: the restart writes it again.
+    partial = L.accepted_rows(cands, wh.raw(S.INCOME_STATEMENT.name, S.INCOME_STATEMENT.schema))
+    wh.append_run(S.INCOME_STATEMENT.name, partial.withColumn("_load_timestamp", F.lit(T0)), "r1")
+    done.run()
+    table = wh.raw(S.INCOME_STATEMENT.name, S.INCOME_STATEMENT.schema)
+    assert table.count() == table.select("symbol", "fiscaldateending").distinct().count() == 2
+
+
 def test_candidates_are_accepted_rejected_or_conflicting(spark):
     wh = _warehouse(spark, [])
     parsed = L.parse_responses(_responses(spark))
