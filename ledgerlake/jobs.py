@@ -17,7 +17,6 @@ from ledgerlake import schemas as S
 from ledgerlake.functions import json_path_or_default, stable_id
 from ledgerlake.operators import documents as D
 from ledgerlake.operators import identity as ID
-from ledgerlake.operators import quality as Q
 from ledgerlake.operators import repair as R
 from ledgerlake.operators import reports as RP
 from ledgerlake.operators import screening as SC

@@ -74,7 +74,7 @@ class Warehouse:
         df = self.spark.read.schema(full).parquet(path)
         if exclude_run is not None:
             df = df.filter(F.col(LOAD_RUN) != exclude_run)
-        return df.drop(LOAD_RUN)
+        return df.select(*schema.fieldNames())
 
     def run_rows(self, name: str, schema: T.StructType, run_id: str) -> DataFrame:
         """The rows one load run wrote to an append-only table (none when it wrote nothing)."""
@@ -82,7 +82,7 @@ class Warehouse:
         if not path_exists(self.spark, self.appends_path(name), full):
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.schema(full).parquet(self.appends_path(name))
-        return df.filter(F.col(LOAD_RUN) == run_id).drop(LOAD_RUN)
+        return df.filter(F.col(LOAD_RUN) == run_id).select(*schema.fieldNames())
 
     def raw(self, name: str, schema: T.StructType, exclude_run: str | None = None) -> DataFrame:
         """The raw table as stored: snapshot rows plus rows of every load run."""
