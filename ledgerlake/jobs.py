@@ -215,6 +215,12 @@ def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def load_health_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per raw table, how many landed candidates a keyed load would accept, reject or refuse."""
+    stored = {name: _raw(spark, base, name) for name in S.RAW_TABLES}
+    return L.load_health(_responses(spark, base), stored)
+
+
 # Models --------------------------------------------------------------------
 
 

@@ -335,3 +335,60 @@ def all_loads(warehouse: Warehouse, responses: DataFrame, run_id: str, run_time:
     return [profile_load(warehouse, responses, run_id, run_time)] + [
         statement_load(warehouse, responses, e, run_id, run_time) for e in S.STATEMENT_ENDPOINTS
     ]
+
+
+def classify_candidates(c: Candidates, stored: DataFrame) -> DataFrame:
+    """Each distinct candidate with its fate in a keyed load.
+
+    'rejected' (fails a constraint), 'stored' (key already in the table),
+    'earlier_in_batch' (an earlier candidate has the key) or 'accepted'.
+    The first candidate of a key comes from a partial aggregate joined back
+    on the key, so a hot key is never gathered in one task.
+    """
+    keys = list(c.spec.key)
+    distinct = c.rows.dropDuplicates(c.ids)
+    firsts = first_per_key(c).select(*keys, F.struct(*c.order).alias("_first_order"))
+    stored_keys = stored.select(*keys).distinct().withColumn("_stored", F.lit(True))
+    joined = distinct.join(stored_keys, keys, "left").join(firsts, keys, "left")
+    fate = (
+        F.when(F.size("reasons") > 0, "rejected")
+        .when(F.col("_stored"), "stored")
+        .when(F.struct(*c.order) != F.col("_first_order"), "earlier_in_batch")
+        .otherwise("accepted")
+    )
+    return joined.select(*c.ids, *keys, fate.alias("fate"))
+
+
+def load_health(responses: DataFrame, stored_tables: dict[str, DataFrame]) -> DataFrame:
+    """Per raw table: candidates, and how many a keyed load would accept, reject or refuse.
+
+    Computed without writing anything.  Every candidate is counted once, so
+    ``n_candidates = n_accepted + n_rejected + n_stored_conflicts +
+    n_batch_conflicts``.
+    """
+    fates = None
+    loads = [(S.COMPANY_OVERVIEW, None)] + [(S.STATEMENT_LOADS[e][0], e) for e in S.STATEMENT_ENDPOINTS]
+    for spec, endpoint in loads:
+        wanted = S.ENDPOINT_OVERVIEW if endpoint is None else endpoint
+        parsed = parse_responses(responses.filter(F.col("endpoint") == wanted))
+        cands = profile_candidates(parsed) if endpoint is None else statement_candidates(parsed, endpoint)
+        part = classify_candidates(cands, stored_tables[spec.name]).select(
+            F.lit(spec.name).alias("table_name"), "fate"
+        )
+        fates = part if fates is None else fates.unionByName(part)
+    counts = fates.groupBy("table_name").agg(
+        F.count("*").alias("n_candidates"),
+        F.count_if(F.col("fate") == "accepted").alias("n_accepted"),
+        F.count_if(F.col("fate") == "rejected").alias("n_rejected"),
+        F.count_if(F.col("fate") == "stored").alias("n_stored_conflicts"),
+        F.count_if(F.col("fate") == "earlier_in_batch").alias("n_batch_conflicts"),
+    )
+    # Tables without a single candidate still get a row.
+    names = responses.sparkSession.createDataFrame([(n,) for n in S.RAW_TABLES], "table_name string")
+    return names.join(counts, "table_name", "left").select(
+        "table_name",
+        *[
+            F.coalesce(F.col(c), F.lit(0)).alias(c)
+            for c in ("n_candidates", "n_accepted", "n_rejected", "n_stored_conflicts", "n_batch_conflicts")
+        ],
+    )
