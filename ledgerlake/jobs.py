@@ -53,42 +53,52 @@ def read_landed_responses_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def screen_payloads(spark: SparkSession, base: str) -> DataFrame:
+    """Each distinct response with its screening status: usable, or which provider failure it is."""
     return SC.screen_payloads(_responses(spark, base))
 
 
 def payload_status_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per run, endpoint and status: responses and distinct symbols, to watch failures and rate limits."""
     return SC.payload_status_report(_responses(spark, base))
 
 
 def dedupe_latest_response(spark: SparkSession, base: str) -> DataFrame:
+    """Per endpoint and company, the most recent usable response and how many usable ones landed."""
     return SC.dedupe_latest_response(_responses(spark, base))
 
 
 def flatten_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Usable profile documents as flat rows of the 52 profile fields, sentinels as nulls."""
     return D.flatten_profiles(_parsed(spark, base, (S.ENDPOINT_OVERVIEW,)))
 
 
 def sanitize_field_names(spark: SparkSession, base: str) -> DataFrame:
+    """Every field name in usable documents with its column name, flagging names that collide."""
     return D.sanitize_field_names(_parsed(spark, base, annual=True))
 
 
 def null_sentinels(spark: SparkSession, base: str) -> DataFrame:
+    """Per profile field, how many values are present and how many are missing-value markers."""
     return D.null_sentinel_counts(_parsed(spark, base, (S.ENDPOINT_OVERVIEW,)))
 
 
 def coerce_numeric(spark: SparkSession, base: str) -> DataFrame:
+    """Every distinct measure text of income reports with the decimal it denotes (or null)."""
     return D.coerce_numeric_values(_parsed(spark, base, (S.ENDPOINT_INCOME,)))
 
 
 def explode_quarterly_reports(spark: SparkSession, base: str) -> DataFrame:
+    """One row per quarterly report of each usable statement document."""
     return D.explode_quarterly_reports(_parsed(spark, base, S.STATEMENT_ENDPOINTS))
 
 
 def typed_income_reports(spark: SparkSession, base: str) -> DataFrame:
+    """Quarterly income reports typed as the raw income table, before constraints and keys."""
     return D.typed_income_reports(_parsed(spark, base, (S.ENDPOINT_INCOME,)))
 
 
 def profile_field_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Which top-level profile fields appear, how often and when, to catch provider changes."""
     return D.profile_field_drift(_parsed(spark, base, (S.ENDPOINT_OVERVIEW,)))
 
 
@@ -116,32 +126,39 @@ def assign_stable_ids(spark: SparkSession, base: str, run_id: str | None = None)
 
 
 def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per run: responses, responses landing over an hour late, the longest delay and the late share."""
     return RP.late_arrival_report(_responses(spark, base))
 
 
 def approx_latency_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate p50, p90 and p99 landing delay per endpoint, to size lateness allowances."""
     return RP.approx_latency_quantiles(_responses(spark, base))
 
 
 def approx_distinct_symbols(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct companies fetched per run and endpoint, from mergeable sketches."""
     return RP.approx_distinct_symbols(_responses(spark, base))
 
 
 def duplicate_response_report(spark: SparkSession, base: str) -> DataFrame:
+    """Companies fetched repeatedly: responses, rows, distinct bodies and fetch period."""
     return RP.duplicate_response_report(_responses(spark, base))
 
 
 def restatement_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Income figures the provider restated between fetches of one company and quarter."""
     return RP.restatement_audit(_parsed(spark, base, (S.ENDPOINT_INCOME,)))
 
 
 def annual_vs_quarterly_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Reported annual revenue against the sum of that year's quarters in the latest document."""
     return RP.annual_vs_quarterly_reconciliation(
         _responses(spark, base), _parsed(spark, base, (S.ENDPOINT_INCOME,), annual=True)
     )
 
 
 def company_identity_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Symbols grouped by filer and spelling, transitively, with the group's smallest symbol as id."""
     return ID.company_identity_groups(
         _raw(spark, base, "company_overview"), _responses(spark, base), _parsed(spark, base, (S.ENDPOINT_OVERVIEW,))
     )
@@ -162,10 +179,12 @@ def load_income_statement(spark: SparkSession, base: str) -> DataFrame:
 
 
 def load_balance_sheet(spark: SparkSession, base: str) -> DataFrame:
+    """Rows a keyed load of the landed balance sheets appends to the raw balance table."""
     return _statement_load(spark, base, S.ENDPOINT_BALANCE)[1].run()
 
 
 def load_cash_flow(spark: SparkSession, base: str) -> DataFrame:
+    """Rows a keyed load of the landed cash-flow statements appends to the raw cash-flow table."""
     return _statement_load(spark, base, S.ENDPOINT_CASH_FLOW)[1].run()
 
 
@@ -225,14 +244,17 @@ def load_health_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def annual_income(spark: SparkSession, base: str) -> DataFrame:
+    """Calendar-year revenue and net income per company from the raw income table."""
     return M.annual_income(_raw(spark, base, "income_statement"))
 
 
 def annual_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Calendar-year average total assets per company from the raw balance table."""
     return M.annual_balance(_raw(spark, base, "balance_sheet"))
 
 
 def annual_cash_flow(spark: SparkSession, base: str) -> DataFrame:
+    """Calendar-year operating cash flow per company from the raw cash-flow table."""
     return M.annual_cash_flow(_raw(spark, base, "cash_flow"))
 
 
@@ -257,11 +279,13 @@ def stage_companies(spark: SparkSession, base: str) -> DataFrame:
 
 
 def curated_companies(spark: SparkSession, base: str) -> DataFrame:
+    """The curated company master, written; rows over its length limits go to quarantine."""
     wh = Warehouse.fresh(spark, base, "models")
     return P.publish_curated_companies(wh, M.stage_companies(_raw(spark, base, "company_overview")), L.new_run_id(), L.now())
 
 
 def dim_companies(spark: SparkSession, base: str) -> DataFrame:
+    """The company dimension of the star schema, written from the curated companies."""
     wh = Warehouse.fresh(spark, base, "models")
     run_id, t = L.new_run_id(), L.now()
     curated = P.publish_curated_companies(wh, M.stage_companies(_raw(spark, base, "company_overview")), run_id, t)
@@ -269,23 +293,27 @@ def dim_companies(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, base: str) -> DataFrame:
+    """The date dimension: every day between the earliest and latest valid reporting period, written."""
     wh = Warehouse.fresh(spark, base, "models")
     tables = [_raw(spark, base, n) for n in ("income_statement", "balance_sheet", "cash_flow")]
     return wh.write_derived(S.DIM_DATE.name, M.dim_date(tables, L.now()))
 
 
 def financial_reports_annual(spark: SparkSession, base: str) -> DataFrame:
+    """The curated long table of annual report metrics, written."""
     wh = Warehouse.fresh(spark, base, "models")
     parsed = _parsed(spark, base, S.STATEMENT_ENDPOINTS, annual=True)
     return wh.write_derived(S.FINANCIAL_REPORTS_ANNUAL.name, M.financial_reports_annual(parsed, L.now()))
 
 
 def economic_indicators(spark: SparkSession, base: str) -> DataFrame:
+    """CPI, inflation and retail sales aligned by date from their latest fetch, written."""
     wh = Warehouse.fresh(spark, base, "models")
     return wh.write_derived(S.ECONOMIC_INDICATORS.name, M.economic_indicators(_raw(spark, base, "macro_series"), L.now()))
 
 
 def fact_financial_metrics_annual(spark: SparkSession, base: str) -> DataFrame:
+    """Annual company measures with the year's mean indicators, written as the fact table."""
     wh = Warehouse.fresh(spark, base, "models")
     t = L.now()
     indicators = M.economic_indicators(_raw(spark, base, "macro_series"), t)
@@ -294,6 +322,7 @@ def fact_financial_metrics_annual(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sector_annual_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue and net income per sector, reporting currency and year, currencies kept apart."""
     t = L.now()
     staged = M.stage_companies(_raw(spark, base, "company_overview"))
     curated, _ = M.curated_companies(staged, t)
@@ -310,14 +339,17 @@ def create_reporting_tables(spark: SparkSession, base: str) -> DataFrame:
 
 
 def suite_company_overview(spark: SparkSession, base: str) -> DataFrame:
+    """The raw profile quality suite: seven checks on symbol, market capitalization and currency."""
     return P.run_named_suite(_raw(spark, base, "company_overview"), "company_overview_suite")
 
 
 def suite_income_statement(spark: SparkSession, base: str) -> DataFrame:
+    """The raw income quality suite: key columns present, revenue present and not negative."""
     return P.run_named_suite(_raw(spark, base, "income_statement"), "income_statement_suite")
 
 
 def suite_staged_company(spark: SparkSession, base: str) -> DataFrame:
+    """The staged-company quality suite: symbol present, measures numeric, four currencies allowed."""
     staged = M.stage_companies(_raw(spark, base, "company_overview"))
     return P.run_named_suite(staged, "staged_company_suite")
 
@@ -337,18 +369,22 @@ def record_validation_results(spark: SparkSession, base: str, batch_id: str | No
 
 
 def trim_strings(spark: SparkSession, base: str) -> DataFrame:
+    """The raw profile table's text columns without outer white space; the key untouched."""
     return R.trim_strings(_raw(spark, base, "company_overview"), ["symbol"], S.PROFILE_TEXT_COLUMNS[1:])
 
 
 def blank_to_null(spark: SparkSession, base: str) -> DataFrame:
+    """The raw profile table's blank text as null; the key and other values untouched."""
     return R.blank_to_null(_raw(spark, base, "company_overview"), ["symbol"], S.PROFILE_TEXT_COLUMNS[1:])
 
 
 def backfill_reported_currency(spark: SparkSession, base: str) -> DataFrame:
+    """Income rows with missing currencies filled from the company's profile currency."""
     return R.backfill_reported_currency(_raw(spark, base, "income_statement"), _raw(spark, base, "company_overview"))
 
 
 def lookup_company_key(spark: SparkSession, base: str) -> DataFrame:
+    """Income rows with their company's filer id, flagging rows without a profile."""
     return R.lookup_company_key(_raw(spark, base, "income_statement"), _raw(spark, base, "company_overview"))
 
 
@@ -365,14 +401,17 @@ def quarterly_metrics_long(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ttm_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Profile trailing-twelve-month revenue against the latest four stored quarters."""
     return RP.ttm_reconciliation(_raw(spark, base, "company_overview"), _raw(spark, base, "income_statement"))
 
 
 def quarterly_coverage_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Quarters missing between each company's first and last stored income quarter."""
     return RP.quarterly_coverage_gaps(_raw(spark, base, "income_statement"))
 
 
 def orphan_statements(spark: SparkSession, base: str) -> DataFrame:
+    """Symbols with stored statements but no stored profile, which the annual summary drops."""
     return RP.orphan_statements(
         _raw(spark, base, "company_overview"),
         _raw(spark, base, "income_statement"),
@@ -382,6 +421,7 @@ def orphan_statements(spark: SparkSession, base: str) -> DataFrame:
 
 
 def currency_mix_by_year(spark: SparkSession, base: str) -> DataFrame:
+    """Company-years whose income quarters report in more than one currency."""
     return RP.currency_mix_by_year(_raw(spark, base, "income_statement"))
 
 
@@ -395,16 +435,19 @@ def full_refresh_run(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_load_income_statement(spark: SparkSession, base: str) -> DataFrame:
+    """Income reports loaded from the landing stream, first landed wins; the rows appended."""
     wh = Warehouse.fresh(spark, base, "stream")
     return ST.stream_keyed_load(spark, base, wh, S.ENDPOINT_INCOME)
 
 
 def stream_load_company_overview(spark: SparkSession, base: str) -> DataFrame:
+    """Profiles loaded from the landing stream, each new symbol once; the rows appended."""
     wh = Warehouse.fresh(spark, base, "stream")
     return ST.stream_keyed_load(spark, base, wh, None).select(*S.PROFILE_TEXT_COLUMNS)
 
 
 def stream_response_status_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly counts of responses by endpoint and status, kept by a streaming aggregate."""
     wh = Warehouse.fresh(spark, base, "stream")
     return ST.stream_response_status_counts(spark, base, wh)
 

@@ -42,10 +42,12 @@ _MARKER_SCHEMA = T.StructType([T.StructField("run_id", T.StringType()), T.Struct
 
 
 def new_run_id() -> str:
+    """A fresh load run id."""
     return uuid.uuid4().hex
 
 
 def now() -> _dt.datetime:
+    """The current UTC time without zone, for run times."""
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
 
 
@@ -318,6 +320,7 @@ def statement_load(
     run_time: _dt.datetime,
     by_landing: bool = False,
 ) -> KeyedLoad:
+    """A keyed load of one statement endpoint's landed responses into its raw table."""
     spec, _ = S.STATEMENT_LOADS[endpoint]
     parsed = parse_responses(responses.filter(F.col("endpoint") == endpoint))
     return KeyedLoad(warehouse, spec, statement_candidates(parsed, endpoint, by_landing), run_id, run_time)
@@ -326,6 +329,7 @@ def statement_load(
 def profile_load(
     warehouse: Warehouse, responses: DataFrame, run_id: str, run_time: _dt.datetime, by_landing: bool = False
 ) -> KeyedLoad:
+    """A keyed load of landed profile documents into the raw profile table."""
     parsed = parse_responses(responses.filter(F.col("endpoint") == S.ENDPOINT_OVERVIEW))
     return KeyedLoad(warehouse, S.COMPANY_OVERVIEW, profile_candidates(parsed, by_landing), run_id, run_time)
 

@@ -56,6 +56,7 @@ def rollup_period(
 
 
 def annual_income(income: DataFrame) -> DataFrame:
+    """Calendar-year revenue and net income sums per symbol."""
     return rollup_period(
         income, ["symbol"], "fiscaldateending",
         sums={"annual_revenue": "totalrevenue", "annual_net_income": "netincome"},
@@ -63,10 +64,12 @@ def annual_income(income: DataFrame) -> DataFrame:
 
 
 def annual_balance(balance: DataFrame) -> DataFrame:
+    """Calendar-year mean total assets per symbol."""
     return rollup_period(balance, ["symbol"], "fiscaldateending", means={"avg_total_assets": "totalassets"})
 
 
 def annual_cash_flow(cash_flow: DataFrame) -> DataFrame:
+    """Calendar-year operating cash flow sums per symbol."""
     return rollup_period(
         cash_flow, ["symbol"], "fiscaldateending", sums={"annual_operating_cash_flow": "operatingcashflow"}
     )
@@ -135,6 +138,7 @@ def curated_companies(staged: DataFrame, run_time: _dt.datetime | None = None) -
 
 
 def dim_companies(curated: DataFrame, run_time: _dt.datetime | None = None) -> DataFrame:
+    """The company dimension: curated columns with company_ prefixes and a processing time."""
     return curated.select(
         F.col("symbol").alias("company_symbol"),
         F.col("name").alias("company_name"),
