@@ -379,3 +379,9 @@ def test_streaming_loads_equal_landing_order_batch(spark, base):
         for r in jobs.stream_response_status_counts(spark, base).collect()
     }
     assert got == dict(counts)
+
+
+def test_streaming_profile_load_adds_the_same_symbols(spark, base):
+    stream = {r["symbol"] for r in jobs.stream_load_company_overview(spark, base).collect()}
+    batch = {r["symbol"] for r in jobs.load_company_overview(spark, base).collect()}
+    assert stream == batch
