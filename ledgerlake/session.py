@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings every job expects: adaptive execution (partition coalescing and
-# skew-join splitting for the hot symbols), UTC session time, no web UI.
+# Settings every job expects: adaptive execution (partition coalescing to the
+# advisory size rather than to the core count, and skew-join splitting for the
+# hot symbols), UTC session time, no web UI.  Set spark.sql.shuffle.partitions
+# high on a large cluster (a few times the cores); adaptive execution merges
+# the small ones.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
