@@ -152,9 +152,7 @@ def restatement_audit(spark: SparkSession, base: str) -> DataFrame:
 
 def annual_vs_quarterly_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Reported annual revenue against the sum of that year's quarters in the latest document."""
-    return RP.annual_vs_quarterly_reconciliation(
-        _responses(spark, base), _parsed(spark, base, (S.ENDPOINT_INCOME,), annual=True)
-    )
+    return RP.annual_vs_quarterly_reconciliation(_parsed(spark, base, (S.ENDPOINT_INCOME,), annual=True))
 
 
 def company_identity_groups(spark: SparkSession, base: str) -> DataFrame:

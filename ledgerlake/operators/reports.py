@@ -19,7 +19,7 @@ from ledgerlake.functions import (
     trim_unicode,
 )
 from ledgerlake.operators import documents as D
-from ledgerlake.operators.screening import dedupe_latest_response, usable
+from ledgerlake.operators.screening import evaluate_once, usable
 
 
 def _delay_seconds() -> Column:
@@ -133,48 +133,52 @@ def restatement_audit(parsed: DataFrame) -> DataFrame:
     )
 
 
-def annual_vs_quarterly_reconciliation(responses: DataFrame, parsed: DataFrame) -> DataFrame:
+def annual_vs_quarterly_reconciliation(parsed: DataFrame) -> DataFrame:
     """Reported annual revenue against the sum of that fiscal year's quarters, per latest document.
 
-    The comparison happens inside each document (array functions, no
-    shuffle); only the small per-year results are joined to the latest
-    response of each symbol.
+    The comparison is computed inside each document with array functions;
+    the latest document of each company is then chosen with a partial
+    ``max_by`` over (fetched_at, response_id), so the documents are parsed
+    once and only the small per-year results are shuffled.
     """
-    latest = dedupe_latest_response(responses).filter(F.col("endpoint") == S.ENDPOINT_INCOME).select(
-        "response_id", "symbol"
+    quarters = F.transform(
+        "reports",
+        lambda q: F.named_struct(
+            F.lit("d"), strict_date(q["fiscalDateEnding"]), F.lit("rev"), coerce_decimal(q["totalRevenue"])
+        ),
     )
-    docs = usable(parsed, [S.ENDPOINT_INCOME]).select(
-        "response_id",
-        F.transform(
+    docs = evaluate_once(
+        usable(parsed, [S.ENDPOINT_INCOME]).select(
+            normalize_symbol(F.col("requested_symbol")).alias("symbol"),
+            "fetched_at",
+            "response_id",
             "reports",
-            lambda q: F.named_struct(
-                F.lit("d"), strict_date(q["fiscalDateEnding"]), F.lit("rev"), coerce_decimal(q["totalRevenue"])
-            ),
-        ).alias("quarters"),
-        F.posexplode("annual_reports").alias("idx", "annual"),
-    )
-    annual = docs.select(
-        "response_id",
-        "quarters",
-        strict_date(F.col("annual")["fiscalDateEnding"]).alias("fiscal_date_ending"),
-        coerce_decimal(F.col("annual")["totalRevenue"]).alias("annual_revenue"),
-    ).filter(F.col("fiscal_date_ending").isNotNull())
-    e = F.col("fiscal_date_ending")
-    in_year = F.filter(
-        "quarters", lambda q: q["d"].isNotNull() & (q["d"] > F.add_months(e, -12)) & (q["d"] <= e)
+            "annual_reports",
+        ),
+        quarters.alias("quarters"),
     )
-    per_year = annual.select(
-        "response_id",
-        "fiscal_date_ending",
-        "annual_revenue",
-        F.size(in_year).cast("int").alias("n_quarters"),
-        F.aggregate(
-            in_year,
+
+    def year_row(a: Column) -> Column:
+        e = strict_date(a["fiscalDateEnding"])
+        inside = F.filter("quarters", lambda q: q["d"].isNotNull() & (q["d"] > F.add_months(e, -12)) & (q["d"] <= e))
+        total = F.aggregate(
+            inside,
             F.lit(None).cast("decimal(38,6)"),
             lambda acc, q: F.when(q["rev"].isNull(), acc).otherwise(F.coalesce(acc, F.lit(0)) + q["rev"]),
-        ).cast("decimal(38,6)").alias("quarters_revenue"),
-    ).dropDuplicates(["response_id", "fiscal_date_ending"])
-    return per_year.join(latest, "response_id").select(
+        )
+        return F.named_struct(
+            F.lit("fiscal_date_ending"), e,
+            F.lit("annual_revenue"), coerce_decimal(a["totalRevenue"]),
+            F.lit("n_quarters"), F.size(inside).cast("int"),
+            F.lit("quarters_revenue"), total.cast("decimal(38,6)"),
+        )
+
+    per_doc = docs.select("symbol", "fetched_at", "response_id", F.transform("annual_reports", year_row).alias("years"))
+    latest = per_doc.groupBy("symbol").agg(
+        F.max_by("years", F.struct("fetched_at", "response_id")).alias("years")
+    )
+    rows = latest.select("symbol", F.inline("years")).filter(F.col("fiscal_date_ending").isNotNull())
+    return rows.dropDuplicates(["symbol", "fiscal_date_ending"]).select(
         "symbol",
         "fiscal_date_ending",
         "annual_revenue",
