@@ -9,7 +9,7 @@ ambiguous and gives no rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas as S
@@ -246,24 +246,37 @@ def coerce_numeric_values(parsed: DataFrame) -> DataFrame:
 
 
 def profile_field_drift(parsed: DataFrame) -> DataFrame:
-    """Which top-level profile keys appear, how often, and when first and last."""
+    """Which top-level profile keys appear, how often, and when first and last.
+
+    Each document contributes its distinct keys plus one marker row, so the
+    number of documents comes out of the same aggregate; the total is then
+    spread over the per-key rows, one row per distinct key.
+    """
     docs = usable(parsed, [S.ENDPOINT_OVERVIEW]).select(
         "response_id", "fetched_at", F.map_keys("doc").alias("keys")
     ).dropDuplicates(["response_id"])
-    n_total = docs.select(F.count("*")).scalar()
-    per_key = (
-        docs.select("response_id", "fetched_at", F.explode(F.array_distinct("keys")).alias("raw_key"))
-        .groupBy("raw_key")
-        .agg(
-            F.count("*").alias("n_documents"),
-            F.min("fetched_at").alias("first_seen"),
-            F.max("fetched_at").alias("last_seen"),
-        )
+    marked = docs.select(
+        "fetched_at",
+        F.explode(
+            F.concat(
+                F.transform(F.array_distinct("keys"), lambda k: F.named_struct(F.lit("k"), k, F.lit("doc"), F.lit(False))),
+                F.array(F.named_struct(F.lit("k"), F.lit(None).cast("string"), F.lit("doc"), F.lit(True))),
+            )
+        ).alias("e"),
+    )
+    per_key = marked.groupBy(F.col("e.k").alias("raw_key"), F.col("e.doc").alias("_marker")).agg(
+        F.count("*").alias("n_documents"),
+        F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"),
     )
-    return per_key.select(
+    everything = Window.partitionBy()
+    with_total = per_key.withColumn(
+        "_total", F.max(F.when(F.col("_marker"), F.col("n_documents"))).over(everything)
+    ).filter(~F.col("_marker"))
+    return with_total.select(
         "raw_key",
         "n_documents",
-        (F.col("n_documents") / n_total).alias("share"),
+        (F.col("n_documents") / F.col("_total")).alias("share"),
         "first_seen",
         "last_seen",
         F.col("raw_key").isin(*S.PROFILE_DOCUMENT_FIELDS).alias("expected"),
