@@ -185,8 +185,10 @@ def key_conflicts(c: Candidates, stored: DataFrame) -> DataFrame:
     when an earlier candidate has the key.
     """
     keys = list(c.spec.key)
-    valid = c.rows.filter(F.size("reasons") == 0).dropDuplicates(c.ids)
-    firsts = first_per_key(c).select(*keys, F.struct(*c.order).alias("_first_order"))
+    # Both branches read the de-duplicated candidates, so Spark reuses one shuffle of them.
+    distinct = Candidates(c.spec, c.rows.dropDuplicates(c.ids), c.order, c.ids)
+    valid = distinct.rows.filter(F.size("reasons") == 0)
+    firsts = first_per_key(distinct).select(*keys, F.struct(*c.order).alias("_first_order"))
     stored_keys = stored.select(*keys).distinct().withColumn("_stored", F.lit(True))
     joined = valid.join(stored_keys, keys, "left").join(firsts, keys, "left")
     reason = F.when(F.col("_stored"), "stored").when(
@@ -350,10 +352,11 @@ def classify_candidates(c: Candidates, stored: DataFrame) -> DataFrame:
     on the key, so a hot key is never gathered in one task.
     """
     keys = list(c.spec.key)
-    distinct = c.rows.dropDuplicates(c.ids)
-    firsts = first_per_key(c).select(*keys, F.struct(*c.order).alias("_first_order"))
+    # Both branches read the de-duplicated candidates, so Spark reuses one shuffle of them.
+    distinct = Candidates(c.spec, c.rows.dropDuplicates(c.ids), c.order, c.ids)
+    firsts = first_per_key(distinct).select(*keys, F.struct(*c.order).alias("_first_order"))
     stored_keys = stored.select(*keys).distinct().withColumn("_stored", F.lit(True))
-    joined = distinct.join(stored_keys, keys, "left").join(firsts, keys, "left")
+    joined = distinct.rows.join(stored_keys, keys, "left").join(firsts, keys, "left")
     fate = (
         F.when(F.size("reasons") > 0, "rejected")
         .when(F.col("_stored"), "stored")
