@@ -200,7 +200,7 @@ def single_check(df: DataFrame, chk: Check) -> DataFrame:
     return run_checks(df, [chk]).filter(F.col("check_index") == 1).drop("suite", "check_index")
 
 
-# The reference suites: raw profiles, raw income, and the staged companies.
+# The three standard suites: raw profiles, raw income, and the staged companies.
 def company_overview_suite() -> list[Check]:
     return [
         column_exists("symbol"),
