@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+import decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,3 +73,22 @@ def stable_id(run_id: Column | str, *parts: Column) -> Column:
     rid = F.lit(run_id) if isinstance(run_id, str) else run_id
     payload = F.to_json(F.array(rid.cast("string"), *[p.cast("string") for p in parts]))
     return F.sha2(payload, 256)
+
+
+def timestamp_ntz_literal(value: _dt.datetime) -> Column:
+    """A zone-less timestamp literal, the same whatever the session or process time zone."""
+    seconds = decimal.Decimal(value.second) + decimal.Decimal(value.microsecond) / 1_000_000
+    return F.make_timestamp_ntz(
+        F.lit(value.year), F.lit(value.month), F.lit(value.day), F.lit(value.hour), F.lit(value.minute),
+        F.lit(seconds).cast("decimal(8,6)"),
+    )
+
+
+def hour_start(c: Column) -> Column:
+    """A zone-less timestamp truncated to its hour, computed from its fields (no time-zone shift)."""
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from ``start`` to ``end`` (zone-less timestamps), rounded down."""
+    return F.floor(F.timestamp_diff("MICROSECOND", start, end) / F.lit(1_000_000)).cast("bigint")

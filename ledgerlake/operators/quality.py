@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.functions import stable_id
+from ledgerlake.functions import stable_id, timestamp_ntz_literal
 
 RESULT_SCHEMA = T.StructType(
     [
@@ -261,7 +261,7 @@ def validation_log_rows(
         stable_id(run_id, F.col("suite")).alias("validation_id"),
         F.lit(batch).alias("batch_id"),
         F.col("suite").alias("expectation_suite_name"),
-        F.lit(run_time).cast("timestamp_ntz").alias("validation_time"),
+        timestamp_ntz_literal(run_time).alias("validation_time"),
         F.col("success"),
         F.to_json(F.col("checks"), {"ignoreNullFields": "false"}).alias("results"),
         F.lit(meta).alias("meta"),

@@ -15,6 +15,7 @@ from ledgerlake.functions import (
     coerce_decimal,
     is_blank,
     normalize_symbol,
+    seconds_between,
     strict_date,
     trim_unicode,
 )
@@ -24,10 +25,7 @@ from ledgerlake.operators.screening import evaluate_once, usable
 
 def _delay_seconds() -> Column:
     """Landing delay in whole seconds, rounded down."""
-    micros = F.unix_micros(F.col("landed_at").cast("timestamp")) - F.unix_micros(
-        F.col("fetched_at").cast("timestamp")
-    )
-    return F.floor(micros / F.lit(1_000_000)).cast("bigint")
+    return seconds_between(F.col("fetched_at"), F.col("landed_at"))
 
 
 def _distinct_delays(responses: DataFrame, *cols: str) -> DataFrame:

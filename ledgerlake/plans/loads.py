@@ -32,6 +32,7 @@ from ledgerlake.functions import (
     is_blank,
     stable_id,
     strict_date,
+    timestamp_ntz_literal,
 )
 from ledgerlake.operators import documents as D
 from ledgerlake.operators.screening import parse_responses
@@ -209,7 +210,7 @@ def quarantine_records(c: Candidates, run_id: str, run_time: _dt.datetime) -> Da
         record_id.alias("record_id"),
         content.alias("data_content"),
         F.array_join("reasons", ",").alias("reason"),
-        F.lit(run_time).cast(S.TS).alias("quarantine_time"),
+        timestamp_ntz_literal(run_time).alias("quarantine_time"),
     )
 
 
@@ -276,7 +277,7 @@ class KeyedLoad:
         """Write the run's accepted rows to its load partition of the raw table."""
         if self.done("append"):
             return
-        ts = F.lit(self.run_time).cast(S.TS).alias("_load_timestamp")
+        ts = timestamp_ntz_literal(self.run_time).alias("_load_timestamp")
         accepted = accepted_rows(self.candidates, self.stored()).select("*", ts)
         self.warehouse.append_run(self.spec.name, accepted, self.run_id)
         self._mark("append")

@@ -20,6 +20,7 @@ from ledgerlake.functions import (
     normalize_label,
     null_sentinel,
     strict_date,
+    timestamp_ntz_literal,
 )
 from ledgerlake.operators.screening import usable
 
@@ -28,7 +29,7 @@ def run_time_col(run_time: _dt.datetime | None) -> Column:
     """The run's timestamp as a zone-less timestamp; the current local time when not given."""
     if run_time is None:
         return F.localtimestamp()
-    return F.lit(run_time).cast(S.TS)
+    return timestamp_ntz_literal(run_time)
 
 
 def mean(c: Column) -> Column:

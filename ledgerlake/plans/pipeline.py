@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas as S
-from ledgerlake.functions import stable_id
+from ledgerlake.functions import stable_id, timestamp_ntz_literal
 from ledgerlake.operators import quality as Q
 from ledgerlake.plans import loads as L
 from ledgerlake.plans import models as M
@@ -47,7 +47,7 @@ def publish_curated_companies(
         F.coalesce(F.col("symbol"), F.lit("")).alias("record_id"),
         content.alias("data_content"),
         F.lit("text_too_long").alias("reason"),
-        F.lit(run_time).cast(S.TS).alias("quarantine_time"),
+        timestamp_ntz_literal(run_time).alias("quarantine_time"),
     ).withColumn("table", F.col("table_name"))
     warehouse.append_run(L.QUARANTINE, quarantined, f"curated-{run_id}", partition_cols=("table",))
     return warehouse.write_derived(S.CURATED_COMPANIES.name, accepted)
