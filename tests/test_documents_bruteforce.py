@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerlake import jobs
+from ledgerlake.schemas import INCOME_MEASURES
 
 STATEMENTS = {"INCOME_STATEMENT", "BALANCE_SHEET", "CASH_FLOW"}
 NUMBER = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
@@ -100,7 +101,7 @@ def income_candidates(base):
                     response_id=r["response_id"], report_index=i, fetched_at=r["fetched_at"], symbol=sym,
                     fiscaldateending=None if fde in ("None", "-") else fde,
                     reportedcurrency=None if cur in ("None", "-") else cur,
-                    totalrevenue=coerce(m.get("totalrevenue")), netincome=coerce(m.get("netincome")),
+                    **{k: coerce(m.get(k)) for k in INCOME_MEASURES},
                 )
             )
     return out
@@ -161,3 +162,21 @@ def test_load_income_statement(spark, base):
         for r in jobs.load_income_statement(spark, base).collect()
     }
     assert got == first
+
+
+def test_typed_income_reports(spark, base):
+    expected = {
+        (c["response_id"], c["report_index"]): tuple(
+            [c["symbol"], c["fiscaldateending"], c["reportedcurrency"]] + [c[k] for k in INCOME_MEASURES]
+        )
+        for c in income_candidates(base)
+    }
+    rows = jobs.typed_income_reports(spark, base).collect()
+    got = {
+        (r["response_id"], r["report_index"]): tuple(
+            [r["symbol"], r["fiscaldateending"], r["reportedcurrency"]] + [r[k] for k in INCOME_MEASURES]
+        )
+        for r in rows
+    }
+    assert len(rows) == len(got)
+    assert got == expected
