@@ -12,7 +12,11 @@ def spark():
     session = build_session(
         "ledgerlake-tests",
         master="local[4]",
-        conf={"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"},
+        conf={
+            "spark.sql.shuffle.partitions": "8",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="run-", dir="/tmp"),
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
