@@ -194,8 +194,8 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                             }
                         )
 
-    # One task for each few files, so that reading is spread like writing was.
-    listed = files.repartition("part")
+    # The list is small, but the files are not: spread them over as many tasks as a shuffle has.
+    listed = files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "part")
     read_back = listed.mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
     return read_back.withColumn("doc_id", F.nullif("doc_id", F.lit(NULL_ID)))
 
