@@ -20,10 +20,11 @@ once for each batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,8 @@ GRAM = 20
 _STEP = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(100).integers(0, 2**64, 256, np.uint64)
 _BATCH_BYTES = 2**22
+# Slices are smaller than shuffle partitions, as each is held in a worker's memory several times over.
+_SLICES_OF_PARTITION = 3
 
 
 class StringHashes:
@@ -107,25 +110,77 @@ def _first_of_each(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, new
 
 
-def _packed(slices: int, key: np.ndarray, **columns: np.ndarray) -> Iterator[pd.DataFrame]:
-    """Columns cut into one row for each slice of the keys, as bytes."""
+def _pack(column: np.ndarray) -> bytes:
+    """A column as compressed bytes: first the lowest byte of every number, then the next, and so on."""
+    planes = np.ascontiguousarray(column).view(np.uint8).reshape(len(column), column.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _unpack(packed: Iterable[bytes], kind: type) -> np.ndarray:
+    """The columns packed by ``_pack``, one after another."""
+    width = np.dtype(kind).itemsize
+    columns = [np.empty(0, kind)]
+    for data in packed:
+        planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+        columns.append(np.frombuffer(planes, np.uint8).reshape(width, len(planes) // width).T.copy().view(kind).ravel())
+    return np.concatenate(columns)
+
+
+def _dealt(slices: int, key: np.ndarray, **columns: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Columns dealt out by ``key`` and packed: one row for each slice."""
     part = key % np.uint64(slices)
     order = np.argsort(part, kind="stable")
     bounds = np.searchsorted(part[order], np.arange(slices + 1))
     for k in np.flatnonzero(np.diff(bounds)):
         rows = order[bounds[k] : bounds[k + 1]]
-        yield pd.DataFrame({"slice": [k], **{name: [column[rows].tobytes()] for name, column in columns.items()}})
+        yield pd.DataFrame({"slice": [k], **{name: [_pack(column[rows])] for name, column in columns.items()}})
+
 
+def _by_document(doc_id: np.ndarray) -> np.ndarray:
+    return mix(doc_id.astype(np.int64).view(np.uint64))
 
-def _unpacked(batch: pd.DataFrame, **types: type) -> list[np.ndarray]:
-    return [np.frombuffer(b"".join(batch[name]), kind) for name, kind in types.items()]
 
+_SPANS = "slice int, repeated boolean, doc_id binary, first binary, size binary"
 
-_RANGES = "doc_id long, first int, last int, repeated boolean"
 
+def _spans(slices: int, doc_id: np.ndarray, first: np.ndarray, size: np.ndarray, repeated: np.ndarray) -> pd.DataFrame:
+    """Runs of window starts, dealt out by document."""
+    parts = [pd.DataFrame({name.split()[0]: [] for name in _SPANS.split(", ")})]
+    for kind in (True, False):
+        own = repeated == kind
+        columns = {"doc_id": doc_id[own], "first": first[own], "size": size[own]}
+        parts += [part.assign(repeated=kind) for part in _dealt(slices, _by_document(doc_id[own]), **columns)]
+    return pd.concat(parts[1:] or parts)
 
-def _ranges(doc_id: np.ndarray, first: np.ndarray, last: np.ndarray, repeated: np.ndarray | bool) -> pd.DataFrame:
-    return pd.DataFrame({"doc_id": doc_id, "first": first, "last": last, "repeated": repeated})
+
+def _texts_by_document(docs: DataFrame, slices: int) -> DataFrame:
+    """Texts dealt out by document and compressed together: ``slice, doc_id, bytes, text``."""
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, texts in _documents(batches):
+            ids = rows["doc_id"].to_numpy(np.int64)
+            part = _by_document(ids) % np.uint64(slices)
+            for k in np.unique(part):
+                own = np.flatnonzero(part == k)
+                sizes = np.array([len(texts[i]) for i in own], np.int64)
+                text = np.concatenate([texts[i] for i in own])
+                yield pd.DataFrame({"slice": [k], "ids": [_pack(ids[own])], "sizes": [_pack(sizes)], "text": [_pack(text)]})
+
+    return docs.mapInPandas(deal, "slice int, ids binary, sizes binary, text binary")
+
+
+def _with_spans(texts: pd.DataFrame, spans: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each document of a slice in order of ids, with its bytes and the first starts and sizes of its spans."""
+    span_id, first, size = (_unpack(spans[name], kind) for name, kind in (("doc_id", np.int64), ("first", np.int32), ("size", np.int32)))
+    order = np.lexsort((first, span_id))
+    span_id, first, size = span_id[order], first[order].astype(np.int64), size[order].astype(np.int64)
+    found = []
+    for row in texts.itertuples():
+        ids, sizes, data = _unpack([row.ids], np.int64), _unpack([row.sizes], np.int64), _unpack([row.text], np.uint8)
+        found += zip(ids.tolist(), np.split(data, np.cumsum(sizes)[:-1]), strict=True)
+    for doc_id, data in sorted(found, key=lambda x: x[0]):
+        a, b = np.searchsorted(span_id, [doc_id, doc_id + 1])
+        yield doc_id, data, first[a:b], size[a:b]
 
 
 def _segment_ranges(docs: DataFrame, slices: int, length: int) -> DataFrame:
@@ -146,131 +201,122 @@ def _segment_ranges(docs: DataFrame, slices: int, length: int) -> DataFrame:
             mixed = order[~alone]
             leader = order[np.append(True, bucket[order][1:] != bucket[order][:-1])[: len(order)]]
             settled = np.concatenate([again, mixed])
-            is_repeat = np.arange(len(settled)) < len(again)
-            # A bucket with different segments in this batch is sent without one: its segments are compared by window.
-            is_mixed = np.isin(leader, mixed)
-            parts = _packed(
-                slices, bucket[leader], bucket=bucket[leader], whole=whole[leader], doc_id=doc_id[leader].astype(np.int64),
-                first=first[leader].astype(np.int32), last=np.where(is_mixed, -1, last[leader]).astype(np.int32),
-            )
+            # A bucket with different segments in this batch is sent with size 0: its segments are compared by window.
+            size = (last - first + 1).astype(np.int32)
             held = {
                 "held_id": doc_id[settled].astype(np.int64), "held_first": first[settled].astype(np.int32),
-                "held_last": last[settled].astype(np.int32), "held_repeated": is_repeat,
+                "held_size": size[settled], "held_repeated": np.arange(len(settled)) < len(again),
             }
-            for part in parts:
-                yield part.assign(**{name: [column.tobytes()] for name, column in held.items()})
+            for part in _dealt(
+                slices, bucket[leader], bucket=bucket[leader] & np.uint64(2**40 - 1), whole=whole[leader],
+                doc_id=doc_id[leader].astype(np.int64), first=first[leader].astype(np.int32),
+                size=np.where(np.isin(leader, mixed), 0, size[leader]).astype(np.int32),
+            ):
+                yield part.assign(**{name: [_pack(column)] for name, column in held.items()})
                 held = {name: column[:0] for name, column in held.items()}
 
     def refine(batch: pd.DataFrame) -> pd.DataFrame:
-        bucket, whole, doc_id, first, last = _unpacked(
-            batch, bucket=np.uint64, whole=np.uint64, doc_id=np.int64, first=np.int32, last=np.int32
-        )
-        held = _ranges(*_unpacked(batch, held_id=np.int64, held_first=np.int32, held_last=np.int32, held_repeated=bool))
+        kinds = {"bucket": np.uint64, "whole": np.uint64, "doc_id": np.int64, "first": np.int32, "size": np.int32}
+        bucket, whole, doc_id, first, size = (_unpack(batch[name], kind) for name, kind in kinds.items())
         order = np.lexsort((first, doc_id, whole, bucket))
-        bucket, whole, doc_id, first, last = (x[order] for x in (bucket, whole, doc_id, first, last))
+        bucket, whole, doc_id, first, size = (x[order] for x in (bucket, whole, doc_id, first, size))
         begins = np.append(True, bucket[1:] != bucket[:-1])[: len(bucket)]
         group = np.cumsum(begins) - 1
-        same = np.append(False, (whole[1:] == whole[:-1]) & ~begins[1:])[: len(bucket)]
-        open_bucket = np.bincount(group, (~same | (last < 0)).astype(float))[group] > 1
-        several = np.bincount(group)[group] > 1
-        # Where a bucket came without its segments, an equal one may be among them.
-        unknown = np.bincount(group, (last < 0).astype(float))[group] > 0
-        repeated = same & (last >= 0) & ~unknown
-        kept = (last >= 0) & several & (repeated | open_bucket | unknown)
-        return pd.concat([held, _ranges(doc_id[kept], first[kept], last[kept], repeated[kept])])
-
-    columns = "bucket whole doc_id first last held_id held_first held_last held_repeated".split()
+        again = np.append(False, (whole[1:] == whole[:-1]) & ~begins[1:])[: len(bucket)]
+        different = np.bincount(group, ~again)[group] > 1
+        # An equal segment may be among those that a batch kept to itself.
+        unknown = np.bincount(group, size == 0)[group] > 0
+        repeated = again & ~unknown
+        kept = (size > 0) & (repeated | different | (unknown & (np.bincount(group)[group] > 1)))
+        kinds = {"held_id": np.int64, "held_first": np.int32, "held_size": np.int32, "held_repeated": bool}
+        held = [_unpack(batch[name], kind) for name, kind in kinds.items()]
+        new = [x[kept] for x in (doc_id, first, size, repeated)]
+        return _spans(slices, *map(np.concatenate, zip(new, held, strict=True)))
+
+    columns = "bucket whole doc_id first size held_id held_first held_size held_repeated".split()
     sent = docs.mapInPandas(send, "slice int, " + ", ".join(f"{name} binary" for name in columns))
-    return sent.groupBy("slice").applyInPandas(refine, _RANGES)
-
-
-def _window_ranges(texts: DataFrame, slices: int, length: int) -> DataFrame:
-    """Of the windows starting in ``spans``, those that start earlier elsewhere in such a span."""
-
-    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows, coded in _documents(batches):
-            found = []
-            for doc_id, data, spans in zip(rows["doc_id"], coded, rows["spans"], strict=True):
-                starts = _places(spans)
-                found.append((np.full(len(starts), doc_id), starts, StringHashes(data).between(starts, starts + length)))
-            doc_id, start, window = map(np.concatenate, zip(*found, strict=True))
-            order, new = _first_of_each(window)
-            again, leader = order[~new], order[new]
-            held = {"held_id": doc_id[again].astype(np.int64), "held_start": start[again].astype(np.int32)}
-            for part in _packed(
-                slices, window[leader], window=window[leader], doc_id=doc_id[leader].astype(np.int64),
-                start=start[leader].astype(np.int32),
-            ):
-                yield part.assign(**{name: [column.tobytes()] for name, column in held.items()})
-                held = {name: column[:0] for name, column in held.items()}
+    return sent.groupBy("slice").applyInPandas(refine, _SPANS)
+
+
+def _window_ranges(texts: DataFrame, unclear: DataFrame, slices: int, length: int) -> DataFrame:
+    """Of the windows that start in ``unclear`` spans, those that start earlier in another place of them."""
+
+    def send(texts: pd.DataFrame, spans: pd.DataFrame) -> pd.DataFrame:
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))]
+        if len(spans):
+            for doc_id, data, first, size in _with_spans(texts, spans):
+                if len(first):
+                    starts = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+                    found.append((np.full(len(starts), doc_id), starts, StringHashes(data).between(starts, starts + length)))
+        doc_id, start, window = map(np.concatenate, zip(*found, strict=True))
+        order, new = _first_of_each(window)
+        again, leader = order[~new], order[new]
+        held = {"held_id": doc_id[again], "held_start": start[again].astype(np.int32)}
+        parts = [pd.DataFrame({name: [] for name in columns})]
+        for part in _dealt(
+            slices, window[leader], window=window[leader] & np.uint64(2**56 - 1), doc_id=doc_id[leader],
+            start=start[leader].astype(np.int32),
+        ):
+            parts.append(part.assign(**{name: [_pack(column)] for name, column in held.items()}))
+            held = {name: column[:0] for name, column in held.items()}
+        return pd.concat(parts[1:] or parts)
 
     def refine(batch: pd.DataFrame) -> pd.DataFrame:
-        window, doc_id, start = _unpacked(batch, window=np.uint64, doc_id=np.int64, start=np.int32)
+        kinds = {"window": np.uint64, "doc_id": np.int64, "start": np.int32}
+        window, doc_id, start = (_unpack(batch[name], kind) for name, kind in kinds.items())
         order = np.lexsort((start, doc_id, window))
         again = order[np.append(False, window[order][1:] == window[order][:-1])[: len(order)]]
-        held_id, held_start = _unpacked(batch, held_id=np.int64, held_start=np.int32)
-        doc_id, start = np.append(doc_id[again], held_id), np.append(start[again], held_start)
-        order = np.lexsort((start, doc_id))
-        doc_id, start = doc_id[order], start[order]
-        # Neighbouring starts become one range.
-        begins = np.append(True, (doc_id[1:] != doc_id[:-1]) | (start[1:] != start[:-1] + 1))[: len(start)]
-        ends = np.append(begins[1:], True)[: len(start)]
-        return _ranges(doc_id[begins], start[begins], start[ends], True)
-
-    sent = texts.mapInPandas(
-        send, "slice int, window binary, doc_id binary, start binary, held_id binary, held_start binary"
+        doc_id = np.append(doc_id[again], _unpack(batch["held_id"], np.int64))
+        start = np.append(start[again], _unpack(batch["held_start"], np.int32))
+        return _spans(slices, doc_id, start, np.ones(len(start), np.int32), np.ones(len(start), bool))
+
+    columns = "slice window doc_id start held_id held_start".split()
+    sent = (
+        texts.groupBy("slice").cogroup(unclear.groupBy("slice"))
+        .applyInPandas(send, "slice int, " + ", ".join(f"{name} binary" for name in columns[1:]))
     )
-    return sent.groupBy("slice").applyInPandas(refine, _RANGES)
-
-
-def _places(spans: list) -> np.ndarray:
-    """All numbers in a list of ranges, in order."""
-    first = np.array([x["first"] for x in spans], np.int64)
-    sizes = np.array([x["last"] for x in spans], np.int64) - first + 1
-    return np.unique(np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()))
-
-
-def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Starts of repeated strings: ``doc_id, spans``, an array of ``first, last`` for each document that has some."""
-    slices = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_segment = stage(_segment_ranges(docs, slices, length), "segment-ranges")
-    spans = F.collect_list(F.struct("first", "last")).alias("spans")
-    unclear = by_segment.filter("NOT repeated").groupBy("doc_id").agg(spans)
-    by_window = _window_ranges(docs.join(unclear, "doc_id"), slices, length)
-    return by_segment.filter("repeated").unionByName(by_window).groupBy("doc_id").agg(spans)
+    return sent.groupBy("slice").applyInPandas(refine, _SPANS)
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Every document without the bytes of repeated strings.
 
     ``docs`` has ``doc_id, text``. Returns ``doc_id, n_bytes, n_removed, n_spans`` (the
-    removed runs), ``kept`` (the remaining bytes; a cut may split a character). The
+    removed runs) and ``kept`` (the remaining bytes; a cut may split a character). The
     first occurrence is the one in the document with the smallest id, or further in
-    front in the same one; it stays. Null texts are empty. Ids must be unique: rows that
-    repeat an id are compared as if they were one place, and null ids are left alone.
+    front in the same one; it stays. Null texts are empty. Ids should be unique: rows
+    that repeat an id are taken as one place and lose what any of them repeats. Rows
+    without an id are returned whole.
     """
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows, texts in _documents(batches):
-            removed, runs, kept = [], [], []
-            for data, spans in zip(texts, rows["spans"], strict=True):
-                gone = np.zeros(len(data) + 1, np.int64)
-                for span in spans if spans is not None else ():
-                    gone[span["first"]] += 1
-                    gone[span["last"] + length] -= 1
-                gone = np.cumsum(gone)[: len(data)] > 0
-                removed.append(int(gone.sum()))
-                runs.append(int((gone & ~np.append(False, gone[:-1])[: len(gone)]).sum()))
-                kept.append(data[~gone].tobytes())
-            yield pd.DataFrame(
-                {"doc_id": rows["doc_id"], "n_bytes": [len(x) for x in texts], "n_removed": removed, "n_spans": runs, "kept": kept}
-            )
-
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    repeats = stage(find_repeats(texts.filter("doc_id IS NOT NULL"), length), "repeated-spans")
-    return texts.join(repeats, "doc_id", "left").mapInPandas(
+    def cut(texts: pd.DataFrame, spans: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        for doc_id, data, first, size in _with_spans(texts, spans):
+            change = np.zeros(len(data) + 1, np.int64)
+            inside = first + size - 1 + length <= len(data)
+            np.add.at(change, first[inside], 1)
+            np.add.at(change, (first + size - 1 + length)[inside], -1)
+            gone = np.cumsum(change)[: len(data)] > 0
+            runs = gone & ~np.append(False, gone[:-1])[: len(gone)]
+            rows.append((doc_id, len(data), int(gone.sum()), int(runs.sum()), data[~gone].tobytes()))
+        return pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+
+    slices = _SLICES_OF_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    placed = rows.filter("doc_id IS NOT NULL")
+    texts = _texts_by_document(placed, slices)
+    by_segment = stage(_segment_ranges(placed, slices, length), "segment-spans")
+    by_window = _window_ranges(texts, by_segment.filter("NOT repeated"), slices, length)
+    repeats = by_segment.filter("repeated").unionByName(by_window)
+    kept = texts.groupBy("slice").cogroup(repeats.groupBy("slice")).applyInPandas(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
+    text = F.col("text").cast("binary")
+    nothing = F.lit(0).cast("long")
+    others = rows.filter("doc_id IS NULL").select(
+        "doc_id", F.length(text).cast("long").alias("n_bytes"), nothing.alias("n_removed"), nothing.alias("n_spans"), text.alias("kept")
+    )
+    return kept.unionByName(others)
 
 
 def repeat_report(spark: SparkSession, folder: str) -> DataFrame:
