@@ -20,14 +20,14 @@ once for each batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.packing import deal, document_key, pack, unpack
 from ledgerlake.llm.staging import read_corpus_table, stage
 from ledgerlake.llm.words import mix
 
@@ -110,36 +110,6 @@ def _first_of_each(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, new
 
 
-def _pack(column: np.ndarray) -> bytes:
-    """A column as compressed bytes: first the lowest byte of every number, then the next, and so on."""
-    planes = np.ascontiguousarray(column).view(np.uint8).reshape(len(column), column.itemsize).T.tobytes()
-    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
-
-
-def _unpack(packed: Iterable[bytes], kind: type) -> np.ndarray:
-    """The columns packed by ``_pack``, one after another."""
-    width = np.dtype(kind).itemsize
-    columns = [np.empty(0, kind)]
-    for data in packed:
-        planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
-        columns.append(np.frombuffer(planes, np.uint8).reshape(width, len(planes) // width).T.copy().view(kind).ravel())
-    return np.concatenate(columns)
-
-
-def _dealt(slices: int, key: np.ndarray, **columns: np.ndarray) -> Iterator[pd.DataFrame]:
-    """Columns dealt out by ``key`` and packed: one row for each slice."""
-    part = key % np.uint64(slices)
-    order = np.argsort(part, kind="stable")
-    bounds = np.searchsorted(part[order], np.arange(slices + 1))
-    for k in np.flatnonzero(np.diff(bounds)):
-        rows = order[bounds[k] : bounds[k + 1]]
-        yield pd.DataFrame({"slice": [k], **{name: [_pack(column[rows])] for name, column in columns.items()}})
-
-
-def _by_document(doc_id: np.ndarray) -> np.ndarray:
-    return mix(doc_id.astype(np.int64).view(np.uint64))
-
-
 _SPANS = "slice int, repeated boolean, doc_id binary, first binary, size binary"
 
 
@@ -149,34 +119,34 @@ def _spans(slices: int, doc_id: np.ndarray, first: np.ndarray, size: np.ndarray,
     for kind in (True, False):
         own = repeated == kind
         columns = {"doc_id": doc_id[own], "first": first[own], "size": size[own]}
-        parts += [part.assign(repeated=kind) for part in _dealt(slices, _by_document(doc_id[own]), **columns)]
+        parts += [part.assign(repeated=kind) for part in deal(slices, document_key(doc_id[own]), **columns)]
     return pd.concat(parts[1:] or parts)
 
 
 def _texts_by_document(docs: DataFrame, slices: int) -> DataFrame:
     """Texts dealt out by document and compressed together: ``slice, doc_id, bytes, text``."""
 
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def deal_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows, texts in _documents(batches):
             ids = rows["doc_id"].to_numpy(np.int64)
-            part = _by_document(ids) % np.uint64(slices)
+            part = document_key(ids) % np.uint64(slices)
             for k in np.unique(part):
                 own = np.flatnonzero(part == k)
                 sizes = np.array([len(texts[i]) for i in own], np.int64)
                 text = np.concatenate([texts[i] for i in own])
-                yield pd.DataFrame({"slice": [k], "ids": [_pack(ids[own])], "sizes": [_pack(sizes)], "text": [_pack(text)]})
+                yield pd.DataFrame({"slice": [k], "ids": [pack(ids[own])], "sizes": [pack(sizes)], "text": [pack(text)]})
 
-    return docs.mapInPandas(deal, "slice int, ids binary, sizes binary, text binary")
+    return docs.mapInPandas(deal_texts, "slice int, ids binary, sizes binary, text binary")
 
 
 def _with_spans(texts: pd.DataFrame, spans: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """Each document of a slice in order of ids, with its bytes and the first starts and sizes of its spans."""
-    span_id, first, size = (_unpack(spans[name], kind) for name, kind in (("doc_id", np.int64), ("first", np.int32), ("size", np.int32)))
+    span_id, first, size = (unpack(spans[name], kind) for name, kind in (("doc_id", np.int64), ("first", np.int32), ("size", np.int32)))
     order = np.lexsort((first, span_id))
     span_id, first, size = span_id[order], first[order].astype(np.int64), size[order].astype(np.int64)
     found = []
     for row in texts.itertuples():
-        ids, sizes, data = _unpack([row.ids], np.int64), _unpack([row.sizes], np.int64), _unpack([row.text], np.uint8)
+        ids, sizes, data = unpack([row.ids], np.int64), unpack([row.sizes], np.int64), unpack([row.text], np.uint8)
         found += zip(ids.tolist(), np.split(data, np.cumsum(sizes)[:-1]), strict=True)
     for doc_id, data in sorted(found, key=lambda x: x[0]):
         a, b = np.searchsorted(span_id, [doc_id, doc_id + 1])
@@ -207,17 +177,17 @@ def _segment_ranges(docs: DataFrame, slices: int, length: int) -> DataFrame:
                 "held_id": doc_id[settled].astype(np.int64), "held_first": first[settled].astype(np.int32),
                 "held_size": size[settled], "held_repeated": np.arange(len(settled)) < len(again),
             }
-            for part in _dealt(
+            for part in deal(
                 slices, bucket[leader], bucket=bucket[leader] & np.uint64(2**40 - 1), whole=whole[leader],
                 doc_id=doc_id[leader].astype(np.int64), first=first[leader].astype(np.int32),
                 size=np.where(np.isin(leader, mixed), 0, size[leader]).astype(np.int32),
             ):
-                yield part.assign(**{name: [_pack(column)] for name, column in held.items()})
+                yield part.assign(**{name: [pack(column)] for name, column in held.items()})
                 held = {name: column[:0] for name, column in held.items()}
 
     def refine(batch: pd.DataFrame) -> pd.DataFrame:
         kinds = {"bucket": np.uint64, "whole": np.uint64, "doc_id": np.int64, "first": np.int32, "size": np.int32}
-        bucket, whole, doc_id, first, size = (_unpack(batch[name], kind) for name, kind in kinds.items())
+        bucket, whole, doc_id, first, size = (unpack(batch[name], kind) for name, kind in kinds.items())
         order = np.lexsort((first, doc_id, whole, bucket))
         bucket, whole, doc_id, first, size = (x[order] for x in (bucket, whole, doc_id, first, size))
         begins = np.append(True, bucket[1:] != bucket[:-1])[: len(bucket)]
@@ -229,7 +199,7 @@ def _segment_ranges(docs: DataFrame, slices: int, length: int) -> DataFrame:
         repeated = again & ~unknown
         kept = (size > 0) & (repeated | different | (unknown & (np.bincount(group)[group] > 1)))
         kinds = {"held_id": np.int64, "held_first": np.int32, "held_size": np.int32, "held_repeated": bool}
-        held = [_unpack(batch[name], kind) for name, kind in kinds.items()]
+        held = [unpack(batch[name], kind) for name, kind in kinds.items()]
         new = [x[kept] for x in (doc_id, first, size, repeated)]
         return _spans(slices, *map(np.concatenate, zip(new, held, strict=True)))
 
@@ -253,21 +223,21 @@ def _window_ranges(texts: DataFrame, unclear: DataFrame, slices: int, length: in
         again, leader = order[~new], order[new]
         held = {"held_id": doc_id[again], "held_start": start[again].astype(np.int32)}
         parts = [pd.DataFrame({name: [] for name in columns})]
-        for part in _dealt(
+        for part in deal(
             slices, window[leader], window=window[leader] & np.uint64(2**56 - 1), doc_id=doc_id[leader],
             start=start[leader].astype(np.int32),
         ):
-            parts.append(part.assign(**{name: [_pack(column)] for name, column in held.items()}))
+            parts.append(part.assign(**{name: [pack(column)] for name, column in held.items()}))
             held = {name: column[:0] for name, column in held.items()}
         return pd.concat(parts[1:] or parts)
 
     def refine(batch: pd.DataFrame) -> pd.DataFrame:
         kinds = {"window": np.uint64, "doc_id": np.int64, "start": np.int32}
-        window, doc_id, start = (_unpack(batch[name], kind) for name, kind in kinds.items())
+        window, doc_id, start = (unpack(batch[name], kind) for name, kind in kinds.items())
         order = np.lexsort((start, doc_id, window))
         again = order[np.append(False, window[order][1:] == window[order][:-1])[: len(order)]]
-        doc_id = np.append(doc_id[again], _unpack(batch["held_id"], np.int64))
-        start = np.append(start[again], _unpack(batch["held_start"], np.int32))
+        doc_id = np.append(doc_id[again], unpack(batch["held_id"], np.int64))
+        start = np.append(start[again], unpack(batch["held_start"], np.int32))
         return _spans(slices, doc_id, start, np.ones(len(start), np.int32), np.ones(len(start), bool))
 
     columns = "slice window doc_id start held_id held_start".split()
