@@ -14,6 +14,8 @@ DECIMAL = T.DecimalType(28, 6)
 # Plain decimal notation: sign, digits with optional fraction or a fraction
 # alone, optional exponent.  ASCII digits only.
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_ZERO = r"^[+-]?[0.]+[eE]"
+_WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 # Strict JSON: no single quotes, no NaN or Infinity.
@@ -26,8 +28,10 @@ def coerce_decimal(c: Column) -> Column:
     Outer white space is ignored.  Rounding is half away from zero; values of
     magnitude 10^22 or more do not fit and give null.
     """
-    t = F.btrim(c, F.lit(" \t\n\r\x0b\x0c"))
-    return F.when(t.rlike(_NUMBER), t.try_cast(DECIMAL))
+    t = F.btrim(c, F.lit(_WHITE_SPACE))
+    # Zero with a large exponent does not cast, but is zero.
+    zero = F.when(t.rlike(_ZERO), F.lit(0).cast(DECIMAL))
+    return F.when(t.rlike(_NUMBER), F.coalesce(t.try_cast(DECIMAL), zero))
 
 
 def strict_date(c: Column) -> Column:
@@ -42,20 +46,32 @@ def parse_object(c: Column) -> Column:
     anything but white space follows the closing brace.  Nested values are
     kept as JSON text.
     """
-    parsed = F.from_json(c, T.MapType(T.StringType(), T.StringType()), JSON_OPTIONS)
-    return F.when(c.rlike(r"\}[ \t\n\r]*$"), parsed)
+    # The parser stops after the first value, so the text is put into an array with an
+    # empty object after it: exactly these two elements come out of a single object.
+    within = F.when(c.rlike(r"\}[ \t\n\r]*$"), F.concat(F.lit("["), c, F.lit(",{}]")))
+    parsed = F.from_json(within, T.ArrayType(T.MapType(T.StringType(), T.StringType())), JSON_OPTIONS)
+    return F.transform(F.array(parsed), lambda p: F.when((F.size(p) == 2) & (F.size(p[1]) == 0), p[0]))[0]
 
 
 def parse_object_array(c: Column) -> Column:
-    """Parse JSON text holding an array of objects into array<map<string,string>>."""
-    return F.from_json(c, T.ArrayType(T.MapType(T.StringType(), T.StringType())), JSON_OPTIONS)
+    """Parse JSON text holding an array of objects into array<map<string,string>>.
+
+    An element that is null or not an object becomes an empty map and keeps its place.
+    """
+    fields = T.MapType(T.StringType(), T.StringType())
+    nothing = F.create_map().cast(fields)
+    # An array with such an element is not parsed as a whole; then each element is parsed alone.
+    each = F.transform(F.from_json(c, T.ArrayType(T.StringType()), JSON_OPTIONS), lambda x: F.from_json(x, fields, JSON_OPTIONS))
+    elements = F.coalesce(F.from_json(c, T.ArrayType(fields), JSON_OPTIONS), each)
+    return F.transform(elements, lambda x: F.coalesce(x, nothing))
 
 
 def json_string_at(c: Column, path: str) -> Column:
-    """The string at a JSON path of the text, or null when the text is not valid
-    JSON or the path is missing, null or holds something other than a string."""
-    v = F.try_parse_json(F.when(c.rlike(r"[}\]\"][ \t\n\r]*$"), c))
-    at = F.try_variant_get(v, path, "variant")
+    """The string at a JSON path that ends in a field name, or null when the text is not
+    one valid JSON object or the path is missing, null or holds something other than a string."""
+    parent, _, field = path.rpartition(".")
+    around = F.get_json_object(F.when(parse_object(c).isNotNull(), c), parent)
+    at = F.from_json(around, T.StructType([T.StructField(field, T.VariantType())]), JSON_OPTIONS)[field]
     return F.when(F.schema_of_variant(at) == "STRING", at.cast("string"))
 
 

@@ -25,6 +25,7 @@ from ledgerlake.plans import loads as L
 from ledgerlake.plans import models as M
 from ledgerlake.plans import pipeline as P
 from ledgerlake.sources import read_landed_responses, read_table
+from ledgerlake.sources.tables import read_stored
 from ledgerlake.sources.warehouse import Warehouse
 from ledgerlake.streaming import loads as ST
 
@@ -41,9 +42,21 @@ def _parsed(spark: SparkSession, base: str, endpoints=None, annual: bool = False
 
 
 def _raw(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """A raw table as stored: the snapshot and what loads have appended since."""
+    if name in S.RAW_TABLES:
+        return Warehouse(spark, base, base).raw(name, S.RAW_TABLES[name].schema)
     return read_table(spark, base, name)
 
 
+def _stored(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """The rows of ``_raw`` with the columns and types that the snapshot's files have."""
+    stored = read_stored(spark, base, name)
+    appended = Warehouse(spark, base, base).appended(name, S.RAW_TABLES[name].schema)
+    if appended is None:
+        return stored
+    return stored.unionByName(appended.select(*[c for c in appended.columns if c in stored.columns]), allowMissingColumns=True)
+
+
 # Landed responses ---------------------------------------------------------
 
 
@@ -336,29 +349,44 @@ def create_reporting_tables(spark: SparkSession, base: str) -> DataFrame:
 # Quality suites -------------------------------------------------------------
 
 
+def _suite(spark: SparkSession, base: str, suite: str) -> DataFrame:
+    tables = {
+        "company_overview_suite": lambda: _stored(spark, base, "company_overview"),
+        "income_statement_suite": lambda: _stored(spark, base, "income_statement"),
+        "staged_company_suite": lambda: M.stage_companies(_raw(spark, base, "company_overview")),
+    }
+    return P.run_named_suite(tables[suite](), suite)
+
+
+def _logged_suite(spark: SparkSession, base: str, suite: str) -> DataFrame:
+    """Run a suite, append its row to a new validation log and return its checks."""
+    results = _suite(spark, base, suite)
+    P.record_validation_results(Warehouse.fresh(spark, base, "quality"), results, None, L.new_run_id(), L.now())
+    return results
+
+
 def suite_company_overview(spark: SparkSession, base: str) -> DataFrame:
     """The raw profile quality suite: seven checks on symbol, market capitalization and currency."""
-    return P.run_named_suite(_raw(spark, base, "company_overview"), "company_overview_suite")
+    return _logged_suite(spark, base, "company_overview_suite")
 
 
 def suite_income_statement(spark: SparkSession, base: str) -> DataFrame:
     """The raw income quality suite: key columns present, revenue present and not negative."""
-    return P.run_named_suite(_raw(spark, base, "income_statement"), "income_statement_suite")
+    return _logged_suite(spark, base, "income_statement_suite")
 
 
 def suite_staged_company(spark: SparkSession, base: str) -> DataFrame:
     """The staged-company quality suite: symbol present, measures numeric, four currencies allowed."""
-    staged = M.stage_companies(_raw(spark, base, "company_overview"))
-    return P.run_named_suite(staged, "staged_company_suite")
+    return _logged_suite(spark, base, "staged_company_suite")
 
 
 def record_validation_results(spark: SparkSession, base: str, batch_id: str | None = None) -> DataFrame:
     """Run the three suites and append one validation-log row per suite."""
     wh = Warehouse.fresh(spark, base, "quality")
     results = (
-        suite_company_overview(spark, base)
-        .unionByName(suite_income_statement(spark, base))
-        .unionByName(suite_staged_company(spark, base))
+        _suite(spark, base, "company_overview_suite")
+        .unionByName(_suite(spark, base, "income_statement_suite"))
+        .unionByName(_suite(spark, base, "staged_company_suite"))
     )
     return P.record_validation_results(wh, results, batch_id, L.new_run_id(), L.now())
 

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import blank_to_null as _blank_to_null
-from ledgerlake.functions import trim_unicode
+from ledgerlake.functions import parse_object, trim_unicode
+from ledgerlake.functions.values import JSON_OPTIONS
+from ledgerlake.operators.screening import evaluate_once
 
 
 def _text_columns(df: DataFrame, exclude: list[str]) -> list[str]:
@@ -76,9 +78,14 @@ def rewrite_json_keys(
     """
     rename, drop, defaults = rename or {}, drop or [], defaults or {}
     text = F.col(column)
-    v = F.try_parse_json(F.when(text.rlike(r"\}[ \t\n\r]*$"), text))
-    is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    old = F.when(is_obj, v.cast("map<string,variant>"))
+    fields = F.map_entries(F.from_json(F.when(parse_object(text).isNotNull(), text), "map<string,variant>", JSON_OPTIONS))
+    # Of a repeated key, the last value counts.
+    last = F.filter(
+        fields, lambda e, i: ~F.exists(F.slice(fields, i + 2, F.size(fields)), lambda later: later["key"] == e["key"])
+    )
+    repeats = F.size(F.array_distinct(F.transform(fields, lambda e: e["key"]))) < F.size(fields)
+    df = evaluate_once(df, F.map_from_entries(F.when(repeats, last).otherwise(fields)).alias("_object"))
+    old = F.col("_object")
 
     def keep(k: Column) -> Column:
         cond = ~k.isin(*drop, *rename.keys()) if (drop or rename) else F.lit(True)
@@ -100,7 +107,7 @@ def rewrite_json_keys(
     old_json = F.to_json(old)
     new_json = F.to_json(new)
     changed = F.coalesce(old_json != new_json, F.lit(False))
-    others = [F.col(f"`{c}`") for c in df.columns if c != column]
+    others = [F.col(f"`{c}`") for c in df.columns if c not in (column, "_object")]
     return df.select(*others, F.when(changed, new_json).otherwise(text).alias(column), changed.alias("changed"))
 
 

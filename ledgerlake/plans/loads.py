@@ -150,9 +150,7 @@ def profile_candidates(parsed: DataFrame, by_landing: bool = False) -> Candidate
         *[F.col(c).alias(f"_{c}_text") for c in S.PROFILE_DATE_COLUMNS],
         *[strict_date(F.col(c)).alias(c) for c in S.PROFILE_DATE_COLUMNS],
     )
-    typed = typed.withColumn("reasons", profile_reasons()).drop(
-        *[f"_{c}_text" for c in S.PROFILE_DATE_COLUMNS]
-    )
+    typed = typed.withColumn("reasons", profile_reasons())
     first_time = "landed_at" if by_landing else "fetched_at"
     return Candidates(S.COMPANY_OVERVIEW, typed, order=[first_time, "response_id"], ids=["response_id"])
 
@@ -203,7 +201,12 @@ def quarantine_records(c: Candidates, run_id: str, run_time: _dt.datetime) -> Da
     rej = rejected_rows(c)
     keys = list(c.spec.key)
     record_id = F.concat_ws("|", *[F.coalesce(F.col(k), F.lit("")) for k in keys])
-    content = F.to_json(F.struct(*c.value_columns), {"ignoreNullFields": "false"})
+    # A date that could not be read is kept as the text it came as.
+    values = [
+        F.coalesce(F.col(v).cast("string"), F.col(f"_{v}_text")).alias(v) if f"_{v}_text" in c.rows.columns else F.col(v)
+        for v in c.value_columns
+    ]
+    content = F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
     return rej.select(
         stable_id(run_id, F.lit(c.spec.name), *[F.col(i) for i in c.ids]).alias("quarantine_id"),
         F.lit(c.spec.name).alias("table_name"),

@@ -127,14 +127,22 @@ def full_refresh(
     results = run_named_suite(companies, "company_overview_suite").unionByName(
         run_named_suite(raw(S.INCOME_STATEMENT), "income_statement_suite")
     )
-    staged = M.stage_companies(companies)
-    staged.createOrReplaceTempView(STAGED_VIEW)
-    results = results.unionByName(run_named_suite(warehouse.spark.table(STAGED_VIEW), "staged_company_suite"))
-    logged = record_validation_results(warehouse, results, batch_id, run_id, run_time)
-    failed = [r["expectation_suite_name"] for r in logged.filter(~F.col("success")).select("expectation_suite_name").collect()]
-    if failed:
-        log.warning("data-quality suites failed: %s", ", ".join(sorted(failed)))
-        if stop_on_failure:
-            raise RuntimeError(f"data-quality suites failed: {failed}")
+    failed: list[str] = []
+
+    def record(results: DataFrame, step: str) -> DataFrame:
+        logged = record_validation_results(warehouse, results, batch_id, f"{run_id}-{step}", run_time)
+        names = [r[0] for r in logged.filter(~F.col("success")).select("expectation_suite_name").collect()]
+        if names:
+            log.warning("data-quality suites failed: %s", ", ".join(sorted(names)))
+            if stop_on_failure:
+                raise RuntimeError(f"data-quality suites failed: {names}")
+        failed.extend(names)
+        return logged
+
+    # The raw tables are checked, and the result logged, before anything is staged.
+    logged = record(results, "raw")
+    M.stage_companies(companies).createOrReplaceTempView(STAGED_VIEW)
+    staged = run_named_suite(warehouse.spark.table(STAGED_VIEW), "staged_company_suite")
+    logged = logged.unionByName(record(staged, "staged"))
     summary = M.annual_summaries(companies, raw(S.INCOME_STATEMENT), raw(S.BALANCE_SHEET), raw(S.CASH_FLOW))
     return RefreshResult(publish_annual_summaries(warehouse, summary), logged, not failed)

@@ -44,21 +44,10 @@ def read_table(spark: SparkSession, base: str, name: str, schema: T.StructType |
 
 
 def read_landed_responses(spark: SparkSession, base: str) -> DataFrame:
-    """The landing table of provider responses, every row and value as stored.
+    """The landing table of provider responses, every row and value as stored."""
+    return read_table(spark, base, "api_responses", S.LANDED_RESPONSES)
 
-    Parsing and typing the bodies is the CPU-heavy part of every load.  A
-    large landing table is read in many splits already; a small one may be a
-    single row group, so when the scan has fewer splits than the cluster has
-    cores it is hash-partitioned on response_id (which also puts copies of a
-    response in one partition).
-    """
-    df = read_table(spark, base, "api_responses", S.LANDED_RESPONSES)
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (remote clients) keep the scan as it is.
-        return df
-    if splits < cores:
-        df = df.repartition(cores, "response_id")
-    return df
+
+def read_stored(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Table ``name`` with the columns and types of its files, for checks of the stored schema."""
+    return spark.read.parquet(table_path(base, name))

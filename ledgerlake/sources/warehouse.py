@@ -38,8 +38,11 @@ def path_exists(spark: SparkSession, path: str, schema: T.StructType | None = No
     try:
         reader.parquet(path).limit(0).collect()
         return True
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        # A folder without files has no schema to infer; anything else is a real error.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 @dataclass(frozen=True)
