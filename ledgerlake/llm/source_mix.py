@@ -126,9 +126,9 @@ def _odds_ratio(draw, odds) -> F.Column:
     return draw / (1 - draw) / odds
 
 
-def _rank_id() -> F.Column:
+def _rank_id(doc_id) -> F.Column:
     """The document id for breaking ties; a null id ranks first."""
-    return F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
+    return F.coalesce(doc_id.cast("long"), F.lit(-(2**63)))
 
 
 def mix_sources(
@@ -152,7 +152,7 @@ def mix_sources(
     docs = docs.drop("mix_copies", "mix_source_size", "mix_target")
     sized = stage(
         docs.select(
-            _rank_id().alias("doc_id"),
+            _rank_id(F.col("doc_id")).alias("doc_id"),
             "source",
             word_count(F.col("text")).alias("size"),
             uniform_draw(F.col("doc_id"), seed).alias("draw"),
@@ -161,24 +161,21 @@ def mix_sources(
     )
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
     cuts = stage(source_cuts(sized, source_targets(sizes, weights, budget_ratio, max_copies)), "mix-cuts")
-    cuts = cuts.select(*[F.col(c).alias(f"_mix_{c}") for c in cuts.columns])
-    ratio = _odds_ratio(uniform_draw(F.col("doc_id"), seed), F.col("_mix_odds"))
-    again = (ratio < F.col("_mix_cut_ratio")) | (
-        (ratio == F.col("_mix_cut_ratio")) & (_rank_id() <= F.col("_mix_cut_id"))
-    )
-    return docs.join(cuts, F.col("source").eqNullSafe(F.col("_mix_plan_source"))).select(
-        *docs.columns,
-        (F.col("_mix_copies") + F.coalesce(again.cast("long"), F.lit(0))).alias("mix_copies"),
-        F.col("_mix_source_size").alias("mix_source_size"),
-        F.col("_mix_target").alias("mix_target"),
+    ratio = _odds_ratio(uniform_draw(docs["doc_id"], seed), cuts["odds"])
+    again = (ratio < cuts["cut_ratio"]) | ((ratio == cuts["cut_ratio"]) & (_rank_id(docs["doc_id"]) <= cuts["cut_id"]))
+    return docs.join(cuts, docs["source"].eqNullSafe(cuts["plan_source"])).select(
+        *[docs[c] for c in docs.columns],
+        (cuts["copies"] + F.coalesce(again.cast("long"), F.lit(0))).alias("mix_copies"),
+        cuts["source_size"].alias("mix_source_size"),
+        cuts["target"].alias("mix_target"),
     )
 
 
 def take_copies(mixed: DataFrame) -> DataFrame:
     """The rows of ``mix_sources`` repeated as often as the mix takes them, without the mix columns."""
-    copies = F.explode(F.sequence(F.lit(1), F.col("mix_copies")))
-    rows = mixed.filter("mix_copies > 0").withColumn("_mix_copy", copies)
-    return rows.drop("_mix_copy", "mix_copies", "mix_source_size", "mix_target")
+    columns = [c for c in mixed.columns if c not in ("mix_copies", "mix_source_size", "mix_target")]
+    copies = F.explode(F.sequence(F.lit(1), F.col("mix_copies"))).alias("copy")
+    return mixed.filter("mix_copies > 0").select(F.struct(*columns).alias("row"), copies).select("row.*")
 
 
 def source_mix_report(spark: SparkSession, folder: str) -> DataFrame:
