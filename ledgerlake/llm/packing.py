@@ -27,14 +27,23 @@ def unpack(packed: Iterable[bytes], kind: type) -> np.ndarray:
     return np.concatenate(columns)
 
 
-def deal(slices: int, key: np.ndarray, **columns: np.ndarray) -> Iterator[pd.DataFrame]:
-    """Columns dealt out by ``key`` and packed: one row for each slice."""
+def deal(
+    slices: int, key: np.ndarray, held: dict[str, np.ndarray] | None = None, **columns: np.ndarray
+) -> Iterator[pd.DataFrame]:
+    """Columns dealt out by ``key`` and packed: one row for each slice. The first row also takes all of ``held``."""
     part = key % np.uint64(slices)
     order = np.argsort(part, kind="stable")
     bounds = np.searchsorted(part[order], np.arange(slices + 1))
-    for k in np.flatnonzero(np.diff(bounds)):
-        rows = order[bounds[k] : bounds[k + 1]]
-        yield pd.DataFrame({"slice": [k], **{name: [pack(column[rows])] for name, column in columns.items()}})
+    found = np.flatnonzero(np.diff(bounds))
+    if not len(found):
+        return
+    rows: dict[str, object] = {"slice": found}
+    for name, column in columns.items():
+        dealt = column[order]
+        rows[name] = [pack(dealt[bounds[k] : bounds[k + 1]]) for k in found]
+    for name, column in (held or {}).items():
+        rows[name] = [pack(column)] + [pack(column[:0])] * (len(found) - 1)
+    yield pd.DataFrame(rows)
 
 
 def document_key(doc_id: np.ndarray) -> np.ndarray:

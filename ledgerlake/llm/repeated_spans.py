@@ -37,7 +37,7 @@ _STEP = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(100).integers(0, 2**64, 256, np.uint64)
 _BATCH_BYTES = 2**22
 # Slices are smaller than shuffle partitions, as each is held in a worker's memory several times over.
-_SLICES_OF_PARTITION = 3
+_SLICES_OF_PARTITION = 2
 
 
 class StringHashes:
@@ -177,13 +177,11 @@ def _segment_ranges(docs: DataFrame, slices: int, length: int) -> DataFrame:
                 "held_id": doc_id[settled].astype(np.int64), "held_first": first[settled].astype(np.int32),
                 "held_size": size[settled], "held_repeated": np.arange(len(settled)) < len(again),
             }
-            for part in deal(
-                slices, bucket[leader], bucket=bucket[leader] & np.uint64(2**40 - 1), whole=whole[leader],
+            yield from deal(
+                slices, bucket[leader], held, bucket=bucket[leader] & np.uint64(2**40 - 1), whole=whole[leader],
                 doc_id=doc_id[leader].astype(np.int64), first=first[leader].astype(np.int32),
                 size=np.where(np.isin(leader, mixed), 0, size[leader]).astype(np.int32),
-            ):
-                yield part.assign(**{name: [pack(column)] for name, column in held.items()})
-                held = {name: column[:0] for name, column in held.items()}
+            )
 
     def refine(batch: pd.DataFrame) -> pd.DataFrame:
         kinds = {"bucket": np.uint64, "whole": np.uint64, "doc_id": np.int64, "first": np.int32, "size": np.int32}
@@ -222,14 +220,11 @@ def _window_ranges(texts: DataFrame, unclear: DataFrame, slices: int, length: in
         order, new = _first_of_each(window)
         again, leader = order[~new], order[new]
         held = {"held_id": doc_id[again], "held_start": start[again].astype(np.int32)}
-        parts = [pd.DataFrame({name: [] for name in columns})]
-        for part in deal(
-            slices, window[leader], window=window[leader] & np.uint64(2**56 - 1), doc_id=doc_id[leader],
+        parts = deal(
+            slices, window[leader], held, window=window[leader] & np.uint64(2**56 - 1), doc_id=doc_id[leader],
             start=start[leader].astype(np.int32),
-        ):
-            parts.append(part.assign(**{name: [pack(column)] for name, column in held.items()}))
-            held = {name: column[:0] for name, column in held.items()}
-        return pd.concat(parts[1:] or parts)
+        )
+        return next(parts, pd.DataFrame({name: [] for name in columns}))
 
     def refine(batch: pd.DataFrame) -> pd.DataFrame:
         kinds = {"window": np.uint64, "doc_id": np.int64, "start": np.int32}
