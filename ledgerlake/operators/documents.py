@@ -9,7 +9,7 @@ ambiguous and gives no rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas as S
@@ -249,8 +249,8 @@ def profile_field_drift(parsed: DataFrame) -> DataFrame:
     """Which top-level profile keys appear, how often, and when first and last.
 
     Each document contributes its distinct keys plus one marker row, so the
-    number of documents comes out of the same aggregate; the total is then
-    spread over the per-key rows, one row per distinct key.
+    number of documents comes out of the same aggregate. Its result, one row
+    per distinct key, is checkpointed, as the total is read from it as well.
     """
     docs = usable(parsed, [S.ENDPOINT_OVERVIEW]).select(
         "response_id", "fetched_at", F.map_keys("doc").alias("keys")
@@ -269,14 +269,12 @@ def profile_field_drift(parsed: DataFrame) -> DataFrame:
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),
     )
-    everything = Window.partitionBy()
-    with_total = per_key.withColumn(
-        "_total", F.max(F.when(F.col("_marker"), F.col("n_documents"))).over(everything)
-    ).filter(~F.col("_marker"))
-    return with_total.select(
+    counted = per_key.checkpoint()
+    total = counted.filter("_marker").select("n_documents").scalar()
+    return counted.filter("NOT _marker").select(
         "raw_key",
         "n_documents",
-        (F.col("n_documents") / F.col("_total")).alias("share"),
+        (F.col("n_documents") / total).alias("share"),
         "first_seen",
         "last_seen",
         F.col("raw_key").isin(*S.PROFILE_DOCUMENT_FIELDS).alias("expected"),

@@ -39,6 +39,7 @@ from ledgerlake.operators.screening import parse_responses
 from ledgerlake.sources.warehouse import Warehouse, path_exists
 
 QUARANTINE = "data_quarantine"
+KEY_PARTS = 16
 _MARKER_SCHEMA = T.StructType([T.StructField("run_id", T.StringType()), T.StructField("step", T.StringType())])
 
 
@@ -183,17 +184,30 @@ def key_conflicts(c: Candidates, stored: DataFrame) -> DataFrame:
     'stored' when the key is already in the table, else 'earlier_in_batch'
     when an earlier candidate has the key.
     """
+    reason = F.when(F.col("_stored"), "stored").when(
+        F.struct(*c.order) != F.col("_first_order"), "earlier_in_batch"
+    )
+    valid = _with_key_state(c, stored).filter(F.size("reasons") == 0)
+    return valid.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+
+
+def _with_key_state(c: Candidates, stored: DataFrame) -> DataFrame:
+    """Distinct candidates with the order of their key's first one and whether the key is stored.
+
+    The candidates of a key are spread over ``KEY_PARTS`` join keys, and the one row
+    per key that they are joined with is repeated for each, so a hot key is shared
+    among tasks.
+    """
     keys = list(c.spec.key)
     # Both branches read the de-duplicated candidates, so Spark reuses one shuffle of them.
     distinct = Candidates(c.spec, c.rows.dropDuplicates(c.ids), c.order, c.ids)
-    valid = distinct.rows.filter(F.size("reasons") == 0)
     firsts = first_per_key(distinct).select(*keys, F.struct(*c.order).alias("_first_order"))
     stored_keys = stored.select(*keys).distinct().withColumn("_stored", F.lit(True))
-    joined = valid.join(stored_keys, keys, "left").join(firsts, keys, "left")
-    reason = F.when(F.col("_stored"), "stored").when(
-        F.struct(*c.order) != F.col("_first_order"), "earlier_in_batch"
+    per_key = firsts.join(stored_keys, keys, "left").withColumn(
+        "_part", F.explode(F.sequence(F.lit(0), F.lit(KEY_PARTS - 1)))
     )
-    return joined.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+    part = F.pmod(F.xxhash64(*c.ids), F.lit(KEY_PARTS)).cast("int")
+    return distinct.rows.withColumn("_part", part).join(per_key, [*keys, "_part"], "left").drop("_part")
 
 
 def quarantine_records(c: Candidates, run_id: str, run_time: _dt.datetime) -> DataFrame:
@@ -352,22 +366,14 @@ def classify_candidates(c: Candidates, stored: DataFrame) -> DataFrame:
 
     'rejected' (fails a constraint), 'stored' (key already in the table),
     'earlier_in_batch' (an earlier candidate has the key) or 'accepted'.
-    The first candidate of a key comes from a partial aggregate joined back
-    on the key, so a hot key is never gathered in one task.
     """
-    keys = list(c.spec.key)
-    # Both branches read the de-duplicated candidates, so Spark reuses one shuffle of them.
-    distinct = Candidates(c.spec, c.rows.dropDuplicates(c.ids), c.order, c.ids)
-    firsts = first_per_key(distinct).select(*keys, F.struct(*c.order).alias("_first_order"))
-    stored_keys = stored.select(*keys).distinct().withColumn("_stored", F.lit(True))
-    joined = distinct.rows.join(stored_keys, keys, "left").join(firsts, keys, "left")
     fate = (
         F.when(F.size("reasons") > 0, "rejected")
         .when(F.col("_stored"), "stored")
         .when(F.struct(*c.order) != F.col("_first_order"), "earlier_in_batch")
         .otherwise("accepted")
     )
-    return joined.select(*c.ids, *keys, fate.alias("fate"))
+    return _with_key_state(c, stored).select(*c.ids, *c.spec.key, fate.alias("fate"))
 
 
 def load_health(responses: DataFrame, stored_tables: dict[str, DataFrame]) -> DataFrame:
