@@ -141,10 +141,10 @@ def text_blocks(element: Element) -> list[str]:
 class Shape:
     """An element for alignment: neighbours with one label are merged, and text is put together."""
 
-    __slots__ = ("below", "element", "label", "text")
+    __slots__ = ("below", "element", "label", "single", "text")
 
     def __init__(self, elements: list[Element]):
-        self.element, self.label = elements[0], elements[0].label
+        self.element, self.label, self.single = elements[0], elements[0].label, len(elements) == 1
         inside = [part for element in elements for part in element.inside]
         self.text = " ".join("".join(x for x in inside if isinstance(x, str)).split())
         groups: list[list[Element]] = []
@@ -178,6 +178,7 @@ def induce_region(pages: list[str]) -> list[str]:
     matched = [align(first, other)[1] for other in others]
     for pairs in matched:
         for a, b in pairs:
+            a.single &= b.single
             if a.text != b.text:
                 varying[id(a)] = max(varying.get(id(a), 0), len(a.text))
     if not varying:  # a single page, or no difference: all of its text may be content
@@ -193,7 +194,7 @@ def induce_region(pages: list[str]) -> list[str]:
     region, labels, all_text = first, [first.label], amount(first)
     while True:
         inner = max(region.below, key=amount, default=None)
-        if inner is None or inner.element.tag not in CONTAINERS or amount(inner) < REGION_SHARE * all_text:
+        if inner is None or not inner.single or inner.element.tag not in CONTAINERS or amount(inner) < REGION_SHARE * all_text:
             return labels
         region = inner
         labels.append(inner.label)
@@ -207,7 +208,12 @@ def extract_text(page: str, region: list[str] | None) -> str:
     root = parse(page)
     found = [root]
     for label in (region or ["html", ""])[1:]:
-        found = [x for element in found for x in element.inside if isinstance(x, Element) and x.label == label]
+        inner = [x for x in found[0].inside if isinstance(x, Element) and x.label == label]
+        if len(inner) > 1:  # the text goes on from one to the next, with what stands between them
+            break
+        found = inner
+        if not found:
+            break
     if not found:
         stack = [root]
         while stack:
@@ -216,8 +222,7 @@ def extract_text(page: str, region: list[str] | None) -> str:
                 found.append(element)
             elif element.is_content():
                 stack += [x for x in reversed(element.inside) if isinstance(x, Element)]
-    texts = ["\n\n".join(text_blocks(element)) for element in found or [root]]
-    return max(texts, key=len)
+    return "\n\n".join(block for element in found or [root] for block in text_blocks(element))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

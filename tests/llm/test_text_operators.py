@@ -6,7 +6,7 @@ from ledgerlake.llm.chat_format import format_conversations
 from ledgerlake.llm.decontamination import drop_leaking_documents, find_leaks
 from ledgerlake.llm.licenses import find_licenses
 from ledgerlake.llm.nearest_vectors import nearest_vectors
-from ledgerlake.llm.page_text import page_texts
+from ledgerlake.llm.page_text import extract_text, induce_region, page_texts
 
 QUESTION = "He said that Anna bought 12 apples for 30 dollars and then 12 more pears on the way home."
 
@@ -64,6 +64,19 @@ def test_page_text_is_the_article_alone(spark):
     assert page_texts(rows.limit(0)).count() == 0
 
 
+def test_articles_of_several_sections_are_kept_whole():
+    shapes = [
+        "<article><section><p>{0} begins</p></section><section><p>{0} goes on for longer</p></section></article>",
+        "<div class=story><div>{0} begins</div><div>{0} goes on for longer</div></div>",
+    ]
+    for shape in shapes:
+        pages = [f"<body><nav>menu</nav>{shape.format(x)}</body>" for x in ("Spring", "The summer", "An autumn")]
+        wrapper = induce_region(pages)
+        assert [extract_text(page, wrapper) for page in pages] == [
+            f"{x} begins\n\n{x} goes on for longer" for x in ("Spring", "The summer", "An autumn")
+        ]
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(8, 16))
