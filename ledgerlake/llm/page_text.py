@@ -1,19 +1,23 @@
 """Main text of web pages by wrapper induction.
 
 Pages of one host are made from one template. A few different pages of each host
-are parsed and their trees aligned by simple tree matching. Nodes whose text is the
-same on all of them belong to the template, and nodes whose text varies are slots.
-The smallest container around the varying text is the host's content region, which
-is then looked up in every page of the host. Menus, adverts and the like also vary,
-so they are told by their tags and class names.
+are parsed and their trees aligned by simple tree matching. Texts that are the same
+on all of them belong to the template and are removed from every page of the host.
+The smallest container around what is left is the host's content region. Menus,
+adverts and the like also vary, so they are told by their tags and class names,
+unless they hold the article or most of the text that varies.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
+import os
 import re
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,7 +26,6 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.staging import read_corpus_table, stage
 
 SAMPLE_PAGES = 4
-REGION_SHARE = 0.9
 
 RAW = frozenset("script style noscript template textarea title iframe svg canvas object".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -30,8 +33,10 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var wbr td th".split()
 )
-CONTAINERS = frozenset("body main article section div td table tbody tr center".split())
-NO_CONTENT = RAW | frozenset("head nav aside footer form button select input dialog menu".split())
+CONTAINERS = frozenset("html body main article section div td table tbody tr center".split())
+NO_TEXT = RAW | frozenset("head button select input".split())
+NO_CONTENT = frozenset("nav aside footer form dialog menu".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 # Words in a class, id or role that mark parts other than the article.
 NO_CONTENT_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion cookie cookies consent "
@@ -39,6 +44,7 @@ NO_CONTENT_WORDS = frozenset(
     "navigation breadcrumb breadcrumbs header masthead footer colophon contentinfo complementary comment comments disqus "
     "reply replies respond share sharing social related recommended popup modal overlay widget pagination pager form".split()
 )
+HEADER_WORDS = frozenset(("header", "masthead"))
 # Start tags that end an open element of the same kind.
 ENDS = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
@@ -55,15 +61,28 @@ class Element:
 
     @property
     def label(self) -> str:
-        return f"{self.tag} {self.names}".strip()
+        """Tag and names, without the numbers that differ from page to page."""
+        return re.sub(r"\d+", "#", f"{self.tag} {self.names}".strip())
 
-    def is_content(self, in_article: bool = False) -> bool:
-        """Whether the element may hold article text, by its tag and names."""
-        if self.tag in NO_CONTENT or (self.tag == "header" and not in_article):
+    @property
+    def is_article(self) -> bool:
+        return self.tag in ("article", "main") or (self.tag not in NO_CONTENT and "main" in self.names.split())
+
+    @property
+    def is_comments(self) -> bool:
+        return any(name.startswith(("comment", "disqus", "respond")) for name in self.names.split())
+
+    def is_named_other(self, but: frozenset[str] = frozenset()) -> bool:
+        """Whether its names mark a part other than the article."""
+        if self.tag in ("html", "body", "main", "article") or self.tag in HEADINGS:
             return False
-        return self.tag in ("html", "body", "main", "article") or not NO_CONTENT_WORDS.intersection(
-            re.split(r"[^a-z]+", self.names)
-        )
+        return not (NO_CONTENT_WORDS - but).isdisjoint(re.split(r"[^a-z]+", self.names)) if self.names else False
+
+    def is_inline(self) -> bool:
+        """Whether its text runs on in the block around it."""
+        if self.tag not in INLINE or (self.tag in ("td", "th") and self.is_named_other()):
+            return False
+        return not any(isinstance(part, Element) and part.tag not in INLINE for part in self.inside)
 
 
 def parse(page: str) -> Element:
@@ -104,57 +123,137 @@ def parse(page: str) -> Element:
     return root
 
 
-def text_blocks(element: Element) -> list[str]:
-    """The blocks of article text in an element, with white space as single spaces."""
+class Block(NamedTuple):
+    """A block of text, the elements it stands in from the root down, and its length without links."""
+
+    within: tuple[Element, ...]
+    text: str
+    weight: int
+
+    def key(self) -> str:
+        """A hash of the block's place and text."""
+        place = "\n".join([*(element.label for element in self.within), self.text])
+        return hashlib.blake2b(place.encode("utf-8", "replace"), digest_size=8).hexdigest()
+
+
+def text_blocks(root: Element) -> list[Block]:
+    """All blocks of text in page order, with white space as single spaces."""
     blocks, running = [], []
+    linked = links = 0
+    within, waiting, opened = [root], [iter(root.inside)], [root]
 
     def end_block() -> None:
+        nonlocal linked
         text = " ".join("".join(running).split())
-        running.clear()
         if text:
-            blocks.append(text)
+            blocks.append(Block(tuple(within), text, max(len(text) - linked, 0)))
+        running.clear()
+        linked = 0
 
-    in_article = element.tag not in ("html", "body")
-    waiting = [iter(element.inside)]
-    open_elements = [element]
     while waiting:
         part = next(waiting[-1], None)
         if part is None:
             waiting.pop()
-            if open_elements.pop().tag not in INLINE:
+            element = opened.pop()
+            links -= element.tag == "a"
+            if element is within[-1]:
                 end_block()
+                within.pop()
         elif isinstance(part, str):
             running.append(part)
-        elif part.is_content(in_article):
+            linked += len(part) if links else 0
+        elif part.tag in NO_TEXT:
+            if part.tag not in INLINE:
+                end_block()
+        else:
             if part.tag in ("br", "td", "th"):
                 running.append(" ")
-            if part.tag not in INLINE:
+            if not part.is_inline():
                 end_block()
+                within.append(part)
+            elif part.is_named_other():
+                continue
+            links += part.tag == "a"
             waiting.append(iter(part.inside))
-            open_elements.append(part)
-        elif part.tag not in INLINE:
-            end_block()
-    end_block()
+            opened.append(part)
     return blocks
 
 
+def article_blocks(blocks: list[Block], template: frozenset[str] | None) -> list[Block]:
+    """The blocks that belong to the article, given the keys of the host's template if it is known."""
+    if template:
+        blocks = [block for block in blocks if block.key() not in template]
+    weights, titled = Counter(), set()
+    for block in blocks:
+        for element in block.within:
+            weights[element] += block.weight
+        if block.within[-1].tag in HEADINGS:
+            titled.update(block.within)
+    # What holds the article is no menu or form, whatever it is called. Small articles are teasers.
+    holders, most, articles = set(), set(), {}
+    for block in blocks:
+        for i, element in enumerate(block.within):
+            if element.is_comments:
+                break
+            if element.is_article:
+                articles[element] = block.within[: i + 1]
+    largest = max((weights[x] for x in articles), default=0)
+    for element, around in articles.items():
+        if 2 * weights[element] >= largest:
+            holders.update(around)
+    # Nor is what holds most of the text of the article, or of a page without article elements.
+    for element, weight in weights.items():
+        if 2 * weight > (largest if articles else weights[blocks[0].within[0]]):
+            if not element.is_comments and element.tag not in ("nav", "aside", "footer"):
+                most.add(element)
+    for block in blocks:
+        if not articles or any(element in articles for element in block.within):
+            holders.update(most.intersection(block.within))
+    judged: dict[Element, bool] = {}
+
+    def is_content(element: Element, in_article: bool) -> bool:
+        if element in holders:
+            return True
+        # The template tells site headers from those of articles; without it, their headings do.
+        may_be_header = in_article or template is not None or element in titled
+        if element.tag in NO_CONTENT or (element.tag == "header" and not may_be_header):
+            return False
+        return not element.is_named_other(HEADER_WORDS if may_be_header else frozenset())
+
+    kept = []
+    for block in blocks:
+        in_article = False
+        for element in block.within:
+            if element not in judged:
+                judged[element] = is_content(element, in_article)
+            if not judged[element]:
+                break
+            in_article = in_article or element.is_article
+        else:
+            kept.append(block)
+    return kept
+
+
 class Shape:
-    """An element for alignment: neighbours with one label are merged, and text is put together."""
+    """An element for alignment: neighbours with one label are merged."""
 
-    __slots__ = ("below", "element", "label", "single", "text")
+    __slots__ = ("below", "blocks", "label")
 
-    def __init__(self, elements: list[Element]):
-        self.element, self.label, self.single = elements[0], elements[0].label, len(elements) == 1
-        inside = [part for element in elements for part in element.inside]
-        self.text = " ".join("".join(x for x in inside if isinstance(x, str)).split())
-        groups: list[list[Element]] = []
-        for part in inside:
-            if isinstance(part, Element) and part.is_content():
-                if groups and groups[-1][0].label == part.label:
-                    groups[-1].append(part)
-                else:
-                    groups.append([part])
-        self.below = [Shape(group) for group in groups]
+    def __init__(self, label: str):
+        self.label, self.below, self.blocks = label, [], {}
+
+
+def page_shape(blocks: list[Block]) -> Shape:
+    """The tree of the elements that hold text."""
+    top = Shape("html")
+    for block in blocks:
+        shape = top
+        for element in block.within[1:]:
+            if not shape.below or shape.below[-1].label != element.label:
+                shape.below.append(Shape(element.label))
+            shape = shape.below[-1]
+        shape.blocks[block.text] = block.key()
+    return top
 
 
 def align(a: Shape, b: Shape) -> tuple[int, list[tuple[Shape, Shape]]]:
@@ -171,58 +270,58 @@ def align(a: Shape, b: Shape) -> tuple[int, list[tuple[Shape, Shape]]]:
     return best[-1][-1][0] + 1, [(a, b), *best[-1][-1][1]]
 
 
-def induce_region(pages: list[str]) -> list[str]:
-    """Labels from the page's root down to the content region of pages made from one template."""
-    first, *others = [Shape([parse(page)]) for page in pages]
-    varying: dict[int, int] = {}
-    matched = [align(first, other)[1] for other in others]
-    for pairs in matched:
-        for a, b in pairs:
-            a.single &= b.single
-            if a.text != b.text:
-                varying[id(a)] = max(varying.get(id(a), 0), len(a.text))
-    if not varying:  # a single page, or no difference: all of its text may be content
-        stack = [first]
-        while stack:
-            shape = stack.pop()
-            varying[id(shape)] = len(shape.text)
-            stack += shape.below
-
-    def amount(shape: Shape) -> int:
-        return varying.get(id(shape), 0) + sum(map(amount, shape.below))
-
-    region, labels, all_text = first, [first.label], amount(first)
-    while True:
-        inner = max(region.below, key=amount, default=None)
-        if inner is None or not inner.single or inner.element.tag not in CONTAINERS or amount(inner) < REGION_SHARE * all_text:
-            return labels
-        region = inner
-        labels.append(inner.label)
-
-
-def extract_text(page: str, region: list[str] | None) -> str:
-    """The article text of a page, given the labels that lead to its host's content region.
-
-    Pages without that region are searched for an article or main element, and else taken whole.
+def are_copies(a: list[Block], b: list[Block]) -> bool:
+    """Whether what differs between two pages is an edited or equal article, and so tells nothing of the template."""
+
+    def runs(blocks: list[Block]) -> set[tuple[str, ...]]:
+        words = [block.text.split() for block in blocks]
+        return {tuple(x[i : i + 3]) for x in words for i in range(max(len(x) - 2, 1))}
+
+    a_runs, b_runs = runs(a), runs(b)
+    return 2 * len(a_runs & b_runs) >= min(len(a_runs), len(b_runs))
+
+
+def induce_wrapper(pages: list[str]) -> dict[str, list[str]] | None:
+    """The template and the content region of pages made from one template; None if they do not tell it.
+
+    ``template`` has the keys of the blocks that are on all pages, and ``region`` the labels
+    from the root down to the smallest container of all other text of the articles.
+    """
+    blocks = [text_blocks(parse(page)) for page in pages]
+    shapes = [page_shape(x) for x in blocks]
+    template = None
+    for other, shape in zip(blocks[1:], shapes[1:], strict=True):
+        same = {key for a, b in align(shapes[0], shape)[1] for text, key in a.blocks.items() if text in b.blocks}
+        rest = [[x for x in article_blocks(page, frozenset()) if x.key() not in same] for page in (blocks[0], other)]
+        if not are_copies(*rest):
+            template = same if template is None else template & same
+    if template is None:
+        return None
+    chains = []
+    for page in blocks:
+        if kept := article_blocks(page, frozenset(template)):
+            shared = os.path.commonprefix([[id(x) for x in block.within] for block in kept])
+            chains.append([(x.label, x.tag) for x in kept[0].within[: len(shared)]])
+    region = os.path.commonprefix(chains)
+    while region and region[-1][1] not in CONTAINERS:
+        region.pop()
+    return {"template": sorted(template), "region": [label for label, _ in region]}
+
+
+def extract_text(page: str, wrapper: dict[str, list[str]] | None) -> str:
+    """The article text of a page, given the wrapper of its host.
+
+    Pages without that region are searched for article or main elements, and else taken whole.
     """
-    root = parse(page)
-    found = [root]
-    for label in (region or ["html", ""])[1:]:
-        inner = [x for x in found[0].inside if isinstance(x, Element) and x.label == label]
-        if len(inner) > 1:  # the text goes on from one to the next, with what stands between them
+    blocks = article_blocks(text_blocks(parse(page)), frozenset(wrapper["template"]) if wrapper else None)
+    found = blocks if wrapper else []
+    for depth, label in enumerate(wrapper["region"] if wrapper else []):
+        inner = [x for x in found if len(x.within) > depth and x.within[depth].label == label]
+        if len({x.within[depth] for x in inner}) > 1:  # the text goes on from one to the next, with what stands between them
             break
         found = inner
-        if not found:
-            break
-    if not found:
-        stack = [root]
-        while stack:
-            element = stack.pop()
-            if element.tag in ("article", "main") or "main" in element.names.split():
-                found.append(element)
-            elif element.is_content():
-                stack += [x for x in reversed(element.inside) if isinstance(x, Element)]
-    return "\n\n".join(block for element in found or [root] for block in text_blocks(element))
+    found = found or [x for x in blocks if any(element.is_article for element in x.within)] or blocks
+    return "\n\n".join(block.text for block in found)
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
@@ -243,20 +342,20 @@ def page_texts(pages: DataFrame) -> DataFrame:
     samples = samples.dropDuplicates(["host", "look"])
 
     def induce(sample: pd.DataFrame) -> pd.DataFrame:
-        region = induce_region(sample.sort_values("look")["html"].tolist())
-        return pd.DataFrame({"host": sample["host"].iloc[:1], "region": json.dumps(region)})
+        wrapper = induce_wrapper(sample.sort_values("look")["html"].tolist())
+        return pd.DataFrame({"host": sample["host"].iloc[:1], "wrapper": json.dumps(wrapper)})
 
-    regions = stage(samples.groupBy("host").applyInPandas(induce, "host string, region string"), "page-regions")
+    wrappers = stage(samples.groupBy("host").applyInPandas(induce, "host string, wrapper string"), "page-wrappers")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            regions = [json.loads(x) if isinstance(x, str) else None for x in batch["region"]]
-            texts = [extract_text(page, region) for page, region in zip(batch["html"], regions, strict=True)]
+            wrappers = [json.loads(x) if isinstance(x, str) else None for x in batch["wrapper"]]
+            texts = [extract_text(page, wrapper) for page, wrapper in zip(batch["html"], wrappers, strict=True)]
             yield pd.DataFrame(
                 {"page_id": batch["page_id"], "url": batch["url"], "text": texts, "n_chars": [len(text) for text in texts]}
             )
 
-    placed = pages.join(regions, "host", "left").select("page_id", "url", "html", "region")
+    placed = pages.join(wrappers, "host", "left").select("page_id", "url", "html", "wrapper")
     return placed.mapInPandas(extract, "page_id long, url string, text string, n_chars long")
 
 

@@ -6,7 +6,7 @@ from ledgerlake.llm.chat_format import format_conversations
 from ledgerlake.llm.decontamination import drop_leaking_documents, find_leaks
 from ledgerlake.llm.licenses import find_licenses
 from ledgerlake.llm.nearest_vectors import nearest_vectors
-from ledgerlake.llm.page_text import extract_text, induce_region, page_texts
+from ledgerlake.llm.page_text import extract_text, induce_wrapper, page_texts
 
 QUESTION = "He said that Anna bought 12 apples for 30 dollars and then 12 more pears on the way home."
 
@@ -71,12 +71,27 @@ def test_articles_of_several_sections_are_kept_whole():
     ]
     for shape in shapes:
         pages = [f"<body><nav>menu</nav>{shape.format(x)}</body>" for x in ("Spring", "The summer", "An autumn")]
-        wrapper = induce_region(pages)
+        wrapper = induce_wrapper(pages)
         assert [extract_text(page, wrapper) for page in pages] == [
             f"{x} begins\n\n{x} goes on for longer" for x in ("Spring", "The summer", "An autumn")
         ]
 
 
+def _texts(shape, *articles):
+    pages = [f"<body><nav>menu</nav>{shape.format(*x)}</body>" for x in articles]
+    wrapper = induce_wrapper(pages)
+    return [extract_text(page, wrapper).split("\n\n") for page in pages]
+
+
+def test_wrappers_with_telling_names_keep_the_article():
+    articles = [("Spring", "It rains a lot in April"), ("Heat", "The sea was warm all through August")]
+    want = [list(x) for x in articles]
+    assert _texts("<div class='content with-sidebar'><h1>{0}</h1><p>{1}</p></div>", *articles) == want
+    assert _texts("<form><article><h2 class=section-header>{0}</h2><p>{1}</p></article></form>", *articles) == want
+    assert _texts("<form><article><h2 class=section-header>{0}</h2><p>{1}</p></article></form>", articles[0]) == want[:1]
+    assert _texts("<h1>{0}</h1><div class=page-form><p>{1}</p></div>", *articles) == want
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(8, 16))
