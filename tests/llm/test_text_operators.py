@@ -92,6 +92,15 @@ def test_wrappers_with_telling_names_keep_the_article():
     assert _texts("<h1>{0}</h1><div class=page-form><p>{1}</p></div>", *articles) == want
 
 
+def test_titles_stay_and_constant_text_goes():
+    articles = [("Spring", "Rain", "It rains a lot in April. " * 20), ("Heat", "Sun", "The sea was warm all through August. " * 20)]
+    shape = "<article><h1>{0}</h1><p>{1}</p><p>Read it in our shop</p><div class=body><p>{2}</p></div><div class=x>All texts are free</div></article>"
+    assert _texts(shape, *articles) == [[a, b, c.strip()] for a, b, c in articles]
+    # An edited copy of an article does not make the article a template.
+    edited = ("Spring", "Rain", articles[0][2].replace("April", "May", 1))
+    assert _texts("<article><h1>{0}</h1><p>{1}</p><p>{2}</p></article>", articles[0], edited)[0] == ["Spring", "Rain", articles[0][2].strip()]
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(8, 16))
