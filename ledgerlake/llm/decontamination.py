@@ -4,19 +4,22 @@ Numbers, names and units of a text are replaced by typed placeholders. What is
 left is a template that a question keeps when only its values are changed. The
 windows of ``WINDOW`` template words of all documents are hash-joined with those
 of the benchmark. Where enough of an item's windows follow each other in a
-document as they do in the item, the values in its slots are compared: every
-value of the item must have been replaced by one value throughout.
+document as they do in the item, give or take a few words put in or left out, the
+values in the slots of these windows are compared: every value of the item must
+have been replaced by one value throughout.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.staging import read_corpus_table, stage
 
 WINDOW = 8
 COVERAGE = 0.5
+# So many words may be put in or left out at one place of an item.
+MAX_SHIFT = 4
 BROADCAST_WINDOWS = 1_000_000
 
 # Private-use characters that mark a word as a name, a number or a unit.
@@ -95,21 +98,42 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     # A benchmark beyond this size is joined by a shuffle of the windows.
     small = windows.count() <= BROADCAST_WINDOWS
     hits = found.join(F.broadcast(windows) if small else windows, "window")
+    item = ["row_key", "item_id", "item_key", "n_windows"]
+    runs = hits.groupBy(*item, (F.col("doc_at") - F.col("item_at")).alias("shift")).agg(F.collect_set("item_at").alias("item_at"))
+    by_shift = Window.partitionBy(*item).orderBy("shift")
+    runs = runs.withColumn("far", (F.col("shift") - F.lag("shift").over(by_shift) > MAX_SHIFT).cast("int"))
+    runs = runs.withColumn("place", F.coalesce(F.sum("far").over(by_shift), F.lit(0)))
+    # The item begins where most of its windows say.
     places = stage(
-        hits.groupBy("row_key", "item_id", "item_key", "n_windows", (F.col("doc_at") - F.col("item_at")).alias("first_word"))
-        .agg(F.countDistinct("item_at").alias("n_found"))
-        .filter(F.col("n_found") >= F.col("n_windows") * coverage),
+        runs.groupBy(*item, "place")
+        .agg(
+            F.collect_list(F.struct("shift", "item_at")).alias("runs"),
+            F.max(F.struct(F.size("item_at"), -F.col("shift")))["col2"].alias("first_word"),
+        )
+        .withColumn("first_word", -F.col("first_word"))
+        .withColumn("n_found", F.size(F.array_distinct(F.flatten("runs.item_at"))))
+        .filter(F.col("n_found") >= F.col("n_windows") * coverage)
+        .drop("place"),
         "benchmark-places",
     )
     wanted = places.join(items.withColumn("item_key", F.xxhash64("item_words")).drop("text"), ["item_id", "item_key"])
     texts = docs.select("doc_id", "text", row_key.alias("row_key"))
     texts = texts.join(places.select("row_key").distinct(), "row_key", "left_semi").dropDuplicates(["row_key"])
     doc_words = texts.select("row_key", "doc_id", template_words(F.col("text"), values=True).alias("doc_words"))
+
+    def slots(run):
+        # The outer words of a window may belong to other text that goes on with a value, too.
+        places = F.array_distinct(F.flatten(F.transform(run["item_at"], lambda at: F.sequence(at + 1, at + WINDOW - 2))))
+        return F.transform(
+            places,
+            lambda i: F.struct(F.get("item_words", i).alias("old"), F.get("doc_words", i + run["shift"]).alias("new")),
+        )
+
+    # A few windows at another shift may be there by chance.
+    long_runs = F.filter("runs", lambda run: (run["shift"] == F.col("first_word")) | (F.size(run["item_at"]) >= WINDOW))
     pairs = F.array_distinct(
         F.filter(
-            F.transform(
-                F.col("item_words"), lambda word, i: F.struct(word.alias("old"), F.get("doc_words", F.col("first_word") + i).alias("new"))
-            ),
+            F.flatten(F.transform(long_runs, slots)),
             lambda pair: pair["old"].substr(1, 1).isin(NAME, NUMBER, UNIT)
             & (pair["old"].substr(1, 1) == pair["new"].substr(1, 1)),
         )

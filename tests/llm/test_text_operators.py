@@ -24,6 +24,20 @@ def test_leaks_are_found_with_other_values_if_these_are_consistent(spark, docs,
     assert find_leaks(rows, benchmark.limit(0)).count() == 0
 
 
+def _leaks(spark, item, *texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return sorted(r["doc_id"] for r in find_leaks(rows, spark.createDataFrame([(1, item)], "item_id long, text string")).collect())
+
+
+def test_leaks_with_a_word_more_or_less_and_partial_copies_are_found(spark):
+    words = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(40)]
+    words[4] = words[30] = "12"
+    more, less = [*words[:20], "really", *words[20:]], words[:20] + words[21:]
+    part = [*words[:28], *"other text that has here 99 where the item has its own value".split()]
+    part[30] = "99"
+    assert _leaks(spark, " ".join(words), *map(" ".join, (more, less, part, words[:12]))) == [0, 1, 2]
+
+
 def test_licences_follow_their_rules(spark, docs):
     texts = ["a\nAll rights reserved.\nb", "// SPDX-License-Identifier: MIT\nx", "MIT. SPDX-License-Identifier", None, "",
              "All rights reserved. Released under the MIT License."]
