@@ -16,26 +16,32 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.staging import read_corpus_table, stage
 
-WINDOW = 8
+# With windows of four words, an item of eleven keeps half of them when a word in its middle changes.
+WINDOW = 4
+MIN_WORDS = 8
 COVERAGE = 0.5
 # So many words may be put in or left out at one place of an item.
 MAX_SHIFT = 4
 BROADCAST_WINDOWS = 1_000_000
 
-# Private-use characters that mark a word as a name, a number or a unit.
-NAME, NUMBER, UNIT = "\ue001", "\ue002", "\ue003"
+# Private-use characters that mark a word as a name, a number, a unit or a capitalised word that may be a name.
+NAME, NUMBER, UNIT, CAPITAL = "\ue001", "\ue002", "\ue003", "\ue004"
 UNITS = (
     "km|kilomet(?:er|re)s?|met(?:er|re)s?|cm|centimet(?:er|re)s?|mm|miles?|feet|foot|inch(?:es)?|yards?|"
     "kg|kilograms?|grams?|mg|tons?|tonnes?|pounds?|lbs?|ounces?|lit(?:er|re)s?|ml|gallons?|"
     "seconds?|minutes?|hours?|days?|weeks?|months?|years?|percent|dollars?|cents?|euros?|degrees?"
 )
-# A name is a capitalised word inside a sentence: a small letter or a comma and a space stand before it.
+# A capitalised word inside a sentence is a name: a small letter or a comma and a space stand before it.
+# At the start of a sentence it may be one, so it gets the same placeholder in templates.
 _SLOTS = (
     (r"\p{Lu}(?<=[\p{Ll},;] .)\p{Ll}[\p{L}'’-]*", NAME),
+    (rf"(?<![\p{{L}}\p{{N}}{NAME}])\p{{Lu}}\p{{Ll}}[\p{{L}}'’-]*", CAPITAL),
     (r"\d(?:[\d.,:/]*\d)?", NUMBER),
     (rf"(?<![\p{{L}}\p{{N}}])(?:{UNITS})(?![\p{{L}}\p{{N}}])", UNIT),
 )
-_MARKS = rf"[^\p{{L}}\p{{N}}\s{NAME}{NUMBER}{UNIT}]+"
+_MARKS = rf"[^\p{{L}}\p{{N}}\s{NAME}{NUMBER}{UNIT}{CAPITAL}]+"
+# Names of several words are one slot.
+_LONG_NAME = rf"([{NAME}{CAPITAL}][\p{{L}}'’-]*) +(?=[{NAME}{CAPITAL}])"
 
 
 def template_words(text, values: bool = False) -> F.Column:
@@ -47,6 +53,9 @@ def template_words(text, values: bool = False) -> F.Column:
     text = F.coalesce(text, F.lit(""))
     for pattern, placeholder in _SLOTS:
         text = F.regexp_replace(text, pattern, placeholder + "$0" if values else placeholder)
+    text = F.regexp_replace(text, _LONG_NAME, "$1" if values else "")
+    if not values:
+        text = F.translate(text, CAPITAL, NAME)
     words = F.split(F.trim(F.regexp_replace(F.lower(F.regexp_replace(text, _MARKS, "")), r"\s+", " ")), " ")
     return F.filter(words, lambda word: word != "") if values else words
 
@@ -73,13 +82,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     item's windows found there), ``changed_values`` and ``row_key``, a hash of
     the document's id and text.
 
-    Null and empty texts match nothing, and items shorter than ``WINDOW`` words are
+    Null and empty texts match nothing, and items shorter than ``MIN_WORDS`` words are
     too common to be searched. Rows with equal id and text count as one document.
     """
     row_key = F.xxhash64("doc_id", "text")
     items = benchmark.select("item_id", template_words(F.col("text"), values=True).alias("item_words"), "text")
+    # A capitalised word is compared only if the item has it as a name.
+    items = items.withColumn(
+        "item_words",
+        F.transform(
+            "item_words",
+            lambda word: F.when(
+                word.startswith(CAPITAL) & F.array_contains("item_words", F.translate(word, CAPITAL, NAME)),
+                F.translate(word, CAPITAL, NAME),
+            ).otherwise(word),
+        ),
+    )
     items = stage(
-        items.filter(F.size("item_words") >= WINDOW).dropDuplicates(["item_id", "item_words"]), "benchmark-items"
+        items.filter(F.size("item_words") >= MIN_WORDS).dropDuplicates(["item_id", "item_words"]), "benchmark-items"
     )
     windows = stage(
         items.select(
@@ -126,7 +146,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
         places = F.array_distinct(F.flatten(F.transform(run["item_at"], lambda at: F.sequence(at + 1, at + WINDOW - 2))))
         return F.transform(
             places,
-            lambda i: F.struct(F.get("item_words", i).alias("old"), F.get("doc_words", i + run["shift"]).alias("new")),
+            lambda i: F.struct(F.get("item_words", i).alias("old"), F.translate(F.get("doc_words", i + run["shift"]), CAPITAL, NAME).alias("new")),
         )
 
     # A few windows at another shift may be there by chance.
@@ -134,8 +154,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     pairs = F.array_distinct(
         F.filter(
             F.flatten(F.transform(long_runs, slots)),
-            lambda pair: pair["old"].substr(1, 1).isin(NAME, NUMBER, UNIT)
-            & (pair["old"].substr(1, 1) == pair["new"].substr(1, 1)),
+            lambda pair: pair["old"].substr(1, 1).isin(NAME, NUMBER, UNIT) & pair["new"].isNotNull(),
         )
     )
     compared = wanted.join(doc_words, "row_key").withColumn("pairs", pairs)

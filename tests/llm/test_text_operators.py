@@ -38,6 +38,15 @@ def test_leaks_with_a_word_more_or_less_and_partial_copies_are_found(spark):
     assert _leaks(spark, " ".join(words), *map(" ".join, (more, less, part, words[:12]))) == [0, 1, 2]
 
 
+def test_leaks_with_names_at_sentence_starts_are_found(spark):
+    item = "Anna has 12 apples. Anna gives 5 to Bert. How many apples does Anna have?"
+    tom, ann = item.replace("Anna", "Tom"), item.replace("Anna", "Mary Ann")
+    mixed = item.replace("Anna gives", "Tom gives")
+    assert _leaks(spark, item, item, tom, ann, mixed, f"So. {tom} Seven.", "Anna has 12 apples. Bert likes pears.") == [0, 1, 2, 4]
+    short = "the quick fox runs over a small hill and then sleeps there until the morning"
+    assert _leaks(spark, short, short.replace("hill", "rock"), "a small hill and then nothing was to be seen") == [0]
+
+
 def test_licences_follow_their_rules(spark, docs):
     texts = ["a\nAll rights reserved.\nb", "// SPDX-License-Identifier: MIT\nx", "MIT. SPDX-License-Identifier", None, "",
              "All rights reserved. Released under the MIT License."]
