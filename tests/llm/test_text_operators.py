@@ -56,6 +56,33 @@ def test_licences_follow_their_rules(spark, docs):
     assert find_licenses(docs).count() == 0
 
 
+def test_usual_licences_are_known_with_other_holders_and_projects(spark):
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+        "conditions are met:\n1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+        "following disclaimer.\n2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+        "the following disclaimer in the documentation and/or other materials provided with the distribution.\n3. Neither the name of the "
+        "University nor the names of its contributors may be used to endorse or promote products derived from this software without "
+        "specific prior written permission."
+    )
+    gpl = (
+        "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {}General Public License as "
+        "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    texts = {
+        "This project is licensed under the MIT License.": {"MIT"}, "This work is not licensed under the MIT License.": set(),
+        bsd: {"BSD-3-Clause"}, gpl.format("", "2"): {"GPL-2.0"}, gpl.format("Lesser ", "2.1"): {"LGPL-2.1"},
+        "# SPDX-License-Identifier: MPL-2.0\nx": {"MPL-2.0"}, "// SPDX-License-Identifier: MIT OR Apache-2.0\nx": {"MIT", "Apache-2.0"},
+        "GNU AFFERO GENERAL PUBLIC LICENSE\n Version 3, 19 November 2007\n\nx": {"AGPL-3.0"},
+        "SPDX-License-Identifier: GPL-2.0-or-later": {"GPL-2.0"}, "The data are released under CC0 1.0.": {"CC0-1.0"},
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {i: set() for i in range(len(texts))}
+    for r in find_licenses(rows).collect():
+        got[r["doc_id"]].add(r["license"])
+    assert list(got.values()) == list(texts.values())
+
+
 def test_replies_follow_what_they_quote(spark):
     # Invented chat turns.
     rows = [
