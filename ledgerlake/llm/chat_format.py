@@ -1,9 +1,11 @@
 """Chat formatting by quotation linking.
 
 Messages quote what they answer in lines that begin with ``>``, once for each level.
-The quoted lines of the first level are normalised and hashed, and joined with the
-own lines of the conversation's messages: a line belongs to the first message that
-wrote it. The message that most of the quoted lines come from is the one answered.
+Neighbouring quoted lines of a level are one passage, however they were wrapped. Its
+windows of a few words are hashed and joined with those of the conversation's
+messages: a window belongs to the first message that wrote it. The message that most
+windows of the first level come from is the one answered, and what deeper levels
+quote was answered by the message quoted one level above.
 Quotes are then removed, and messages are ordered so that each thread stands
 together and every reply follows what it answers.
 """
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.staging import read_corpus_table, stage
 from ledgerlake.operators.components import connected_components
 
+WINDOW = 5
 QUOTE = r"^[ \t]*>[> \t]*"
 
 
@@ -30,9 +33,18 @@ def quoted_lines(text) -> F.Column:
     return F.transform(F.split(F.coalesce(text, F.lit("")), r"\r?\n"), parse)
 
 
-def _line_hash(line) -> F.Column:
-    """A hash of a line's letters and digits in small letters; null if there are none."""
-    return F.xxhash64(F.nullif(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", ""), F.lit("")))
+def _passages(lines, level) -> F.Column:
+    """The passages of a level, each as an array of words in small letters."""
+    text = F.array_join(F.transform(lines, lambda x: F.when(x["level"] == level, x["line"]).otherwise(F.lit("\u001e"))), " ")
+    plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\x{1e}]+", " ")
+    words = F.transform(F.split(plain, "\u001e"), lambda passage: F.filter(F.split(passage, " "), lambda word: word != ""))
+    return F.filter(words, lambda passage: F.size(passage) > 0)
+
+
+def _windows(words, size) -> F.Column:
+    """Hashes of all runs of ``size`` words."""
+    starts = F.filter(F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1))), lambda i: i + size - 1 <= F.size(words))
+    return F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice(words, i, size), " ")))
 
 
 def _own_text(lines) -> F.Column:
@@ -56,22 +68,46 @@ def format_conversations(messages: DataFrame) -> DataFrame:
     parsed = messages.select("conv_id", "turn", "role", quoted_lines(F.col("text")).alias("lines"))
     lines = parsed.filter("conv_id IS NOT NULL AND turn IS NOT NULL")
     quoting = lines.filter(F.exists("lines", lambda x: x["level"] > 0))
-    quoted = quoting.select("conv_id", "turn", F.explode("lines").alias("part")).filter("part.level = 1")
+    levels = F.array_distinct(F.filter("lines.level", lambda level: level > 0))
+    quoted = quoting.select("conv_id", F.col("turn").alias("reply"), "lines", F.explode(levels).alias("level"))
+    quoted = quoted.select("conv_id", "reply", "level", F.explode(_passages(F.col("lines"), F.col("level"))).alias("words"))
+    # A passage shorter than a window is looked up whole.
+    size = F.least(F.size("words"), F.lit(WINDOW))
     quoted = stage(
-        quoted.select("conv_id", F.col("turn").alias("reply"), _line_hash(F.col("part.line")).alias("line_hash")).filter(
-            "line_hash <> xxhash64(CAST(NULL AS STRING))"
-        ),
-        "quoted-lines",
+        quoted.select("conv_id", "reply", "level", F.explode(_windows(F.col("words"), size)).alias("window")), "quoted-windows"
+    )
+    # Only windows that are quoted somewhere are counted, once for each conversation.
+    own = lines.join(quoted.select("conv_id").distinct(), "conv_id", "left_semi")
+    passages = _passages(F.col("lines"), F.lit(0))
+    inside = F.flatten(F.transform(passages, lambda x: F.flatten(F.array(*[_windows(x, F.lit(n)) for n in range(1, WINDOW + 1)]))))
+    whole = F.flatten(F.transform("lines", lambda x: F.transform(_passages(F.array(x), F.lit(0)), lambda y: F.xxhash64(F.array_join(y, " ")))))
+    own = own.select("conv_id", "turn", whole.alias("whole"), F.explode(F.array_distinct(inside)).alias("window"))
+    own = own.select("conv_id", "turn", "window", F.array_contains("whole", F.col("window")).alias("is_line"))
+    own = own.join(quoted.select("conv_id", "window").distinct(), ["conv_id", "window"], "left_semi")
+    first = own.groupBy("conv_id", "window").agg(
+        F.min(F.when(F.col("is_line"), F.col("turn"))).alias("line_source"), F.min("turn").alias("any_source")
     )
-    # Only lines that are quoted somewhere are counted, once for each conversation.
-    own = lines.select("conv_id", "turn", F.explode("lines").alias("part")).filter("part.level = 0")
-    own = own.select("conv_id", "turn", _line_hash(F.col("part.line")).alias("line_hash"))
-    own = own.join(quoted.select("conv_id", "line_hash").distinct(), ["conv_id", "line_hash"], "left_semi")
-    first = own.groupBy("conv_id", "line_hash").agg(F.min("turn").alias("source"))
-    sources = quoted.join(first, ["conv_id", "line_hash"]).filter("source < reply")
-    votes = sources.groupBy("conv_id", "reply", "source").agg(F.count("*").alias("lines"))
+    source = F.when(F.col("line_source") < F.col("reply"), F.col("line_source")).otherwise(F.col("any_source"))
+    sources = quoted.join(first, ["conv_id", "window"]).withColumn("source", source).filter("source < reply")
+    votes = sources.groupBy("conv_id", "reply", "level", "source").agg(F.count("*").alias("windows"))
+    best = votes.groupBy("conv_id", "reply", "level").agg(F.max(F.struct("windows", "source"))["source"].alias("source"))
+    chains = best.groupBy("conv_id", "reply").agg(F.array_sort(F.collect_list(F.struct("level", "source"))).alias("chain"))
+    # What a message quotes itself counts before what others quote with it.
+    links = chains.select(
+        "conv_id",
+        F.explode(
+            F.transform(
+                "chain",
+                lambda x, i: F.struct(
+                    F.when(i == 0, F.col("reply")).otherwise(F.get("chain.source", i - 1)).alias("reply"),
+                    (i > 0).alias("told"),
+                    x["source"].alias("source"),
+                ),
+            )
+        ).alias("link"),
+    ).select("conv_id", "link.*").filter("source < reply")
     answers = stage(
-        votes.groupBy("conv_id", "reply").agg(F.max(F.struct("lines", "source"))["source"].alias("reply_to")), "replies"
+        links.groupBy("conv_id", "reply").agg(F.min(F.struct("told", "source"))["source"].alias("reply_to")), "replies"
     )
     threads = connected_components(
         answers.select(

@@ -98,6 +98,19 @@ def test_replies_follow_what_they_quote(spark):
     assert format_conversations(messages.limit(0)).count() == 0
 
 
+def test_quotes_wrapped_anew_cut_out_or_nested_are_linked(spark):
+    # Invented chat turns.
+    rows = [
+        (1, 0, "user", "We could meet at the old station on Monday. Or is the harbour better for you?"), (1, 1, "user", "Unrelated"),
+        (1, 2, "user", "> We could meet at the old\n> station on Monday. Or is the\n> harbour better for you?\nThe harbour"),
+        (1, 3, "user", "> Or is the harbour better for you?\nNo"), (1, 4, "user", "Monday suits me well"),
+        (1, 5, "user", "> Monday suits me well\n>> Unrelated\nGood"),
+    ]
+    messages = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    got = {r["turn"]: r["reply_to"] for r in format_conversations(messages).collect()}
+    assert got == {0: None, 1: None, 2: 0, 3: 0, 4: 1, 5: 4}
+
+
 def test_page_text_is_the_article_alone(spark):
     page = (
         "<html><head><title>t</title><script>var a='<p>no</p>'</script></head><body><header>Site</header><nav>menu</nav>"
