@@ -40,7 +40,8 @@ _SLOTS = (
     (rf"(?<![\p{{L}}\p{{N}}])(?:{UNITS})(?![\p{{L}}\p{{N}}])", UNIT),
 )
 _MARKS = rf"[^\p{{L}}\p{{N}}\s{NAME}{NUMBER}{UNIT}{CAPITAL}]+"
-# Names of several words are one slot.
+# Names of several words are one slot. Templates take them in one pass.
+_ANY_NAME = r"\p{Lu}(?<![\p{L}\p{N}].)\p{Ll}[\p{L}'’-]*(?: +\p{Lu}\p{Ll}[\p{L}'’-]*)*"
 _LONG_NAME = rf"([{NAME}{CAPITAL}][\p{{L}}'’-]*) +(?=[{NAME}{CAPITAL}])"
 
 
@@ -51,11 +52,10 @@ def template_words(text, values: bool = False) -> F.Column:
     forms have the same number of words.
     """
     text = F.coalesce(text, F.lit(""))
-    for pattern, placeholder in _SLOTS:
+    for pattern, placeholder in _SLOTS if values else ((_ANY_NAME, NAME), *_SLOTS[2:]):
         text = F.regexp_replace(text, pattern, placeholder + "$0" if values else placeholder)
-    text = F.regexp_replace(text, _LONG_NAME, "$1" if values else "")
-    if not values:
-        text = F.translate(text, CAPITAL, NAME)
+    if values:
+        text = F.regexp_replace(text, _LONG_NAME, "$1")
     words = F.split(F.trim(F.regexp_replace(F.lower(F.regexp_replace(text, _MARKS, "")), r"\s+", " ")), " ")
     return F.filter(words, lambda word: word != "") if values else words
 
