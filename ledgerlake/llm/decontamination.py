@@ -41,7 +41,8 @@ _SLOTS = (
 )
 _MARKS = rf"[^\p{{L}}\p{{N}}\s{NAME}{NUMBER}{UNIT}{CAPITAL}]+"
 # Names of several words are one slot. Templates take them in one pass.
-_ANY_NAME = r"\p{Lu}(?<![\p{L}\p{N}].)\p{Ll}[\p{L}'’-]*(?: +\p{Lu}\p{Ll}[\p{L}'’-]*)*"
+# Its repetitions are possessive, as Java would otherwise recurse once for each name in a row.
+_ANY_NAME = r"\p{Lu}(?<![\p{L}\p{N}].)\p{Ll}[\p{L}'’-]*+(?: ++\p{Lu}\p{Ll}[\p{L}'’-]*+)*+"
 _LONG_NAME = rf"([{NAME}{CAPITAL}][\p{{L}}'’-]*) +(?=[{NAME}{CAPITAL}])"
 
 
@@ -61,13 +62,13 @@ def template_words(text, values: bool = False) -> F.Column:
 
 
 def _window_hashes(words) -> F.Column:
-    """A hash of every run of ``WINDOW`` words; null for shorter texts."""
+    """A hash of every run of ``WINDOW`` words; a shorter text has one, of all its words."""
 
     def windows(codes):
         starts = F.sequence(F.lit(0), F.size(codes) - WINDOW)
         return F.when(
             F.size(codes) >= WINDOW, F.transform(starts, lambda i: F.xxhash64(*[codes[i + k] for k in range(WINDOW)]))
-        )
+        ).otherwise(F.array(F.xxhash64(codes)))
 
     # Passing the codes through an array of one makes them a variable, computed once.
     return F.transform(F.array(F.transform(words, lambda word: F.xxhash64(word))), windows)[0]
@@ -82,8 +83,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     item's windows found there), ``changed_values`` and ``row_key``, a hash of
     the document's id and text.
 
-    Null and empty texts match nothing, and items shorter than ``MIN_WORDS`` words are
-    too common to be searched. Rows with equal id and text count as one document.
+    Null and empty texts match nothing. Items shorter than ``MIN_WORDS`` words are only
+    found whole and with their own values, and those shorter than ``WINDOW`` words only as
+    a whole document. Rows with equal id and text count as one document. Texts of any
+    length are searched whole.
     """
     row_key = F.xxhash64("doc_id", "text")
     items = benchmark.select("item_id", template_words(F.col("text"), values=True).alias("item_words"), "text")
@@ -99,13 +102,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
         ),
     )
     items = stage(
-        items.filter(F.size("item_words") >= MIN_WORDS).dropDuplicates(["item_id", "item_words"]), "benchmark-items"
+        items.filter(F.size("item_words") > 0).dropDuplicates(["item_id", "item_words"]), "benchmark-items"
     )
     windows = stage(
         items.select(
             "item_id",
             F.xxhash64("item_words").alias("item_key"),
-            (F.size("item_words") - WINDOW + 1).alias("n_windows"),
+            F.greatest(F.size("item_words") - WINDOW + 1, F.lit(1)).alias("n_windows"),
             F.posexplode(_window_hashes(template_words(F.col("text")))).alias("item_at", "window"),
         ),
         "benchmark-windows",
@@ -120,6 +123,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     hits = found.join(F.broadcast(windows) if small else windows, "window")
     item = ["row_key", "item_id", "item_key", "n_windows"]
     runs = hits.groupBy(*item, (F.col("doc_at") - F.col("item_at")).alias("shift")).agg(F.collect_set("item_at").alias("item_at"))
+    is_short = F.col("n_windows") <= MIN_WORDS - WINDOW
     by_shift = Window.partitionBy(*item).orderBy("shift")
     runs = runs.withColumn("far", (F.col("shift") - F.lag("shift").over(by_shift) > MAX_SHIFT).cast("int"))
     runs = runs.withColumn("place", F.coalesce(F.sum("far").over(by_shift), F.lit(0)))
@@ -132,7 +136,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
         )
         .withColumn("first_word", -F.col("first_word"))
         .withColumn("n_found", F.size(F.array_distinct(F.flatten("runs.item_at"))))
-        .filter(F.col("n_found") >= F.col("n_windows") * coverage)
+        .filter(F.col("n_found") >= F.col("n_windows") * F.when(is_short, 1).otherwise(coverage))
         .drop("place"),
         "benchmark-places",
     )
@@ -158,12 +162,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
         )
     )
     compared = wanted.join(doc_words, "row_key").withColumn("pairs", pairs)
-    return compared.filter(F.size("pairs") == F.size(F.array_distinct("pairs.old"))).select(
+    changed = F.size(F.filter("pairs", lambda pair: pair["old"] != pair["new"]))
+    consistent = F.size("pairs") == F.size(F.array_distinct("pairs.old"))
+    return compared.filter(consistent & (~is_short | (changed == 0))).select(
         "doc_id",
         "item_id",
         "first_word",
         (F.col("n_found") / F.col("n_windows")).alias("coverage"),
-        F.size(F.filter("pairs", lambda pair: pair["old"] != pair["new"])).alias("changed_values"),
+        changed.alias("changed_values"),
         "row_key",
     )
 

@@ -47,6 +47,15 @@ def test_leaks_with_names_at_sentence_starts_are_found(spark):
     assert _leaks(spark, short, short.replace("hill", "rock"), "a small hill and then nothing was to be seen") == [0]
 
 
+def test_long_rows_of_capitalised_words_and_short_items(spark):
+    names = "Anna Maria " * 10_000
+    assert _leaks(spark, QUESTION, f"{names} {QUESTION}", names) == [0]
+    item = "who wrote the red 12 book"
+    texts = [f"x {item} y", item.replace("12", "13"), item.replace("red", "old"), "who wrote the red 12"]
+    assert _leaks(spark, item, *texts) == [0]
+    assert _leaks(spark, "what now?", "what now", "so what now then", "what") == [0]
+
+
 def test_licences_follow_their_rules(spark, docs):
     texts = ["a\nAll rights reserved.\nb", "// SPDX-License-Identifier: MIT\nx", "MIT. SPDX-License-Identifier", None, "",
              "All rights reserved. Released under the MIT License."]
@@ -185,3 +194,30 @@ def test_nearest_vectors_match_brute_force(spark):
         assert np.allclose([s for _, s in near], distance[[i for i, _ in near]])
     assert found >= 0.9 * 10 * len(got)
     assert nearest_vectors(vectors.limit(0), queries).count() == 0
+
+
+def test_stray_quotes_in_tags_lose_no_text():
+    page = "<p title='don't'>Text one</p><p>It's fine and long</p><p title=\"5\"\">Text > two</p><p class=\"a > b\">Last</p>"
+    assert extract_text(page, None) == "Text one\n\nIt's fine and long\n\nText > two\n\nLast"
+
+
+def test_deeply_nested_pages_are_read_whole():
+    pages = [
+        f"<body>{'<div>' * 5000}<p>{text} was told here at length.</p><p>{text} ends.</p>{'</div>' * 5000}</body>"
+        for text in ("One story of a fox", "Another tale about some rivers")
+    ]
+    wrapper = induce_wrapper(pages)
+    assert extract_text(pages[0], wrapper) == "One story of a fox was told here at length.\n\nOne story of a fox ends."
+
+
+def test_headings_that_articles_share_stay():
+    def page(*words):
+        first, last = (" ".join(f"{word}{i}" for i in range(30)) for word in words)
+        return (
+            f"<body><div class='top'><h2>Daily News</h2></div><article><p>{first}</p><h2>Conclusion</h2><p>{last}</p>"
+            "<h3>More stories</h3></article><div><h2>About us</h2></div></body>"
+        ), f"{first}\n\nConclusion\n\n{last}"
+
+    pages = [page("a", "b"), page("c", "d"), page("e", "f")]
+    wrapper = induce_wrapper([html for html, _ in pages])
+    assert [extract_text(html, wrapper) for html, _ in pages] == [text for _, text in pages]
