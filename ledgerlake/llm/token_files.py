@@ -35,66 +35,90 @@ from ledgerlake.llm.staging import new_folder, read_corpus_table, stage
 
 END_ID = 2
 CACHED_PIECES = 1_000_000
+CACHED_LENGTH = 40  # longer pieces are not remembered, which bounds the memory
 NULL_ID = -(2**63)
 # Byte-level vocabularies write each byte as a printable character: itself, or
 # else the next one from U+0100 on.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 BYTE_LETTERS = {b: chr(0x100 + n) for n, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
-# Spaces before white space.
-_WIDE_SPACES = [" " + c for c in map(chr, range(0x3001)) if c.isspace()]
 _FILES = "part int, width int, n_docs long, n_ids long"
 
 
-class PieceEncoder(dict):
+class _WideSpace(Exception):
+    """White space follows a space, so the text can't be cut there."""
+
+
+class _Pieces(dict):
+    """The ids of pieces that begin with ``lead``, by what comes after it; new ones are found when looked up."""
+
+    def __init__(self, encoder: PieceEncoder, lead: str):
+        super().__init__()
+        self._encoder, self._lead = encoder, lead
+
+    def __missing__(self, run: str) -> bytes:
+        encoder = self._encoder
+        if run.isalpha():  # one run, which the tokenizer need not split
+            ids = encoder.run_ids(self._lead + run)
+        elif self._lead and (not run or run[0].isspace()):
+            raise _WideSpace
+        else:
+            before, line_end, after = run.partition("\n")
+            stem = run.rstrip(string.punctuation)
+            if before and after and not (before[-1].isspace() or after[0].isspace()):
+                return self[before] + encoder.bare[line_end] + encoder.bare[after]
+            if stem != run and stem[-1:].isalpha():
+                ids = self[stem] + encoder.bare[run[len(stem) :]]
+            else:
+                ids = encoder.whole(self._lead + run)
+        if len(run) <= CACHED_LENGTH:
+            self[run] = ids
+        return ids
+
+
+class PieceEncoder:
     """Encodes texts with a byte-level tokenizer, each distinct piece of them once.
 
     Such a tokenizer splits text into runs of letters, digits, marks or white
     space before it looks for tokens, a run taking along one space before it.
     Cutting a text where such runs meet leaves its ids as they are. Words, the
-    marks behind them and line breaks repeat, so this dictionary remembers their
-    ids and finds those of a new piece when it is looked up.
+    marks behind them and line breaks repeat, so the ids of short pieces are
+    remembered, up to ``CACHED_PIECES`` of them.
     """
 
     def __init__(self, tokenizer_path: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
+        self._model = self._tokenizer.model
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self.typecode = "H" if self._tokenizer.get_vocab_size() <= 2**16 else "I"
         self.width = array(self.typecode).itemsize
+        self.bare, self._spaced = _Pieces(self, ""), _Pieces(self, " ")
 
-    def __missing__(self, piece: str) -> bytes:
-        run = piece[1:] if piece[:1] == " " else piece
-        if run.isalpha():  # one run, which the tokenizer need not split
-            letters = piece.replace(" ", BYTE_LETTERS[0x20])
-            if not piece.isascii():
-                letters = piece.encode().decode("latin-1").translate(BYTE_LETTERS)
-            ids = array(self.typecode, [token.id for token in self._tokenizer.model.tokenize(letters)]).tobytes()
-        else:
-            before, line_end, after = run.partition("\n")
-            stem = piece.rstrip(string.punctuation)
-            if before and after and not (before[-1].isspace() or after[0].isspace()):
-                return self[piece[: -len(after) - 1]] + self[line_end] + self[after]
-            if stem != piece and stem[-1:].isalpha():
-                ids = self[stem] + self[piece[len(stem) :]]
-            else:
-                ids = self._whole(piece)
-        self[piece] = ids
-        return ids
+    def run_ids(self, run: str) -> bytes:
+        """The ids of letters with or without a space before them."""
+        letters = run.replace(" ", BYTE_LETTERS[0x20])
+        if not run.isascii():
+            letters = run.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return array(self.typecode, [token.id for token in self._model.tokenize(letters)]).tobytes()
 
-    def _whole(self, text: str) -> bytes:
+    def whole(self, text: str) -> bytes:
+        """The ids of a text that is not cut."""
         return array(self.typecode, self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as unsigned integers of ``width`` bytes in this machine's order."""
-        if len(self) > CACHED_PIECES:
-            self.clear()
-        # Texts with spaces before white space or with tokens added to the vocabulary are not cut.
-        if any(x in text for x in _WIDE_SPACES) or any(x in text for x in self._added):
-            return self._whole(text)
+        if len(self.bare) + len(self._spaced) > CACHED_PIECES:
+            self.bare.clear()
+            self._spaced.clear()
+        # Texts with white space after a space or with tokens added to the vocabulary are not cut.
+        if any(x in text for x in self._added):
+            return self.whole(text)
         first, *rest = text.split(" ")
-        return b"".join([self[first], *map(self.__getitem__, [" " + piece for piece in rest])])
+        try:
+            return self.bare[first] + b"".join(map(self._spaced.__getitem__, rest))
+        except _WideSpace:
+            return self.whole(text)
 
 
 def _slices(rows: pd.DataFrame, characters: int = 4_000_000) -> Iterator[pd.DataFrame]:
