@@ -47,7 +47,9 @@ NO_CONTENT_WORDS = frozenset(
 HEADER_WORDS = frozenset(("header", "masthead"))
 # Start tags that end an open element of the same kind.
 ENDS = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+# As in browsers, quotes hold a value only right after an equals sign; elsewhere they are characters like others.
+_ATTRIBUTES = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+"
+_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})>|<[!?][^>]*>", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 
@@ -258,16 +260,25 @@ def page_shape(blocks: list[Block]) -> Shape:
 
 def align(a: Shape, b: Shape) -> tuple[int, list[tuple[Shape, Shape]]]:
     """Simple tree matching: the most nodes that can be paired in order, and the pairs."""
-    if a.label != b.label:
-        return 0, []
-    best = [[(0, []) for _ in range(len(b.below) + 1)] for _ in range(len(a.below) + 1)]
-    for i, x in enumerate(a.below, 1):
-        for j, y in enumerate(b.below, 1):
-            size, pairs = align(x, y)
-            before = best[i - 1][j - 1]
-            options = [best[i - 1][j], best[i][j - 1], (before[0] + size, before[1] + pairs)]
-            best[i][j] = max(options, key=lambda option: option[0])
-    return best[-1][-1][0] + 1, [(a, b), *best[-1][-1][1]]
+    found: dict[tuple[int, int], tuple[int, list[tuple[Shape, Shape]]]] = {}
+    waiting = [(a, b, False)]  # pages may be nested too deeply for a recursion
+    while waiting:
+        x, y, below_done = waiting.pop()
+        if x.label != y.label:
+            found[id(x), id(y)] = (0, [])
+        elif not below_done:
+            waiting.append((x, y, True))
+            waiting += [(inner, other, False) for inner in x.below for other in y.below]
+        else:
+            best = [[(0, []) for _ in range(len(y.below) + 1)] for _ in range(len(x.below) + 1)]
+            for i, inner in enumerate(x.below, 1):
+                for j, other in enumerate(y.below, 1):
+                    size, pairs = found.pop((id(inner), id(other)))
+                    before = best[i - 1][j - 1]
+                    options = [best[i - 1][j], best[i][j - 1], (before[0] + size, before[1] + pairs)]
+                    best[i][j] = max(options, key=lambda option: option[0])
+            found[id(x), id(y)] = (best[-1][-1][0] + 1, [(x, y), *best[-1][-1][1]])
+    return found[id(a), id(b)]
 
 
 def are_copies(a: list[Block], b: list[Block]) -> bool:
@@ -308,12 +319,32 @@ def induce_wrapper(pages: list[str]) -> dict[str, list[str]] | None:
     return {"template": sorted(template), "region": [label for label, _ in region]}
 
 
+def with_shared_headings(found: list[Block], blocks: list[Block], template: frozenset[str]) -> list[Block]:
+    """``found`` with the template's headings that stand between its blocks.
+
+    Articles of one host often share headings such as "Conclusion". One belongs to the
+    article if the element around it also holds the text before and after it.
+    """
+    kept, complete, waiting = {id(block) for block in found}, [], []
+    for block in blocks:
+        if id(block) in kept:
+            if complete:
+                around = set(complete[-1].within) & set(block.within)
+                complete += [x for x in waiting if x.within[-2] in around and x.key() in template]
+            complete.append(block)
+            waiting = []
+        elif block.within[-1].tag in HEADINGS:
+            waiting.append(block)
+    return complete
+
+
 def extract_text(page: str, wrapper: dict[str, list[str]] | None) -> str:
     """The article text of a page, given the wrapper of its host.
 
     Pages without that region are searched for article or main elements, and else taken whole.
     """
-    blocks = article_blocks(text_blocks(parse(page)), frozenset(wrapper["template"]) if wrapper else None)
+    every, template = text_blocks(parse(page)), frozenset(wrapper["template"]) if wrapper else None
+    blocks = article_blocks(every, template)
     found = blocks if wrapper else []
     for depth, label in enumerate(wrapper["region"] if wrapper else []):
         inner = [x for x in found if len(x.within) > depth and x.within[depth].label == label]
@@ -321,6 +352,8 @@ def extract_text(page: str, wrapper: dict[str, list[str]] | None) -> str:
             break
         found = inner
     found = found or [x for x in blocks if any(element.is_article for element in x.within)] or blocks
+    if template:
+        found = with_shared_headings(found, every, template)
     return "\n\n".join(block.text for block in found)
 
 
@@ -329,7 +362,8 @@ def page_texts(pages: DataFrame) -> DataFrame:
 
     ``pages`` has ``page_id, url, html``. Blocks are joined by an empty line. Null
     and empty pages give an empty text. A page without a host in its url is
-    extracted by itself. Repeated rows get a row each.
+    extracted by itself. Repeated rows get a row each. Pages of any length and depth
+    of nesting are read whole.
     """
     host = F.nullif(F.regexp_extract(F.lower("url"), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1), F.lit(""))
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
