@@ -137,7 +137,7 @@ def reshard(docs: DataFrame, shards: int) -> DataFrame:
         placed.select(
             "old", "block", "shard",
             F.coalesce(F.sum("n_rows").over(before), F.lit(0)).alias("first_slot"),
-            F.floor(F.coalesce(F.sum("size").over(before), F.lit(0)) / FILE_BYTES).alias("file"),
+            (F.col("shard") + shards * F.floor(F.coalesce(F.sum("size").over(before), F.lit(0)) / FILE_BYTES)).cast("int").alias("file"),
         ),
         "block-places",
     )
@@ -147,8 +147,9 @@ def reshard(docs: DataFrame, shards: int) -> DataFrame:
     rows = docs.select(F.struct(*columns, F.xxhash64("text").alias("_text_key")).alias("row"), old.alias("old"), draw.alias("draw"))
     rows = rows.join(by_shard.select("old", "blocks"), "old").select("row", "old", block).join(plan, ["old", "block"])
     in_block = Window.partitionBy("shard", "file", "old", "block").orderBy("row.doc_id", "row._text_key")
-    files = 1 + sum(sizes.values()) // FILE_BYTES + shards
-    rows = rows.repartition(files, "shard", "file").select(
+    # Each file is written by a task of its own.
+    files = shards * (2 + sum(sizes.values()) // shards // FILE_BYTES)
+    rows = rows.repartitionById(files, F.col("file")).select(
         *[F.col(f"row.`{c}`") for c in columns],
         "shard",
         (F.col("first_slot") + F.row_number().over(in_block) - 1).alias("slot"),
