@@ -48,7 +48,7 @@ def parse_object(c: Column) -> Column:
     """
     # The parser stops after the first value, so the text is put into an array with an
     # empty object after it: exactly these two elements come out of a single object.
-    within = F.when(c.rlike(r"\}[ \t\n\r]*$"), F.concat(F.lit("["), c, F.lit(",{}]")))
+    within = F.when(F.rtrim(c, F.lit(" \t\n\r")).endswith("}"), F.concat(F.lit("["), c, F.lit(",{}]")))
     parsed = F.from_json(within, T.ArrayType(T.MapType(T.StringType(), T.StringType())), JSON_OPTIONS)
     return F.transform(F.array(parsed), lambda p: F.when((F.size(p) == 2) & (F.size(p[1]) == 0), p[0]))[0]
 

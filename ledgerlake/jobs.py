@@ -25,7 +25,6 @@ from ledgerlake.plans import loads as L
 from ledgerlake.plans import models as M
 from ledgerlake.plans import pipeline as P
 from ledgerlake.sources import read_landed_responses, read_table
-from ledgerlake.sources.tables import read_stored
 from ledgerlake.sources.warehouse import Warehouse
 from ledgerlake.streaming import loads as ST
 
@@ -41,20 +40,16 @@ def _parsed(spark: SparkSession, base: str, endpoints=None, annual: bool = False
     return SC.parse_responses(_responses(spark, base, endpoints), annual=annual)
 
 
-def _raw(spark: SparkSession, base: str, name: str) -> DataFrame:
+def raw_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """A raw table as stored: the snapshot and what loads have appended since."""
     if name in S.RAW_TABLES:
         return Warehouse(spark, base, base).raw(name, S.RAW_TABLES[name].schema)
     return read_table(spark, base, name)
 
 
-def _stored(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """The rows of ``_raw`` with the columns and types that the snapshot's files have."""
-    stored = read_stored(spark, base, name)
-    appended = Warehouse(spark, base, base).appended(name, S.RAW_TABLES[name].schema)
-    if appended is None:
-        return stored
-    return stored.unionByName(appended.select(*[c for c in appended.columns if c in stored.columns]), allowMissingColumns=True)
+def stored_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """The rows of ``raw_table`` with the columns and types that the snapshot's files have."""
+    return Warehouse(spark, base, base).as_stored(name, S.RAW_TABLES[name].schema)
 
 
 # Landed responses ---------------------------------------------------------
@@ -171,7 +166,7 @@ def annual_vs_quarterly_reconciliation(spark: SparkSession, base: str) -> DataFr
 def company_identity_groups(spark: SparkSession, base: str) -> DataFrame:
     """Symbols grouped by filer and spelling, transitively, with the group's smallest symbol as id."""
     return ID.company_identity_groups(
-        _raw(spark, base, "company_overview"), _responses(spark, base), _parsed(spark, base, (S.ENDPOINT_OVERVIEW,))
+        raw_table(spark, base, "company_overview"), _responses(spark, base), _parsed(spark, base, (S.ENDPOINT_OVERVIEW,))
     )
 
 
@@ -222,7 +217,7 @@ def enforce_constraints(spark: SparkSession, base: str) -> DataFrame:
 def reject_existing_keys(spark: SparkSession, base: str) -> DataFrame:
     """Income candidates a keyed append refuses: key already stored or taken earlier in the batch."""
     cands = L.statement_candidates(_parsed(spark, base, (S.ENDPOINT_INCOME,)), S.ENDPOINT_INCOME)
-    return L.key_conflicts(cands, _raw(spark, base, "income_statement")).select(
+    return L.key_conflicts(cands, raw_table(spark, base, "income_statement")).select(
         "response_id", "report_index", "symbol", "fiscaldateending", "reason"
     )
 
@@ -247,7 +242,7 @@ def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def load_health_report(spark: SparkSession, base: str) -> DataFrame:
     """Per raw table, how many landed candidates a keyed load would accept, reject or refuse."""
-    stored = {name: _raw(spark, base, name) for name in S.RAW_TABLES}
+    stored = {name: raw_table(spark, base, name) for name in S.RAW_TABLES}
     return L.load_health(_responses(spark, base), stored)
 
 
@@ -256,25 +251,25 @@ def load_health_report(spark: SparkSession, base: str) -> DataFrame:
 
 def annual_income(spark: SparkSession, base: str) -> DataFrame:
     """Calendar-year revenue and net income per company from the raw income table."""
-    return M.annual_income(_raw(spark, base, "income_statement"))
+    return M.annual_income(raw_table(spark, base, "income_statement"))
 
 
 def annual_balance(spark: SparkSession, base: str) -> DataFrame:
     """Calendar-year average total assets per company from the raw balance table."""
-    return M.annual_balance(_raw(spark, base, "balance_sheet"))
+    return M.annual_balance(raw_table(spark, base, "balance_sheet"))
 
 
 def annual_cash_flow(spark: SparkSession, base: str) -> DataFrame:
     """Calendar-year operating cash flow per company from the raw cash-flow table."""
-    return M.annual_cash_flow(_raw(spark, base, "cash_flow"))
+    return M.annual_cash_flow(raw_table(spark, base, "cash_flow"))
 
 
 def _summaries(spark: SparkSession, base: str) -> DataFrame:
     return M.annual_summaries(
-        _raw(spark, base, "company_overview"),
-        _raw(spark, base, "income_statement"),
-        _raw(spark, base, "balance_sheet"),
-        _raw(spark, base, "cash_flow"),
+        raw_table(spark, base, "company_overview"),
+        raw_table(spark, base, "income_statement"),
+        raw_table(spark, base, "balance_sheet"),
+        raw_table(spark, base, "cash_flow"),
     )
 
 
@@ -286,56 +281,56 @@ def annual_summaries(spark: SparkSession, base: str) -> DataFrame:
 
 def stage_companies(spark: SparkSession, base: str) -> DataFrame:
     """The staged company view, published as a temporary view named ``stg_companies``."""
-    return T.materialize_view(spark, M.stage_companies(_raw(spark, base, "company_overview")), "stg_companies")
+    return T.materialize_view(spark, M.stage_companies(raw_table(spark, base, "company_overview")), "stg_companies")
 
 
 def curated_companies(spark: SparkSession, base: str) -> DataFrame:
     """The curated company master, written; rows over its length limits go to quarantine."""
     wh = Warehouse.fresh(spark, base, "models")
-    return P.publish_curated_companies(wh, M.stage_companies(_raw(spark, base, "company_overview")), L.new_run_id(), L.now())
+    return P.publish_curated_companies(wh, M.stage_companies(raw_table(spark, base, "company_overview")), L.new_run_id(), L.now())
 
 
 def dim_companies(spark: SparkSession, base: str) -> DataFrame:
     """The company dimension of the star schema, written from the curated companies."""
     wh = Warehouse.fresh(spark, base, "models")
     run_id, t = L.new_run_id(), L.now()
-    curated = P.publish_curated_companies(wh, M.stage_companies(_raw(spark, base, "company_overview")), run_id, t)
-    return wh.write_derived(S.DIM_COMPANIES.name, M.dim_companies(curated, t))
+    curated = P.publish_curated_companies(wh, M.stage_companies(raw_table(spark, base, "company_overview")), run_id, t)
+    return wh.publish(S.DIM_COMPANIES, M.dim_companies(curated, t))
 
 
 def dim_date(spark: SparkSession, base: str) -> DataFrame:
     """The date dimension: every day between the earliest and latest valid reporting period, written."""
     wh = Warehouse.fresh(spark, base, "models")
-    tables = [_raw(spark, base, n) for n in ("income_statement", "balance_sheet", "cash_flow")]
-    return wh.write_derived(S.DIM_DATE.name, M.dim_date(tables, L.now()))
+    tables = [raw_table(spark, base, n) for n in ("income_statement", "balance_sheet", "cash_flow")]
+    return wh.publish(S.DIM_DATE, M.dim_date(tables, L.now()))
 
 
 def financial_reports_annual(spark: SparkSession, base: str) -> DataFrame:
     """The curated long table of annual report metrics, written."""
     wh = Warehouse.fresh(spark, base, "models")
     parsed = _parsed(spark, base, S.STATEMENT_ENDPOINTS, annual=True)
-    return wh.write_derived(S.FINANCIAL_REPORTS_ANNUAL.name, M.financial_reports_annual(parsed, L.now()))
+    return wh.publish(S.FINANCIAL_REPORTS_ANNUAL, M.financial_reports_annual(parsed, L.now()))
 
 
 def economic_indicators(spark: SparkSession, base: str) -> DataFrame:
     """CPI, inflation and retail sales aligned by date from their latest fetch, written."""
     wh = Warehouse.fresh(spark, base, "models")
-    return wh.write_derived(S.ECONOMIC_INDICATORS.name, M.economic_indicators(_raw(spark, base, "macro_series"), L.now()))
+    return wh.publish(S.ECONOMIC_INDICATORS, M.economic_indicators(raw_table(spark, base, "macro_series"), L.now()))
 
 
 def fact_financial_metrics_annual(spark: SparkSession, base: str) -> DataFrame:
     """Annual company measures with the year's mean indicators, written as the fact table."""
     wh = Warehouse.fresh(spark, base, "models")
     t = L.now()
-    indicators = M.economic_indicators(_raw(spark, base, "macro_series"), t)
+    indicators = M.economic_indicators(raw_table(spark, base, "macro_series"), t)
     fact = M.fact_financial_metrics_annual(_summaries(spark, base), indicators, t)
-    return wh.write_derived(S.FACT_FINANCIAL_METRICS_ANNUAL.name, fact)
+    return wh.publish(S.FACT_FINANCIAL_METRICS_ANNUAL, fact)
 
 
 def sector_annual_totals(spark: SparkSession, base: str) -> DataFrame:
     """Revenue and net income per sector, reporting currency and year, currencies kept apart."""
     t = L.now()
-    staged = M.stage_companies(_raw(spark, base, "company_overview"))
+    staged = M.stage_companies(raw_table(spark, base, "company_overview"))
     curated, _ = M.curated_companies(staged, t)
     return M.sector_annual_totals(M.dim_companies(curated, t), _summaries(spark, base))
 
@@ -351,9 +346,9 @@ def create_reporting_tables(spark: SparkSession, base: str) -> DataFrame:
 
 def _suite(spark: SparkSession, base: str, suite: str) -> DataFrame:
     tables = {
-        "company_overview_suite": lambda: _stored(spark, base, "company_overview"),
-        "income_statement_suite": lambda: _stored(spark, base, "income_statement"),
-        "staged_company_suite": lambda: M.stage_companies(_raw(spark, base, "company_overview")),
+        "company_overview_suite": lambda: stored_table(spark, base, "company_overview"),
+        "income_statement_suite": lambda: stored_table(spark, base, "income_statement"),
+        "staged_company_suite": lambda: M.stage_companies(raw_table(spark, base, "company_overview")),
     }
     return P.run_named_suite(tables[suite](), suite)
 
@@ -396,27 +391,27 @@ def record_validation_results(spark: SparkSession, base: str, batch_id: str | No
 
 def trim_strings(spark: SparkSession, base: str) -> DataFrame:
     """The raw profile table's text columns without outer white space; the key untouched."""
-    return R.trim_strings(_raw(spark, base, "company_overview"), ["symbol"], S.PROFILE_TEXT_COLUMNS[1:])
+    return R.trim_strings(raw_table(spark, base, "company_overview"), ["symbol"], S.PROFILE_TEXT_COLUMNS[1:])
 
 
 def blank_to_null(spark: SparkSession, base: str) -> DataFrame:
     """The raw profile table's blank text as null; the key and other values untouched."""
-    return R.blank_to_null(_raw(spark, base, "company_overview"), ["symbol"], S.PROFILE_TEXT_COLUMNS[1:])
+    return R.blank_to_null(raw_table(spark, base, "company_overview"), ["symbol"], S.PROFILE_TEXT_COLUMNS[1:])
 
 
 def backfill_reported_currency(spark: SparkSession, base: str) -> DataFrame:
     """Income rows with missing currencies filled from the company's profile currency."""
-    return R.backfill_reported_currency(_raw(spark, base, "income_statement"), _raw(spark, base, "company_overview"))
+    return R.backfill_reported_currency(raw_table(spark, base, "income_statement"), raw_table(spark, base, "company_overview"))
 
 
 def lookup_company_key(spark: SparkSession, base: str) -> DataFrame:
     """Income rows with their company's filer id, flagging rows without a profile."""
-    return R.lookup_company_key(_raw(spark, base, "income_statement"), _raw(spark, base, "company_overview"))
+    return R.lookup_company_key(raw_table(spark, base, "income_statement"), raw_table(spark, base, "company_overview"))
 
 
 def quarterly_metrics_long(spark: SparkSession, base: str) -> DataFrame:
     """The raw income table unpivoted to one row per company, period and non-null metric."""
-    income = _raw(spark, base, "income_statement")
+    income = raw_table(spark, base, "income_statement")
     long = income.unpivot(
         ["symbol", "fiscaldateending", "reportedcurrency"], S.INCOME_MEASURES, "metric_name", "metric_value"
     )
@@ -428,27 +423,27 @@ def quarterly_metrics_long(spark: SparkSession, base: str) -> DataFrame:
 
 def ttm_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Profile trailing-twelve-month revenue against the latest four stored quarters."""
-    return RP.ttm_reconciliation(_raw(spark, base, "company_overview"), _raw(spark, base, "income_statement"))
+    return RP.ttm_reconciliation(raw_table(spark, base, "company_overview"), raw_table(spark, base, "income_statement"))
 
 
 def quarterly_coverage_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Quarters missing between each company's first and last stored income quarter."""
-    return RP.quarterly_coverage_gaps(_raw(spark, base, "income_statement"))
+    return RP.quarterly_coverage_gaps(raw_table(spark, base, "income_statement"))
 
 
 def orphan_statements(spark: SparkSession, base: str) -> DataFrame:
     """Symbols with stored statements but no stored profile, which the annual summary drops."""
     return RP.orphan_statements(
-        _raw(spark, base, "company_overview"),
-        _raw(spark, base, "income_statement"),
-        _raw(spark, base, "balance_sheet"),
-        _raw(spark, base, "cash_flow"),
+        raw_table(spark, base, "company_overview"),
+        raw_table(spark, base, "income_statement"),
+        raw_table(spark, base, "balance_sheet"),
+        raw_table(spark, base, "cash_flow"),
     )
 
 
 def currency_mix_by_year(spark: SparkSession, base: str) -> DataFrame:
     """Company-years whose income quarters report in more than one currency."""
-    return RP.currency_mix_by_year(_raw(spark, base, "income_statement"))
+    return RP.currency_mix_by_year(raw_table(spark, base, "income_statement"))
 
 
 # Whole runs and streams -------------------------------------------------------
@@ -460,6 +455,12 @@ def full_refresh_run(spark: SparkSession, base: str) -> DataFrame:
     return P.full_refresh(wh, _responses(spark, base), L.new_run_id(), L.now()).summary
 
 
+def warehouse_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """A full refresh, then every curated and star-schema table; the annual fact table, read by name."""
+    wh = Warehouse.fresh(spark, base, "refresh")
+    return P.refresh_warehouse(wh, _responses(spark, base), raw_table(spark, base, "macro_series"), L.new_run_id(), L.now())
+
+
 def stream_load_income_statement(spark: SparkSession, base: str) -> DataFrame:
     """Income reports loaded from the landing stream, first landed wins; the rows appended."""
     wh = Warehouse.fresh(spark, base, "stream")

@@ -22,7 +22,7 @@ from ledgerlake.functions import (
     strict_date,
     timestamp_ntz_literal,
 )
-from ledgerlake.operators.screening import usable
+from ledgerlake.operators.screening import evaluate_once, usable
 
 
 def run_time_col(run_time: _dt.datetime | None) -> Column:
@@ -195,24 +195,36 @@ def financial_reports_annual(parsed: DataFrame, run_time: _dt.datetime | None =
     chosen = rows.groupBy("symbol", "fiscal_date_ending", "report_type").agg(
         F.min_by("report", F.struct("fetched_at", "response_id", "idx")).alias("report")
     )
-    metrics = chosen.select(
-        "symbol",
-        "fiscal_date_ending",
-        "report_type",
-        null_sentinel(F.col("report").getItem("reportedCurrency")).alias("reported_currency"),
-        F.explode(
-            F.map_filter("report", lambda k, v: ~k.isin("fiscalDateEnding", "reportedCurrency"))
-        ).alias("key", "text"),
+    numbers = F.filter(
+        F.transform(
+            F.filter(F.map_entries("report"), lambda e: ~e["key"].isin("fiscalDateEnding", "reportedCurrency")),
+            lambda e: F.struct(
+                clean_name_col(e["key"]).alias("metric_name"), coerce_decimal(e["value"]).alias("metric_value")
+            ),
+        ),
+        lambda m: m["metric_value"].isNotNull(),
     )
-    return metrics.select(
+    named = evaluate_once(
+        chosen.select(
+            "symbol",
+            "fiscal_date_ending",
+            "report_type",
+            null_sentinel(F.col("report").getItem("reportedCurrency")).alias("reported_currency"),
+            "report",
+        ),
+        numbers.alias("metrics"),
+    )
+    # Of several keys that clean to one name, the first in the document counts.
+    names = F.col("metrics.metric_name")
+    firsts = F.filter("metrics", lambda m, i: F.array_position(names, m["metric_name"]) == i + 1)
+    metrics = F.when(F.size(F.array_distinct(names)) < F.size(names), firsts).otherwise(F.col("metrics"))
+    return named.select(
         "symbol",
         "fiscal_date_ending",
         "report_type",
         "reported_currency",
-        clean_name_col(F.col("key")).alias("metric_name"),
-        coerce_decimal(F.col("text")).alias("metric_value"),
-        run_time_col(run_time).alias("_loaded_at"),
-    ).filter(F.col("metric_value").isNotNull())
+        F.inline(metrics),
+    ).select("*", run_time_col(run_time).alias("_loaded_at"))
 
 
 # Indicator series and the curated column each fills.

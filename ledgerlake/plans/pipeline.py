@@ -10,29 +10,30 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas as S
 from ledgerlake.functions import stable_id, timestamp_ntz_literal
 from ledgerlake.operators import quality as Q
+from ledgerlake.operators.screening import parse_responses
 from ledgerlake.plans import loads as L
 from ledgerlake.plans import models as M
-from ledgerlake.sources.warehouse import Warehouse, path_exists
+from ledgerlake.sources.warehouse import Warehouse, catalog_name, path_exists
 
 log = logging.getLogger(__name__)
 
-SUMMARY_TABLE = "annual_summaries"
 STAGED_VIEW = "stg_companies"
 
 
 def publish_annual_summaries(warehouse: Warehouse, summary: DataFrame) -> DataFrame:
     """Replace the annual summary table in full, stored ordered by company and year."""
-    path = warehouse.derived_path(SUMMARY_TABLE)
-    summary.orderBy("company_symbol", "fiscal_year").write.mode("overwrite").parquet(path)
-    return warehouse.spark.read.parquet(path).orderBy("company_symbol", "fiscal_year")
+    in_order = summary.orderBy("company_symbol", "fiscal_year")
+    return warehouse.publish(S.ANNUAL_SUMMARIES, in_order).orderBy("company_symbol", "fiscal_year")
 
 
 def publish_curated_companies(
@@ -50,7 +51,7 @@ def publish_curated_companies(
         timestamp_ntz_literal(run_time).alias("quarantine_time"),
     ).withColumn("table", F.col("table_name"))
     warehouse.append_run(L.QUARANTINE, quarantined, f"curated-{run_id}", partition_cols=("table",))
-    return warehouse.write_derived(S.CURATED_COMPANIES.name, accepted)
+    return warehouse.publish(S.CURATED_COMPANIES, accepted)
 
 
 def create_reporting_tables(warehouse: Warehouse, register: bool = True) -> DataFrame:
@@ -75,6 +76,7 @@ def create_reporting_tables(warehouse: Warehouse, register: bool = True) -> Data
             spark.createDataFrame([], spec.schema).write.mode("overwrite").parquet(path)
         if register:
             name = f"{spec.layer}.{spec.name}"
+            catalog_name(spark, spec, "EXTERNAL")
             if raw:
                 spark.sql(f"DROP TABLE IF EXISTS {name}")
             if not spark.catalog.tableExists(name):
@@ -108,6 +110,15 @@ class RefreshResult:
     suites_passed: bool
 
 
+def load_raw_tables(warehouse: Warehouse, responses: DataFrame, run_id: str, run_time: _dt.datetime) -> list[L.KeyedLoad]:
+    """Run the four raw loads side by side: each writes partitions of its own, and small steps overlap."""
+    loads = L.all_loads(warehouse, responses, run_id, run_time)
+    with ThreadPoolExecutor(len(loads)) as pool:
+        for running in [pool.submit(inheritable_thread_target(warehouse.spark)(load.run)) for load in loads]:
+            running.result()
+    return loads
+
+
 def full_refresh(
     warehouse: Warehouse,
     responses: DataFrame,
@@ -117,15 +128,17 @@ def full_refresh(
     stop_on_failure: bool = False,
 ) -> RefreshResult:
     """One application run: four keyed loads, raw suites, staging, staged suite, summary."""
-    for load in L.all_loads(warehouse, responses, run_id, run_time):
-        load.run()
+    load_raw_tables(warehouse, responses, run_id, run_time)
 
     def raw(spec: S.TableSpec) -> DataFrame:
         return warehouse.raw(spec.name, spec.schema)
 
+    def checked(spec: S.TableSpec, suite: str) -> DataFrame:
+        return run_named_suite(warehouse.as_stored(spec.name, spec.schema), suite)
+
     companies = raw(S.COMPANY_OVERVIEW)
-    results = run_named_suite(companies, "company_overview_suite").unionByName(
-        run_named_suite(raw(S.INCOME_STATEMENT), "income_statement_suite")
+    results = checked(S.COMPANY_OVERVIEW, "company_overview_suite").unionByName(
+        checked(S.INCOME_STATEMENT, "income_statement_suite")
     )
     failed: list[str] = []
 
@@ -146,3 +159,35 @@ def full_refresh(
     logged = logged.unionByName(record(staged, "staged"))
     summary = M.annual_summaries(companies, raw(S.INCOME_STATEMENT), raw(S.BALANCE_SHEET), raw(S.CASH_FLOW))
     return RefreshResult(publish_annual_summaries(warehouse, summary), logged, not failed)
+
+
+def refresh_warehouse(
+    warehouse: Warehouse,
+    responses: DataFrame,
+    macro: DataFrame,
+    run_id: str,
+    run_time: _dt.datetime,
+    batch_id: str | None = None,
+) -> DataFrame:
+    """The whole production run: a full refresh, then every curated and star-schema table.
+
+    Each table is written as a new version before its catalog name moves to it, so
+    readers see the old table or the new one, and a run that stops half-way leaves the
+    names it didn't reach on the versions before. Returns the annual fact table, read by name.
+    """
+    summary = full_refresh(warehouse, responses, run_id, run_time, batch_id).summary
+    staged = warehouse.spark.table(STAGED_VIEW)
+    curated = publish_curated_companies(warehouse, staged, run_id, run_time)
+    indicators = warehouse.publish(S.ECONOMIC_INDICATORS, M.economic_indicators(macro, run_time))
+    parsed = parse_responses(responses.filter(F.col("endpoint").isin(*S.STATEMENT_ENDPOINTS)), annual=True)
+    warehouse.publish(S.FINANCIAL_REPORTS_ANNUAL, M.financial_reports_annual(parsed, run_time))
+    statements = [
+        warehouse.raw(spec.name, spec.schema) for spec in (S.INCOME_STATEMENT, S.BALANCE_SHEET, S.CASH_FLOW)
+    ]
+    warehouse.publish(S.DIM_COMPANIES, M.dim_companies(curated, run_time))
+    warehouse.publish(S.DIM_DATE, M.dim_date(statements, run_time))
+    for spec in (*S.RAW_TABLES.values(), S.VALIDATION_RESULTS, S.DATA_QUARANTINE):
+        warehouse.publish_appended(spec)
+    return warehouse.publish(
+        S.FACT_FINANCIAL_METRICS_ANNUAL, M.fact_financial_metrics_annual(summary, indicators, run_time)
+    )

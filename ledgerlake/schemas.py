@@ -287,7 +287,20 @@ DIM_DATE = TableSpec(
     layer="analytics",
 )
 
-# The twelve tables of the four warehouse layers.
+ANNUAL_SUMMARIES = TableSpec(
+    "annual_summaries",
+    _struct(
+        [
+            ("company_symbol", T.StringType()), ("fiscal_year", T.IntegerType()),
+            ("annual_revenue", T.DecimalType(38, 6)), ("annual_net_income", T.DecimalType(38, 6)),
+            ("avg_total_assets", T.DoubleType()), ("annual_operating_cash_flow", T.DecimalType(38, 6)),
+        ]
+    ),
+    key=("company_symbol", "fiscal_year"),
+    layer="analytics",
+)
+
+# The twelve tables of the four warehouse layers. The annual summary comes besides, as a report.
 WAREHOUSE_TABLES = [
     COMPANY_OVERVIEW, INCOME_STATEMENT, BALANCE_SHEET, CASH_FLOW,
     VALIDATION_RESULTS, DATA_QUARANTINE,

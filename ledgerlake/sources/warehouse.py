@@ -5,7 +5,8 @@ earlier load's snapshot, possibly absent) together with every partition
 under ``<write_root>/<name>.appends/load_run=<run id>/``.  A load run only
 ever writes its own partition, with dynamic partition overwrite, so a retried
 or restarted run replaces its own output and never touches stored rows.
-Derived tables are written whole under ``<write_root>/<name>``.
+Derived tables are written whole, each version into a new folder under
+``<write_root>/<name>``, and may be published under a catalog name.
 
 In production both roots are the same folder; tests read a read-only
 snapshot and write into a fresh folder.
@@ -22,8 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake import schemas as S
+from ledgerlake.operators.tables import conform_schema
 from ledgerlake.session import shared_dir
-from ledgerlake.sources.tables import read_table
+from ledgerlake.sources.tables import read_stored, read_table
 
 LOAD_RUN = "load_run"
 
@@ -45,6 +48,15 @@ def path_exists(spark: SparkSession, path: str, schema: T.StructType | None = No
         raise
 
 
+def catalog_name(spark: SparkSession, spec: S.TableSpec, kind: str) -> str:
+    """The catalog name of a table, whose database exists and which is free for a table or view of ``kind``."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {spec.layer}")
+    name = f"{spec.layer}.{spec.name}"
+    if spark.catalog.tableExists(name) and (found := spark.catalog.getTable(name).tableType) != kind:
+        spark.sql(f"DROP {'VIEW' if found == 'VIEW' else 'TABLE'} {name}")  # external tables keep their files
+    return name
+
+
 @dataclass(frozen=True)
 class Warehouse:
     spark: SparkSession
@@ -97,6 +109,16 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
+    def as_stored(self, name: str, schema: T.StructType) -> DataFrame:
+        """The raw table with the columns and types that the snapshot's files have, for checks of the stored schema."""
+        if self.snapshot(name) is None:
+            return self.raw(name, schema)
+        stored, appended = read_stored(self.spark, self.read_root, name), self.appended(name, schema)
+        if appended is None:
+            return stored
+        present = [c for c in appended.columns if c in stored.columns]
+        return stored.unionByName(appended.select(*present), allowMissingColumns=True)
+
     def append_run(self, name: str, rows: DataFrame, run_id: str, partition_cols: tuple[str, ...] = ()) -> None:
         """Write ``rows`` as run ``run_id``'s partition, replacing only that partition."""
         (
@@ -107,8 +129,39 @@ class Warehouse:
             .parquet(self.appends_path(name))
         )
 
-    def write_derived(self, name: str, df: DataFrame, sort_within: list[str] | None = None) -> DataFrame:
-        """Replace a derived table in full and return it as written."""
-        out = df.sortWithinPartitions(*sort_within) if sort_within else df
-        out.write.mode("overwrite").parquet(self.derived_path(name))
-        return self.spark.read.parquet(self.derived_path(name))
+    def write_derived(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a new version of a derived table in full and return it as written.
+
+        Every version has a folder of its own, so a write that fails leaves the ones
+        before it as they are, and so do readers that are still at work on them.
+        """
+        return self._write_version(name, df)[0]
+
+    def _write_version(self, name: str, df: DataFrame) -> tuple[DataFrame, str]:
+        path = os.path.join(self.derived_path(name), f"version-{uuid.uuid4().hex}")
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path), path
+
+    def publish(self, spec: S.TableSpec, df: DataFrame) -> DataFrame:
+        """Write a new version of a derived table, then move its catalog name ``<layer>.<name>`` there in one step."""
+        _, path = self._write_version(spec.name, conform_schema(df, spec.schema))
+        name = catalog_name(self.spark, spec, "EXTERNAL")
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            self.spark.catalog.refreshTable(name)
+        else:
+            self.spark.catalog.createTable(name, path=path, source="parquet", schema=spec.schema)
+        return self.spark.table(name)
+
+    def publish_appended(self, spec: S.TableSpec) -> DataFrame:
+        """Make the snapshot and all load partitions of an append-only table readable as ``<layer>.<name>``."""
+        parts = [
+            (os.path.join(self.read_root, f"{spec.name}.parquet"), self.snapshot(spec.name, spec.schema)),
+            (self.appends_path(spec.name), self.appended(spec.name, spec.schema)),
+        ]
+        columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in spec.schema.fields)
+        selects = [f"SELECT {columns} FROM parquet.`{path}`" for path, rows in parts if rows is not None]
+        name = catalog_name(self.spark, spec, "VIEW")
+        if selects:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(selects)}")
+        return self.spark.table(name)
