@@ -13,6 +13,7 @@ from ledgerlake.functions.text import (
 )
 from ledgerlake.functions.values import (
     coerce_decimal,
+    corrected_date,
     hour_start,
     json_path_or_default,
     json_string_at,
@@ -27,7 +28,7 @@ from ledgerlake.functions.values import (
 __all__ = [
     "NULL_SENTINELS", "blank_to_null", "clean_name", "clean_name_col", "is_blank",
     "normalize_label", "normalize_symbol", "null_sentinel", "trim_unicode",
-    "coerce_decimal", "json_path_or_default", "json_string_at", "parse_object",
+    "coerce_decimal", "corrected_date", "json_path_or_default", "json_string_at", "parse_object",
     "parse_object_array", "stable_id", "strict_date", "hour_start", "seconds_between",
     "timestamp_ntz_literal",
 ]

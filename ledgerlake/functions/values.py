@@ -9,6 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.functions.text import trim_unicode
+
 DECIMAL = T.DecimalType(28, 6)
 
 # Plain decimal notation: sign, digits with optional fraction or a fraction
@@ -39,6 +41,22 @@ def strict_date(c: Column) -> Column:
     return F.when(c.rlike(_DATE), F.try_to_date(c, "yyyy-MM-dd"))
 
 
+def corrected_date(c: Column) -> Column:
+    """A misspelt date as YYYY-MM-DD text, or null when it names no real day.
+
+    Year, month and day may lack zeros (2024-6-30) or dashes (20240630), and white space
+    may stand around them.
+    """
+    parts = F.regexp_extract_all(
+        F.regexp_replace(trim_unicode(c), r"^([0-9]{4})([0-9]{2})([0-9]{2})$", "$1-$2-$3"),
+        F.lit(r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"),
+        F.lit(0),
+    )
+    padded = F.transform(F.split(F.get(parts, F.lit(0)), "-"), lambda x: F.when(F.length(x) < 2, F.lpad(x, 2, "0")).otherwise(x))
+    text = F.array_join(padded, "-")
+    return F.when(strict_date(text).isNotNull(), text)
+
+
 def parse_object(c: Column) -> Column:
     """Parse text holding one JSON object into map<string,string>.
 

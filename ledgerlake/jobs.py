@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas as S
-from ledgerlake.functions import json_path_or_default, stable_id
+from ledgerlake.functions import json_path_or_default, stable_id, strict_date
 from ledgerlake.operators import documents as D
 from ledgerlake.operators import identity as ID
 from ledgerlake.operators import repair as R
 from ledgerlake.operators import reports as RP
 from ledgerlake.operators import screening as SC
 from ledgerlake.operators import tables as T
+from ledgerlake.operators.history import report_versions
 from ledgerlake.plans import loads as L
 from ledgerlake.plans import models as M
 from ledgerlake.plans import pipeline as P
@@ -327,6 +328,20 @@ def fact_financial_metrics_annual(spark: SparkSession, base: str) -> DataFrame:
     return wh.publish(S.FACT_FINANCIAL_METRICS_ANNUAL, fact)
 
 
+def annual_summary_by_fiscal_year_end(spark: SparkSession, base: str) -> DataFrame:
+    """The annual summary by fiscal years that end in each company's own year-end month."""
+    return M.annual_summaries_by_year_end(*[raw_table(spark, base, name) for name in S.RAW_TABLES])
+
+
+def sector_peer_ranking(spark: SparkSession, base: str) -> DataFrame:
+    """Each company's margin, return on assets and growth, ranked in its sector and year."""
+    t = L.now()
+    curated, _ = M.curated_companies(M.stage_companies(raw_table(spark, base, "company_overview")), t)
+    indicators = M.economic_indicators(raw_table(spark, base, "macro_series"), t)
+    fact = M.fact_financial_metrics_annual(_summaries(spark, base), indicators, t)
+    return M.sector_peer_ranking(fact, M.dim_companies(curated, t))
+
+
 def sector_annual_totals(spark: SparkSession, base: str) -> DataFrame:
     """Revenue and net income per sector, reporting currency and year, currencies kept apart."""
     t = L.now()
@@ -446,6 +461,26 @@ def currency_mix_by_year(spark: SparkSession, base: str) -> DataFrame:
     return RP.currency_mix_by_year(raw_table(spark, base, "income_statement"))
 
 
+def refetch_list(spark: SparkSession, base: str) -> DataFrame:
+    """Company documents to fetch first: the latest request failed, or there was none."""
+    return RP.refetch_list(_responses(spark, base))
+
+
+def statement_consistency_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Each company's quarterly statements against each other, with the gaps between them."""
+    return RP.statement_consistency_audit(_parsed(spark, base, S.STATEMENT_ENDPOINTS))
+
+
+def income_statement_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each quarterly income report, with the time in which it was valid."""
+    reports = L.statement_candidates(_parsed(spark, base, (S.ENDPOINT_INCOME,)), S.ENDPOINT_INCOME).rows
+    valid = reports.filter(F.size("reasons") == 0).withColumn("fiscal_date_ending", strict_date(F.col("fiscaldateending")))
+    return report_versions(
+        valid, ["symbol", "fiscal_date_ending"], ["reportedcurrency", *S.INCOME_MEASURES],
+        at="fetched_at", ties=[F.col("response_id"), F.negative("report_index")],
+    )
+
+
 # Whole runs and streams -------------------------------------------------------
 
 
@@ -461,6 +496,24 @@ def warehouse_refresh(spark: SparkSession, base: str) -> DataFrame:
     return P.refresh_warehouse(wh, _responses(spark, base), raw_table(spark, base, "macro_series"), L.new_run_id(), L.now())
 
 
+def data_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """Every table of a refreshed warehouse column by column: type, fill and distinct values."""
+    wh = Warehouse.fresh(spark, base, "refresh")
+    P.refresh_warehouse(wh, _responses(spark, base), raw_table(spark, base, "macro_series"), L.new_run_id(), L.now())
+    return P.describe_warehouse(wh)
+
+
+def annual_summary_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Annual figures that loading the landed responses adds or changes, with the values before."""
+    return P.annual_summary_changes(Warehouse.fresh(spark, base, "changes"), _responses(spark, base), L.new_run_id(), L.now())
+
+
+def replay_quarantined_reports(spark: SparkSession, base: str) -> DataFrame:
+    """Measures of reports that were quarantined for a misspelt period and could be loaded after all."""
+    wh = Warehouse.fresh(spark, base, "replay")
+    return P.replay_quarantined_reports(wh, _responses(spark, base), L.new_run_id(), L.now())
+
+
 def stream_load_income_statement(spark: SparkSession, base: str) -> DataFrame:
     """Income reports loaded from the landing stream, first landed wins; the rows appended."""
     wh = Warehouse.fresh(spark, base, "stream")

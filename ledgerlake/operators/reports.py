@@ -20,7 +20,10 @@ from ledgerlake.functions import (
     trim_unicode,
 )
 from ledgerlake.operators import documents as D
-from ledgerlake.operators.screening import evaluate_once, usable
+from ledgerlake.operators.screening import STATUS_OK, evaluate_once, parse_responses, usable
+
+# Parts among which the responses for one document are shared when they are joined with it.
+PARTS = 16
 
 
 def _delay_seconds() -> Column:
@@ -327,3 +330,95 @@ WITH m AS (
 SELECT e.symbol, last_day(e.month) AS missing_period
 FROM e ANTI JOIN m ON m.symbol = e.symbol AND m.month = e.month
 """
+
+
+def refetch_list(responses: DataFrame) -> DataFrame:
+    """Company documents whose latest request failed or that were never requested.
+
+    Every symbol requested anywhere is looked up at each of the four endpoints. Failures
+    since the last success are counted by joining the responses with one row per document,
+    repeated for several parts, so a symbol requested very often is shared among tasks.
+    """
+    order = F.struct("fetched_at", "response_id")
+    # One row per response without its text; kept, as the bodies would be parsed again for the count.
+    seen = (
+        parse_responses(responses, keep_doc=False)
+        .select("endpoint", normalize_symbol(F.col("requested_symbol")).alias("symbol"), "response_id", "fetched_at", "status")
+        .dropDuplicates(["response_id"])
+        .checkpoint()
+    )
+    latest = seen.groupBy("endpoint", "symbol").agg(
+        F.max_by("status", order).alias("status"),
+        F.max("fetched_at").alias("last_fetched_at"),
+        F.max(F.when(F.col("status") == STATUS_OK, order)).alias("_last_ok"),
+    )
+    wanted = (
+        seen.select("symbol").distinct()
+        .select("symbol", F.explode(F.array(*[F.lit(e) for e in S.ENDPOINTS])).alias("endpoint"))
+        .join(latest, ["endpoint", "symbol"], "left")
+        .filter(F.col("status").isNull() | (F.col("status") != STATUS_OK))
+    )
+    parts = wanted.select("endpoint", "symbol", "_last_ok", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("_part"))
+    failed = (
+        seen.withColumn("_part", F.pmod(F.xxhash64("response_id"), F.lit(PARTS)).cast("int"))
+        .join(parts, ["endpoint", "symbol", "_part"])
+        .filter(F.col("_last_ok").isNull() | (order > F.col("_last_ok")))
+        .groupBy("endpoint", "symbol").agg(F.count("*").alias("n_failed"))
+    )
+    return wanted.join(failed, ["endpoint", "symbol"], "left").select(
+        "endpoint",
+        "symbol",
+        F.coalesce("status", F.lit("never_requested")).alias("status"),
+        "last_fetched_at",
+        F.col("_last_ok.fetched_at").alias("last_ok_at"),
+        F.coalesce("n_failed", F.lit(0)).alias("n_failed"),
+    )
+
+
+# What each statement adds to the comparison: result column and report key.
+_CONSISTENCY_FIELDS = {
+    S.ENDPOINT_BALANCE: {
+        "total_assets": "totalAssets", "total_liabilities": "totalLiabilities", "total_equity": "totalShareholderEquity",
+    },
+    S.ENDPOINT_INCOME: {"net_income": "netIncome"},
+    S.ENDPOINT_CASH_FLOW: {"cash_flow_net_income": "netIncome"},
+}
+
+
+def statement_consistency_audit(parsed: DataFrame) -> DataFrame:
+    """Assets against liabilities and equity, and net income of the income against the cash-flow statement.
+
+    Uses each company's latest usable document of every statement. A quarter found in
+    any of the three gives a row. Documents are cut down to the compared figures before the
+    latest is chosen, and are aligned by one aggregate per company and quarter.
+    """
+    fields = {name: (endpoint, key) for endpoint, found in _CONSISTENCY_FIELDS.items() for name, key in found.items()}
+    figures = F.transform(
+        "reports",
+        lambda r, i: F.struct(
+            strict_date(r["fiscalDateEnding"]).alias("fiscal_date_ending"),
+            i.alias("place"),
+            *[F.when(F.col("endpoint") == e, coerce_decimal(r[key])).alias(name) for name, (e, key) in fields.items()],
+        ),
+    )
+    documents = usable(parsed, S.STATEMENT_ENDPOINTS).select(
+        "endpoint", normalize_symbol(F.col("requested_symbol")).alias("symbol"), "fetched_at", "response_id", figures.alias("figures")
+    )
+    latest = documents.groupBy("endpoint", "symbol").agg(
+        F.max_by("figures", F.struct("fetched_at", "response_id")).alias("figures")
+    )
+    quarters = latest.select("endpoint", "symbol", F.inline("figures")).filter(F.col("fiscal_date_ending").isNotNull())
+
+    def first(name: str, endpoint: str):
+        # A struct keeps a null of the first report from being passed over.
+        place = F.when(F.col("endpoint") == endpoint, F.col("place"))
+        return F.min_by(F.struct(name), place)[name].alias(name)
+
+    aligned = quarters.groupBy("symbol", "fiscal_date_ending").agg(*[first(name, e) for name, (e, _) in fields.items()])
+    balance_gap = F.col("total_assets") - F.col("total_liabilities") - F.col("total_equity")
+    return aligned.select(
+        "symbol", "fiscal_date_ending", "total_assets", "total_liabilities", "total_equity",
+        balance_gap.cast("decimal(38,6)").alias("balance_gap"),
+        "net_income", "cash_flow_net_income",
+        (F.col("net_income") - F.col("cash_flow_net_income")).cast("decimal(38,6)").alias("net_income_gap"),
+    )

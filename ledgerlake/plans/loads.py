@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from ledgerlake import schemas as S
 from ledgerlake.functions import (
     coerce_decimal,
+    corrected_date,
     is_blank,
     stable_id,
     strict_date,
@@ -161,6 +162,18 @@ def rejected_rows(c: Candidates) -> DataFrame:
     return c.rows.filter(F.size("reasons") > 0).dropDuplicates(c.ids)
 
 
+def corrected_candidates(c: Candidates) -> Candidates:
+    """Statement candidates rejected only for a misspelt period, with the period corrected.
+
+    Those whose period names no real day are left out.
+    """
+    rows = c.rows.filter(F.col("reasons") == F.array(F.lit("date_invalid"))).withColumn(
+        "fiscaldateending", corrected_date(F.col("fiscaldateending"))
+    )
+    rows = rows.filter(F.col("fiscaldateending").isNotNull()).withColumn("reasons", statement_reasons())
+    return Candidates(c.spec, rows, c.order, c.ids)
+
+
 def first_per_key(c: Candidates) -> DataFrame:
     """The first constraint-passing candidate of each key, as table columns plus its order."""
     valid = c.rows.filter(F.size("reasons") == 0)
@@ -290,6 +303,16 @@ class KeyedLoad:
         self.warehouse.append_run(QUARANTINE, rows.withColumn("table", F.col("table_name")), self.run_id, ("table",))
         self._mark("quarantine")
 
+    def replay(self, run_id: str) -> DataFrame:
+        """Append this load's rejected reports whose period was only misspelt, as a load run of their own.
+
+        Keys that are stored by then are refused as in any load, so a second replay appends
+        nothing. Quarantined rows stay as a record. Returns the rows appended.
+        """
+        again = KeyedLoad(self.warehouse, self.spec, corrected_candidates(self.candidates), run_id, self.run_time)
+        again.append()
+        return again.accepted()
+
     def append(self) -> None:
         """Write the run's accepted rows to its load partition of the raw table."""
         if self.done("append"):

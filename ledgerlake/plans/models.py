@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas as S
@@ -21,6 +21,7 @@ from ledgerlake.functions import (
     null_sentinel,
     strict_date,
     timestamp_ntz_literal,
+    trim_unicode,
 )
 from ledgerlake.operators.screening import evaluate_once, usable
 
@@ -102,6 +103,83 @@ def annual_summaries(
     )
 
 
+def summary_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Company-years of ``after`` that ``before`` lacks or has with other figures, with both values of each.
+
+    Nulls equal each other. Averages differ only beyond a relative 1e-9, as their last digits
+    depend on the order of summation.
+    """
+    keys = ["company_symbol", "fiscal_year"]
+    measures = [c for c in after.columns if c not in keys]
+    old = before.select(*keys, F.lit(True).alias("_known"), *[F.col(m).alias(f"previous_{m}") for m in measures])
+
+    def differs(m: str) -> Column:
+        a, b = F.col(m), F.col(f"previous_{m}")
+        if m != "avg_total_assets":
+            return ~a.eqNullSafe(b)
+        apart = F.abs(a - b) > 1e-9 * F.greatest(F.abs(a), F.abs(b))
+        return (a.isNull() != b.isNull()) | F.coalesce(apart, F.lit(False))
+
+    changed = differs(measures[0])
+    for m in measures[1:]:
+        changed = changed | differs(m)
+    change = F.when(F.col("_known").isNull(), "new").when(changed, "changed")
+    return (
+        after.join(old, keys, "left").withColumn("change", change).filter(F.col("change").isNotNull())
+        .select(*keys, "change", *[c for m in measures for c in (m, f"previous_{m}")])
+    )
+
+
+MONTHS = "january february march april may june july august september october november december".split()
+
+
+def annual_summaries_by_year_end(
+    companies: DataFrame, income: DataFrame, balance: DataFrame, cash_flow: DataFrame
+) -> DataFrame:
+    """The annual summary by fiscal years that end in the company's own year-end month.
+
+    The month is the profile's ``fiscalyearend``, December where it names none. All three
+    statements are summed by calendar month first, so at most one row a month meets the profile.
+    """
+    sources = {"revenue": "totalrevenue", "net_income": "netincome", "assets": "totalassets", "cash_flow": "operatingcashflow"}
+    every = None
+    for statement in (income, balance, cash_flow):
+        rows = statement.select(
+            "symbol",
+            F.trunc(strict_date(F.col("fiscaldateending")), "month").alias("month"),
+            F.lit(statement is income).alias("is_income"),
+            *[
+                (F.col(column) if column in statement.columns else F.lit(None).cast(S.DECIMAL)).alias(name)
+                for name, column in sources.items()
+            ],
+        ).filter(F.col("month").isNotNull())
+        every = rows if every is None else every.unionByName(rows)
+    monthly = every.groupBy("symbol", "month").agg(
+        F.bool_or("is_income").alias("has_income"),
+        F.count("assets").alias("n_assets"),
+        *[F.sum(name).alias(name) for name in sources],
+    )
+    last_month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.lower(trim_unicode(F.col("fiscalyearend"))))
+    ends = companies.select("symbol", F.coalesce(F.nullif(last_month, F.lit(0)), F.lit(12)).alias("last_month"))
+    months_left = F.pmod(F.col("last_month") - F.month("month"), F.lit(12)).cast("int")
+    return (
+        monthly.join(ends, "symbol")
+        .groupBy("symbol", F.last_day(F.add_months("month", months_left)).alias("fiscal_year_end"))
+        .agg(
+            F.bool_or("has_income").alias("has_income"),
+            F.sum("revenue").alias("annual_revenue"),
+            F.sum("net_income").alias("annual_net_income"),
+            F.try_divide(F.sum("assets").cast("double"), F.sum("n_assets")).alias("avg_total_assets"),
+            F.sum("cash_flow").alias("annual_operating_cash_flow"),
+        )
+        .filter("has_income")
+        .select(
+            F.col("symbol").alias("company_symbol"), F.year("fiscal_year_end").alias("fiscal_year"), "fiscal_year_end",
+            "annual_revenue", "annual_net_income", "avg_total_assets", "annual_operating_cash_flow",
+        )
+    )
+
+
 def stage_companies(companies: DataFrame) -> DataFrame:
     """The cleaned company view: eleven columns, normalized sector and industry labels."""
     return companies.select(
@@ -284,6 +362,60 @@ def sector_annual_totals(dim: DataFrame, summaries: DataFrame) -> DataFrame:
     )
 
 
+# Ranges of values in which peers are ranked by themselves; the arc tangent keeps their order.
+_RANGES = 1000
+
+
+def sector_peer_ranking(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """Each company-year's margin, return on assets and revenue growth, and its ranks in its sector and year.
+
+    Ratios with a missing part or a divisor that is not above zero are null and have no
+    rank; equal ratios share one. Companies without a sector are peers of each other. A rank is
+    the number of peers in higher ranges of values plus the rank within the range, so a
+    sector with most companies is ranked by many tasks.
+    """
+    group = ["company_sector", "fiscal_year"]
+    key = ["company_symbol", "fiscal_year"]
+    by_year = Window.partitionBy("company_symbol").orderBy("fiscal_year")
+    previous = F.when(F.lag("fiscal_year").over(by_year) == F.col("fiscal_year") - 1, F.lag("total_revenue").over(by_year))
+
+    def ratio(a: Column, b: Column) -> Column:
+        return F.when(b > 0, a.cast("double") / b.cast("double"))
+
+    rows = fact.withColumn("_previous", previous).join(dim.select("company_symbol", "company_sector"), "company_symbol").select(
+        *key,
+        "company_sector",
+        ratio(F.col("net_income"), F.col("total_revenue")).alias("net_margin"),
+        ratio(F.col("net_income"), F.col("total_assets")).alias("return_on_assets"),
+        (ratio(F.col("total_revenue"), F.col("_previous")) - 1).alias("revenue_growth"),
+    )
+    ratios = rows.columns[3:]
+    long = rows.unpivot([*key, "company_sector"], ratios, "ratio", "value").filter("value IS NOT NULL")
+    long = long.withColumn("range", F.floor(F.atan("value") * _RANGES))
+    counts = long.groupBy("ratio", *group, "range").agg(F.count("*").alias("n"))
+    downward = Window.partitionBy("ratio", *group).orderBy(F.desc("range")).rowsBetween(Window.unboundedPreceding, -1)
+    higher = counts.select(
+        "ratio", F.col("fiscal_year").alias("_year"), F.col("company_sector").alias("_sector"), F.col("range").alias("_range"),
+        F.coalesce(F.sum("n").over(downward), F.lit(0)).alias("higher"),
+    )
+    in_range = Window.partitionBy("ratio", *group, "range").orderBy(F.desc("value"))
+    ranked = long.withColumn("place", F.rank().over(in_range)).withColumnRenamed("ratio", "_ratio").join(
+        higher,
+        (F.col("_ratio") == F.col("ratio")) & (F.col("fiscal_year") == F.col("_year"))
+        & F.col("company_sector").eqNullSafe(F.col("_sector")) & (F.col("range") == F.col("_range")),
+    )
+    ranks = ranked.groupBy(*key).agg(
+        *[F.max(F.when(F.col("ratio") == r, F.col("higher") + F.col("place"))).cast("int").alias(f"{r}_rank") for r in ratios]
+    )
+    peers = rows.groupBy(F.col("company_sector").alias("_sector"), F.col("fiscal_year").alias("_year")).agg(
+        F.count("*").alias("n_peers")
+    )
+    same_group = F.col("company_sector").eqNullSafe(F.col("_sector")) & (F.col("fiscal_year") == F.col("_year"))
+    return rows.join(peers, same_group).join(ranks, key, "left").select(
+        *key, "company_sector", "n_peers", *[c for r in ratios for c in (r, f"{r}_rank")]
+    )
+
+
 # Reference SQL (DuckDB dialect) of the models whose result is fully fixed by
 # the raw tables, used to test them.  A valid period is exact YYYY-MM-DD text
 # naming a real day.

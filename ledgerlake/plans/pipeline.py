@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas as S
-from ledgerlake.functions import stable_id, timestamp_ntz_literal
+from ledgerlake.functions import stable_id, strict_date, timestamp_ntz_literal
 from ledgerlake.operators import quality as Q
+from ledgerlake.operators.catalog import describe_columns
 from ledgerlake.operators.screening import parse_responses
 from ledgerlake.plans import loads as L
 from ledgerlake.plans import models as M
@@ -28,6 +29,11 @@ from ledgerlake.sources.warehouse import Warehouse, catalog_name, path_exists
 log = logging.getLogger(__name__)
 
 STAGED_VIEW = "stg_companies"
+# The tables that report users find in the data catalog.
+CATALOG_TABLES = (
+    *S.RAW_TABLES.values(), S.CURATED_COMPANIES, S.FINANCIAL_REPORTS_ANNUAL, S.ECONOMIC_INDICATORS,
+    S.DIM_COMPANIES, S.DIM_DATE, S.FACT_FINANCIAL_METRICS_ANNUAL, S.ANNUAL_SUMMARIES,
+)
 
 
 def publish_annual_summaries(warehouse: Warehouse, summary: DataFrame) -> DataFrame:
@@ -191,3 +197,66 @@ def refresh_warehouse(
     return warehouse.publish(
         S.FACT_FINANCIAL_METRICS_ANNUAL, M.fact_financial_metrics_annual(summary, indicators, run_time)
     )
+
+
+def replay_quarantined_reports(
+    warehouse: Warehouse, responses: DataFrame, run_id: str, run_time: _dt.datetime
+) -> DataFrame:
+    """Run the statement loads, then load the reports they rejected for a misspelt period only.
+
+    Returns the measures recovered: ``table_name, symbol, fiscaldateending, reportedcurrency,
+    metric_name, metric_value``.
+    """
+    keys = ["symbol", "fiscaldateending", "reportedcurrency"]
+    recovered = None
+    for endpoint in S.STATEMENT_ENDPOINTS:
+        load = L.statement_load(warehouse, responses, endpoint, run_id, run_time)
+        load.run()
+        rows = load.replay(f"{run_id}-replay")
+        measures = [c for c in rows.columns if c not in (*keys, "_load_timestamp")]
+        long = rows.unpivot(keys, measures, "metric_name", "metric_value").filter("metric_value IS NOT NULL")
+        long = long.select(F.lit(load.spec.name).alias("table_name"), "*")
+        recovered = long if recovered is None else recovered.unionByName(long)
+    return recovered
+
+
+def annual_summary_changes(
+    warehouse: Warehouse, responses: DataFrame, run_id: str, run_time: _dt.datetime
+) -> DataFrame:
+    """Load the responses and report which annual figures this adds or changes.
+
+    Only company-years that new rows touch are summed again, before and after: those of new
+    statement rows, and all years of companies whose profile is new.
+    """
+    load_raw_tables(warehouse, responses, run_id, run_time)
+
+    def year(df: DataFrame) -> DataFrame:
+        return df.select("symbol", F.year(strict_date(F.col("fiscaldateending"))).alias("_year"))
+
+    new = {spec.name: warehouse.run_rows(spec.name, spec.schema, run_id) for spec in S.RAW_TABLES.values()}
+    companies, *statements = S.RAW_TABLES.values()
+    income = warehouse.raw(S.INCOME_STATEMENT.name, S.INCOME_STATEMENT.schema)
+    touched = year(income.join(new[companies.name].select("symbol"), "symbol", "left_semi"))
+    for spec in statements:
+        touched = touched.unionByName(year(new[spec.name]))
+    touched = touched.distinct().checkpoint()
+
+    def summary(exclude_run: str | None) -> DataFrame:
+        tables = [warehouse.raw(spec.name, spec.schema, exclude_run) for spec in S.RAW_TABLES.values()]
+        wanted = [
+            df.withColumn("_year", F.year(strict_date(F.col("fiscaldateending")))).join(touched, ["symbol", "_year"], "left_semi")
+            for df in tables[1:]
+        ]
+        return M.annual_summaries(tables[0], *wanted)
+
+    return M.summary_changes(summary(run_id), summary(None))
+
+
+def describe_warehouse(warehouse: Warehouse) -> DataFrame:
+    """Every published raw, curated and star-schema table column by column, but for load and processing times."""
+    described = None
+    for spec in CATALOG_TABLES:
+        table = warehouse.spark.table(f"{spec.layer}.{spec.name}")
+        columns = describe_columns(table, spec.name, ("_load_timestamp", "_loaded_at", "_processed_at"))
+        described = columns if described is None else described.unionByName(columns)
+    return described

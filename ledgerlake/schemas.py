@@ -19,6 +19,7 @@ ENDPOINT_INCOME = "INCOME_STATEMENT"
 ENDPOINT_BALANCE = "BALANCE_SHEET"
 ENDPOINT_CASH_FLOW = "CASH_FLOW"
 STATEMENT_ENDPOINTS = (ENDPOINT_INCOME, ENDPOINT_BALANCE, ENDPOINT_CASH_FLOW)
+ENDPOINTS = (ENDPOINT_OVERVIEW, *STATEMENT_ENDPOINTS)
 
 # Landed provider responses, as the landing table stores them.
 LANDED_RESPONSES = T.StructType(
