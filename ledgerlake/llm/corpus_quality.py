@@ -27,17 +27,15 @@ REACH = 3  # a filter covers REACH * STEP bytes
 BYTE_SIZE, FILTERS, HIDDEN = 8, 32, 16
 THRESHOLD = 0.3
 TRAINING_DOCUMENTS = 3000
-TRAINING_CHUNKS = 6
 TRAINING_STEPS = 1200
 FOLDS = 5
 
 
-def chunk_bytes(texts: list[str], most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+def chunk_bytes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Cut texts into chunks: a row of ``CHUNK`` bytes each, and the number of chunks of every text.
 
     Chunks begin every ``ADVANCE`` bytes, and the last one ends with its text.
-    Texts shorter than a chunk are filled up with zero bytes. With ``most``, at
-    most so many chunks are taken of a text, spread evenly over it.
+    Texts shorter than a chunk are filled up with zero bytes.
     """
     coded = [(text or "").encode() for text in texts]
     starts = []
@@ -46,8 +44,6 @@ def chunk_bytes(texts: list[str], most: int | None = None) -> tuple[np.ndarray,
         if len(data) < CHUNK:
             coded[i] = data = data.ljust(CHUNK, b"\0")
         first = np.append(np.arange(0, len(data) - CHUNK, ADVANCE), len(data) - CHUNK)
-        if most and len(first) > most:
-            first = first[np.linspace(0, len(first) - 1, most).astype(int)]
         starts.append(base + first)
         base += len(data)
     windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(b"".join(coded), np.uint8), CHUNK)
@@ -158,14 +154,14 @@ def train_quality(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_
     """Train a network on labelled documents that are not held out.
 
     ``labels`` has ``doc_id, quality``. At most ``documents`` labels are used, the
-    first by a hash of their ids, and at most ``TRAINING_CHUNKS`` chunks of each
-    text, so the driver receives at most 9 MB by default. Null labels are passed over.
+    first by a hash of their ids. The driver receives their whole texts: at 3 KB a text,
+    12 MB by default. Null labels are passed over.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for text, quality in zip(batch["text"], batch["quality"], strict=True):
-                chunks, _ = chunk_bytes([text], TRAINING_CHUNKS)
+                chunks, _ = chunk_bytes([text])
                 yield pd.DataFrame({"quality": [quality], "chunks": [chunks.tobytes()]})
 
     usable = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).filter(
