@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.staging import new_folder, read_corpus_table, stage
 
 END_ID = 2
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 300_000
 CACHED_LENGTH = 40  # longer pieces are not remembered, which bounds the memory
 NULL_ID = -(2**63)
 # Byte-level vocabularies write each byte as a printable character: itself, or
