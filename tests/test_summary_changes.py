@@ -76,3 +76,12 @@ def test_statements_are_aligned_where_any_lacks_a_quarter(spark):
         "2024-09-30": [None] * 7,
         "2024-12-31": [None, None, None, None, None, 5, None],
     }
+
+
+def test_metric_names_that_clean_alike_give_one_row(spark):
+    report = {"fiscalDateEnding": "2024-12-31", "net Income": "None", "net_income": "2", "Net_Income": "3", "ebit": "4"}
+    body = json.dumps({"symbol": "AAA", "annualReports": [report], "quarterlyReports": [{"fiscalDateEnding": "2024-12-31"}]})
+    row = (1, "INCOME_STATEMENT", "AAA", "run-1", T0, T0, 200, body)
+    parsed = parse_responses(spark.createDataFrame([row], S.LANDED_RESPONSES), annual=True)
+    got = sorted((r["metric_name"], int(r["metric_value"])) for r in M.financial_reports_annual(parsed, T0).collect())
+    assert got == [("ebit", 4), ("net_income", 2)]
