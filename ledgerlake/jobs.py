@@ -471,6 +471,11 @@ def statement_consistency_audit(spark: SparkSession, base: str) -> DataFrame:
     return RP.statement_consistency_audit(_parsed(spark, base, S.STATEMENT_ENDPOINTS))
 
 
+def solvency_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Each company's latest equity ratio, its change over a year and how long it has been falling."""
+    return RP.solvency_trend(_parsed(spark, base, (S.ENDPOINT_BALANCE,)))
+
+
 def income_statement_history(spark: SparkSession, base: str) -> DataFrame:
     """Every version of each quarterly income report, with the time in which it was valid."""
     reports = L.statement_candidates(_parsed(spark, base, (S.ENDPOINT_INCOME,)), S.ENDPOINT_INCOME).rows

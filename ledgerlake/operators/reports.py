@@ -422,3 +422,53 @@ def statement_consistency_audit(parsed: DataFrame) -> DataFrame:
         "net_income", "cash_flow_net_income",
         (F.col("net_income") - F.col("cash_flow_net_income")).cast("decimal(38,6)").alias("net_income_gap"),
     )
+
+
+def solvency_trend(parsed: DataFrame) -> DataFrame:
+    """Each company's latest equity ratio, its change over a year and for how many quarters it has fallen.
+
+    Uses the latest usable balance sheet. A quarter without equity, or with assets that are not
+    above zero, counts as missing, and of several reports in one month the first counts. A
+    company's ratios, one a month at most, are held in a map and looked up from there.
+    """
+    quarters = F.transform(
+        "reports",
+        lambda r, i: F.struct(
+            strict_date(r["fiscalDateEnding"]).alias("period"),
+            i.alias("place"),
+            coerce_decimal(r["totalShareholderEquity"]).cast("double").alias("equity"),
+            coerce_decimal(r["totalAssets"]).cast("double").alias("assets"),
+        ),
+    )
+    latest = (
+        usable(parsed, [S.ENDPOINT_BALANCE])
+        .select(normalize_symbol(F.col("requested_symbol")).alias("symbol"), "fetched_at", "response_id", quarters.alias("quarters"))
+        .groupBy("symbol").agg(F.max_by("quarters", F.struct("fetched_at", "response_id")).alias("quarters"))
+        .select("symbol", F.inline("quarters")).filter(F.col("period").isNotNull())
+    )
+    month = F.year("period") * 12 + F.month("period")
+    monthly = latest.groupBy("symbol", month.alias("month")).agg(
+        F.min_by(F.struct("period", "equity", "assets"), "place").alias("q")
+    )
+    ratios = monthly.select(
+        "symbol", "month", "q.period", F.when(F.col("q.assets") > 0, F.col("q.equity") / F.col("q.assets")).alias("ratio")
+    ).filter(F.col("ratio").isNotNull())
+    by_symbol = ratios.groupBy("symbol").agg(
+        F.max(F.struct("month", "period", "ratio")).alias("last"),
+        F.map_from_entries(F.collect_list(F.struct("month", "ratio"))).alias("ratios"),
+    )
+
+    def before(months):
+        return F.try_element_at("ratios", (F.col("last.month") - months).cast("int"))
+
+    # The first quarter, going back, that did not fall; the earliest one never did.
+    steady = F.filter(
+        F.sequence(F.lit(0), F.size("ratios")), lambda k: ~F.coalesce(before(3 * k) < before(3 * k + 3), F.lit(False))
+    )
+    return by_symbol.select(
+        "symbol",
+        F.col("last.period").alias("latest_period"),
+        F.col("last.ratio").alias("equity_ratio"),
+        (F.col("last.ratio") - before(F.lit(12))).alias("year_change"),
+        steady[0].cast("int").alias("falling_quarters"),
+    )

@@ -6,7 +6,7 @@ import os
 import tempfile
 
 from ledgerlake import schemas as S
-from ledgerlake.operators.reports import statement_consistency_audit
+from ledgerlake.operators.reports import solvency_trend, statement_consistency_audit
 from ledgerlake.operators.screening import parse_responses
 from ledgerlake.plans import loads as L
 from ledgerlake.plans import models as M
@@ -85,3 +85,18 @@ def test_metric_names_that_clean_alike_give_one_row(spark):
     parsed = parse_responses(spark.createDataFrame([row], S.LANDED_RESPONSES), annual=True)
     got = sorted((r["metric_name"], int(r["metric_value"])) for r in M.financial_reports_annual(parsed, T0).collect())
     assert got == [("ebit", 4), ("net_income", 2)]
+
+
+def test_solvency_trend_counts_falling_quarters(spark):
+    def trend(*quarters):
+        reports = [{"fiscalDateEnding": d, "totalShareholderEquity": e, "totalAssets": a} for d, e, a in quarters]
+        rows = [_response(1, "BALANCE_SHEET", reports)]
+        got = solvency_trend(parse_responses(spark.createDataFrame(rows, S.LANDED_RESPONSES))).collect()
+        return [(str(r[1]), *[None if v is None else round(v, 6) for v in r[2:]]) for r in got]
+
+    year = [("2024-12-31", "10", "100"), ("2024-09-30", "20", "100"), ("2024-06-30", "30", "100"), ("2024-03-31", "25", "100")]
+    assert trend(*year, ("2023-12-31", "40", "100")) == [("2024-12-31", 0.1, -0.3, 2)]
+    assert trend(("2025-03-31", None, "5"), ("2024-12-30", "15", "100"), *year) == [("2024-12-30", 0.15, None, 2)]
+    assert trend(year[0], year[2], year[3]) == [("2024-12-31", 0.1, None, 0)]
+    assert trend(("2024-12-31", "3", "30"), ("2024-09-30", "6", "30")) == [("2024-12-31", 0.1, None, 1)]
+    assert trend(("2024-12-31", "3", "0"), ("2024-2-30", "6", "30")) == []
