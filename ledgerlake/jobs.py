@@ -171,6 +171,14 @@ def company_identity_groups(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def company_master_records(spark: SparkSession, base: str) -> DataFrame:
+    """One master record per filer from all its symbols and profiles, naming the fields in dispute."""
+    companies = raw_table(spark, base, "company_overview")
+    responses, parsed = _responses(spark, base), _parsed(spark, base, (S.ENDPOINT_OVERVIEW,))
+    groups = ID.company_identity_groups(companies, responses, parsed)
+    return ID.company_master_records(groups, companies, responses, D.flatten_profiles(parsed))
+
+
 # Keyed loads ---------------------------------------------------------------
 
 
@@ -519,6 +527,20 @@ def replay_quarantined_reports(spark: SparkSession, base: str) -> DataFrame:
     return P.replay_quarantined_reports(wh, _responses(spark, base), L.new_run_id(), L.now())
 
 
+def compact_raw_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Load the responses period by period, merge the partitions this leaves, and read the raw income table."""
+    wh = Warehouse.fresh(spark, base, "compact")
+    P.load_history(wh, _responses(spark, base), L.new_run_id(), L.now())
+    P.compact_raw_tables(wh)
+    return wh.raw(S.INCOME_STATEMENT.name, S.INCOME_STATEMENT.schema)
+
+
+def annual_figure_lineage(spark: SparkSession, base: str) -> DataFrame:
+    """Every quarterly value behind the annual summary, with its response and ingestion run."""
+    wh = Warehouse.fresh(spark, base, "lineage")
+    return P.annual_figure_lineage(wh, _responses(spark, base), L.new_run_id(), L.now())
+
+
 def stream_load_income_statement(spark: SparkSession, base: str) -> DataFrame:
     """Income reports loaded from the landing stream, first landed wins; the rows appended."""
     wh = Warehouse.fresh(spark, base, "stream")

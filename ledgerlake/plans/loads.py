@@ -186,9 +186,12 @@ def first_per_key(c: Candidates) -> DataFrame:
 
 def accepted_rows(c: Candidates, stored: DataFrame) -> DataFrame:
     """First candidate of each key not yet stored, in table column order (no timestamp)."""
+    return _new_rows(c, stored).select(*c.value_columns)
+
+
+def _new_rows(c: Candidates, stored: DataFrame) -> DataFrame:
     keys = list(c.spec.key)
-    new = first_per_key(c).join(stored.select(*keys), keys, "left_anti")
-    return new.select(*c.value_columns)
+    return first_per_key(c).join(stored.select(*keys), keys, "left_anti")
 
 
 def key_conflicts(c: Candidates, stored: DataFrame) -> DataFrame:
@@ -318,7 +321,8 @@ class KeyedLoad:
         if self.done("append"):
             return
         ts = timestamp_ntz_literal(self.run_time).alias("_load_timestamp")
-        accepted = accepted_rows(self.candidates, self.stored()).select("*", ts)
+        new = _new_rows(self.candidates, self.stored())
+        accepted = new.select(*self.candidates.value_columns, ts, "response_id")
         self.warehouse.append_run(self.spec.name, accepted, self.run_id)
         self._mark("append")
 

@@ -167,6 +167,39 @@ def full_refresh(
     return RefreshResult(publish_annual_summaries(warehouse, summary), logged, not failed)
 
 
+def load_history(
+    warehouse: Warehouse, responses: DataFrame, run_id: str, run_time: _dt.datetime, periods: int = 3
+) -> None:
+    """Load a long history of responses in several runs, the oldest fetches first, as daily runs would have.
+
+    The runs hold about equally many responses. As a key's first fetch wins, the raw tables
+    get the same rows as from one run. Responses without a fetch time come first.
+    """
+    shares = [i / periods for i in range(1, periods)]
+    cuts = responses.agg(F.percentile_approx("fetched_at", shares)).first()[0] or []
+    # How many cuts a response was fetched after: 0 for the first period.
+    period = sum((F.coalesce(F.col("fetched_at") > timestamp_ntz_literal(c), F.lit(False)).cast("int") for c in cuts), F.lit(0))
+    for i in range(len(cuts) + 1):
+        load_raw_tables(warehouse, responses.filter(period == i), f"{run_id}-{i}", run_time)
+
+
+def compact_raw_tables(warehouse: Warehouse) -> dict[str, list[str]]:
+    """Merge the small partitions that loads have left in the raw tables; returns the merged runs by table.
+
+    Readers are not disturbed, and the next refresh moves the published names to the merged files.
+    """
+    return {spec.name: warehouse.compact(spec) for spec in S.RAW_TABLES.values()}
+
+
+def annual_figure_lineage(
+    warehouse: Warehouse, responses: DataFrame, run_id: str, run_time: _dt.datetime
+) -> DataFrame:
+    """Refresh the annual summary and trace its figures to quarters, responses and ingestion runs."""
+    summary = full_refresh(warehouse, responses, run_id, run_time).summary
+    tables = {name: warehouse.raw(name, S.RAW_TABLES[name].load_schema) for name in M.SUMMARY_MEASURES}
+    return M.annual_figure_lineage(summary, tables, responses)
+
+
 def refresh_warehouse(
     warehouse: Warehouse,
     responses: DataFrame,

@@ -102,6 +102,11 @@ class TableSpec:
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
+    @property
+    def load_schema(self) -> T.StructType:
+        """The columns of a keyed load's partitions: the table's, and the response that each row came from."""
+        return T.StructType([*self.schema.fields, T.StructField("response_id", T.LongType())])
+
 
 def _struct(cols: list[tuple[str, T.DataType]]) -> T.StructType:
     return T.StructType([T.StructField(n, t) for n, t in cols])

@@ -10,6 +10,15 @@ Derived tables are written whole, each version into a new folder under
 
 In production both roots are the same folder; tests read a read-only
 snapshot and write into a fresh folder.
+
+Daily loads leave many small partitions.  ``Warehouse.compact`` copies those that
+no merge holds yet into a few large files under ``<name>.merged/merge=<id>/`` and
+then adds one line to the log ``<name>.merges``, which names the load runs copied.
+Readers take a run's rows from the merge that the log names, or else from the
+run's own partition, so they see each row once before, during and after.  Each row
+is copied once in its life.  Load partitions stay for readers still at work on
+them; a retention job of your own may delete those that ``merged_runs`` lists, and
+publish the table's name again.
 """
 
 from __future__ import annotations
@@ -29,6 +38,16 @@ from ledgerlake.session import shared_dir
 from ledgerlake.sources.tables import read_stored, read_table
 
 LOAD_RUN = "load_run"
+MERGE = "merge"
+_MERGE_LOG = T.StructType([T.StructField(MERGE, T.StringType()), T.StructField("runs", T.ArrayType(T.StringType()))])
+
+
+def _with(schema: T.StructType, *names: str) -> T.StructType:
+    return T.StructType([*schema.fields, *[T.StructField(n, T.StringType()) for n in names]])
+
+
+def _sql_list(values: list[str]) -> str:
+    return ", ".join("'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'" for v in values)
 
 
 def path_exists(spark: SparkSession, path: str, schema: T.StructType | None = None) -> bool:
@@ -82,21 +101,81 @@ class Warehouse:
         return read_table(self.spark, self.read_root, name, schema)
 
     def appended(self, name: str, schema: T.StructType, exclude_run: str | None = None) -> DataFrame | None:
-        path = self.appends_path(name)
-        full = T.StructType(list(schema.fields) + [T.StructField(LOAD_RUN, T.StringType())])
-        if not path_exists(self.spark, path, full):
+        df = self._by_run(name, schema)
+        if df is None:
             return None
-        df = self.spark.read.schema(full).parquet(path)
         if exclude_run is not None:
             df = df.filter(F.col(LOAD_RUN) != exclude_run)
         return df.select(*schema.fieldNames())
 
+    def _by_run(self, name: str, schema: T.StructType) -> DataFrame | None:
+        """The rows of every load run with the run's id, from its merge if there is one."""
+        merges = self._merges(name)
+        loads = self._load_partitions(name, schema)
+        if not merges:
+            return loads
+        merged = self.spark.read.schema(_with(schema, LOAD_RUN, MERGE)).parquet(self._merged_path(name))
+        merged = merged.filter(F.col(MERGE).isin(list(merges))).drop(MERGE)
+        if loads is None:
+            return merged
+        return merged.unionByName(loads.filter(~F.col(LOAD_RUN).isin(self.merged_runs(name))))
+
+    def _load_partitions(self, name: str, schema: T.StructType) -> DataFrame | None:
+        path, full = self.appends_path(name), _with(schema, LOAD_RUN)
+        return self.spark.read.schema(full).parquet(path) if path_exists(self.spark, path, full) else None
+
+    def _merged_path(self, name: str) -> str:
+        return os.path.join(self.write_root, f"{name}.merged")
+
+    def _merges(self, name: str) -> dict[str, list[str]]:
+        """The merges in use with their load runs: a few words for each load, however large.
+
+        Of merges that ran at the same time and share runs, only the first by id is used.
+        """
+        path = os.path.join(self.write_root, f"{name}.merges")
+        if not path_exists(self.spark, path, _MERGE_LOG):
+            return {}
+        used: dict[str, list[str]] = {}
+        seen: set[str] = set()
+        for merge, runs in sorted(map(tuple, self.spark.read.schema(_MERGE_LOG).parquet(path).collect())):
+            if seen.isdisjoint(runs):
+                used[merge] = runs
+                seen.update(runs)
+        return used
+
+    def merged_runs(self, name: str) -> list[str]:
+        """The load runs whose rows readers take from a merge, not from the run's own partition."""
+        return sorted(run for runs in self._merges(name).values() for run in runs)
+
+    def compact(self, spec: S.TableSpec) -> list[str]:
+        """Merge the load partitions of a raw table that no merge holds yet; returns their runs.
+
+        Rows keep all their values. They are laid out by key, so that a reader of some keys
+        can skip most files. A single new partition is left as it is. A merge that stops
+        half-way isn't in the log, so readers never see it.
+        """
+        loads = self._load_partitions(spec.name, spec.load_schema)
+        if loads is None:
+            return []
+        done = self.merged_runs(spec.name)
+        runs = sorted(r[0] for r in loads.select(LOAD_RUN).distinct().collect() if r[0] not in done)
+        if len(runs) < 2:
+            return []
+        merge = f"merge-{uuid.uuid4().hex}"
+        rows = loads.filter(F.col(LOAD_RUN).isin(runs))
+        rows.repartitionByRange(*spec.key).sortWithinPartitions(*spec.key).write.parquet(
+            os.path.join(self._merged_path(spec.name), f"{MERGE}={merge}")
+        )
+        self.spark.createDataFrame([(merge, runs)], _MERGE_LOG).coalesce(1).write.mode("append").parquet(
+            os.path.join(self.write_root, f"{spec.name}.merges")
+        )
+        return runs
+
     def run_rows(self, name: str, schema: T.StructType, run_id: str) -> DataFrame:
         """The rows one load run wrote to an append-only table (none when it wrote nothing)."""
-        full = T.StructType(list(schema.fields) + [T.StructField(LOAD_RUN, T.StringType())])
-        if not path_exists(self.spark, self.appends_path(name), full):
+        df = self._by_run(name, schema)
+        if df is None:
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(full).parquet(self.appends_path(name))
         return df.filter(F.col(LOAD_RUN) == run_id).select(*schema.fieldNames())
 
     def raw(self, name: str, schema: T.StructType, exclude_run: str | None = None) -> DataFrame:
@@ -155,12 +234,17 @@ class Warehouse:
 
     def publish_appended(self, spec: S.TableSpec) -> DataFrame:
         """Make the snapshot and all load partitions of an append-only table readable as ``<layer>.<name>``."""
+        merges, runs = list(self._merges(spec.name)), self.merged_runs(spec.name)
         parts = [
-            (os.path.join(self.read_root, f"{spec.name}.parquet"), self.snapshot(spec.name, spec.schema)),
-            (self.appends_path(spec.name), self.appended(spec.name, spec.schema)),
+            (os.path.join(self.read_root, f"{spec.name}.parquet"), self.snapshot(spec.name, spec.schema), ""),
+            (self._merged_path(spec.name), merges or None, f" WHERE {MERGE} IN ({_sql_list(merges)})"),
+            (
+                self.appends_path(spec.name), self._load_partitions(spec.name, spec.schema),
+                f" WHERE {LOAD_RUN} NOT IN ({_sql_list(runs)})" if runs else "",
+            ),
         ]
         columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in spec.schema.fields)
-        selects = [f"SELECT {columns} FROM parquet.`{path}`" for path, rows in parts if rows is not None]
+        selects = [f"SELECT {columns} FROM parquet.`{path}`{wanted}" for path, rows, wanted in parts if rows is not None]
         name = catalog_name(self.spark, spec, "VIEW")
         if selects:
             self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(selects)}")
