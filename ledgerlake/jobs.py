@@ -541,6 +541,15 @@ def annual_figure_lineage(spark: SparkSession, base: str) -> DataFrame:
     return P.annual_figure_lineage(wh, _responses(spark, base), L.new_run_id(), L.now())
 
 
+def withdraw_ingestion_run(spark: SparkSession, base: str, batch_id: str | None = None) -> DataFrame:
+    """Load all responses, then undo one ingestion run: by default the one behind most new rows."""
+    wh, responses = Warehouse.fresh(spark, base, "withdraw"), _responses(spark, base)
+    P.load_raw_tables(wh, responses, L.new_run_id(), L.now())
+    # Without any new row there is no run to undo, and an empty name matches none.
+    batch_id = batch_id or P.most_loaded_batch(wh) or ""
+    return P.withdraw_ingestion_run(wh, responses, batch_id, L.new_run_id(), L.now())
+
+
 def stream_load_income_statement(spark: SparkSession, base: str) -> DataFrame:
     """Income reports loaded from the landing stream, first landed wins; the rows appended."""
     wh = Warehouse.fresh(spark, base, "stream")

@@ -36,27 +36,28 @@ def _cleaned(m: Column) -> Column:
     )
 
 
-def flatten_profiles(parsed: DataFrame, *, replace_sentinels: bool = True) -> DataFrame:
+def flatten_profiles(parsed: DataFrame, *, replace_sentinels: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per usable profile document with the 52 profile fields as text.
 
-    Input is the output of ``parse_responses``.  Copies of a response are
-    removed.  With ``replace_sentinels`` a value exactly 'None' or '-' is null.
+    Input is the output of ``parse_responses``, whose columns ``keep`` are added.  Copies of
+    a response are removed.  With ``replace_sentinels`` a value exactly 'None' or '-' is null.
     """
+    kept = ["response_id", "fetched_at", *keep]
     entries = F.transform(
         F.map_entries("doc"),
         lambda e: F.named_struct(F.lit("key"), clean_name_col(e["key"]), F.lit("value"), e["value"]),
     )
     docs = evaluate_once(
-        usable(parsed, [S.ENDPOINT_OVERVIEW]).select("response_id", "fetched_at", "doc"), entries.alias("_entries")
+        usable(parsed, [S.ENDPOINT_OVERVIEW]).select(*kept, "doc"), entries.alias("_entries")
     )
     unique_names = F.size(F.array_distinct(F.col("_entries.key"))) == F.size("_entries")
-    docs = docs.filter(unique_names).select("response_id", "fetched_at", F.map_from_entries("_entries").alias("m"))
+    docs = docs.filter(unique_names).select(*kept, F.map_from_entries("_entries").alias("m"))
 
     def field(c: str) -> Column:
         v = F.col("m").getItem(c)
         return (null_sentinel(v) if replace_sentinels else v).alias(c)
 
-    return docs.select("response_id", "fetched_at", *[field(c) for c in S.PROFILE_COLUMNS]).dropDuplicates(
+    return docs.select(*kept, *[field(c) for c in S.PROFILE_COLUMNS]).dropDuplicates(
         ["response_id"]
     )
 
@@ -114,11 +115,13 @@ def explode_quarterly_reports(parsed: DataFrame) -> DataFrame:
     ).dropDuplicates(["response_id", "report_index"])
 
 
-def typed_statement_reports(parsed: DataFrame, endpoint: str, column: str = "reports") -> DataFrame:
+def typed_statement_reports(
+    parsed: DataFrame, endpoint: str, column: str = "reports", keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Reports of one statement endpoint with the raw table's columns and types.
 
     Rows keep ``response_id``, ``report_index``, ``fetched_at`` and
-    ``landed_at`` for ordering.  Copies of a response are *not* removed here;
+    ``landed_at`` for ordering, and the response's columns ``keep``.  Copies of a response are *not* removed here;
     callers that list rows remove them, while keyed loads resolve them with
     the rest of a key's candidates.
 
@@ -138,7 +141,7 @@ def typed_statement_reports(parsed: DataFrame, endpoint: str, column: str = "rep
     doc_keys = F.array_distinct(F.flatten(F.transform(reports, F.map_keys)))
     named = F.transform(doc_keys, lambda k: F.named_struct(F.lit("raw"), k, F.lit("clean"), clean_name_col(k)))
     docs = evaluate_once(
-        usable(parsed, [endpoint]).select("response_id", "fetched_at", "landed_at", "doc", column),
+        usable(parsed, [endpoint]).select("response_id", "fetched_at", "landed_at", *keep, "doc", column),
         named.alias("_named"),
     )
     ambiguous = F.size(F.array_distinct(F.col("_named.clean"))) < F.size("_named")
@@ -155,6 +158,7 @@ def typed_statement_reports(parsed: DataFrame, endpoint: str, column: str = "rep
         "response_id",
         "fetched_at",
         "landed_at",
+        *keep,
         "_ambiguous",
         "_raw",
         F.col("doc").getItem("symbol").alias("doc_symbol"),
@@ -171,6 +175,7 @@ def typed_statement_reports(parsed: DataFrame, endpoint: str, column: str = "rep
         F.col("report_index").cast("int").alias("report_index"),
         "fetched_at",
         "landed_at",
+        *keep,
         null_sentinel(F.col("doc_symbol")).alias("symbol"),
         null_sentinel(value("fiscaldateending")).alias("fiscaldateending"),
         null_sentinel(value("reportedcurrency")).alias("reportedcurrency"),

@@ -37,7 +37,7 @@ from ledgerlake.functions import (
 )
 from ledgerlake.operators import documents as D
 from ledgerlake.operators.screening import parse_responses
-from ledgerlake.sources.warehouse import Warehouse, path_exists
+from ledgerlake.sources.warehouse import Warehouse, not_from, path_exists
 
 QUARANTINE = "data_quarantine"
 KEY_PARTS = 16
@@ -127,7 +127,7 @@ def statement_candidates(parsed: DataFrame, endpoint: str, by_landing: bool = Fa
     response id, then position in the document.
     """
     spec, _ = S.STATEMENT_LOADS[endpoint]
-    typed = D.typed_statement_reports(parsed, endpoint)
+    typed = D.typed_statement_reports(parsed, endpoint, keep=("batch_id",))
     first_time = "landed_at" if by_landing else "fetched_at"
     return Candidates(
         spec,
@@ -139,14 +139,12 @@ def statement_candidates(parsed: DataFrame, endpoint: str, by_landing: bool = Fa
 
 def profile_candidates(parsed: DataFrame, by_landing: bool = False) -> Candidates:
     """Candidates of the raw profile table: flattened, typed profile documents."""
-    flat = D.flatten_profiles(parsed)
-    if by_landing:
-        landed = parsed.select("response_id", "landed_at").dropDuplicates(["response_id"])
-        flat = flat.join(landed, "response_id")
+    flat = D.flatten_profiles(parsed, keep=("landed_at", "batch_id"))
     typed = flat.select(
         "response_id",
-        *(["landed_at"] if by_landing else []),
         "fetched_at",
+        "landed_at",
+        "batch_id",
         *S.PROFILE_TEXT_COLUMNS,
         *[coerce_decimal(F.col(c)).alias(c) for c in S.PROFILE_NUMERIC_COLUMNS],
         *[F.col(c).alias(f"_{c}_text") for c in S.PROFILE_DATE_COLUMNS],
@@ -175,13 +173,12 @@ def corrected_candidates(c: Candidates) -> Candidates:
 
 
 def first_per_key(c: Candidates) -> DataFrame:
-    """The first constraint-passing candidate of each key, as table columns plus its order."""
+    """The first constraint-passing candidate of each key, as table columns plus its order and origin."""
     valid = c.rows.filter(F.size("reasons") == 0)
     keys = list(c.spec.key)
-    values = [v for v in c.value_columns if v not in keys]
-    return valid.groupBy(*keys).agg(
-        F.min_by(F.struct(*values, *c.order), F.struct(*c.order)).alias("_first")
-    ).select(*keys, *[F.col(f"_first.{v}").alias(v) for v in values], *[F.col(f"_first.{o}").alias(o) for o in c.order])
+    kept = [v for v in c.value_columns if v not in keys] + list(dict.fromkeys([*c.order, *S.ORIGIN]))
+    first = F.min_by(F.struct(*kept), F.struct(*c.order)).alias("_first")
+    return valid.groupBy(*keys).agg(first).select(*keys, *[F.col(f"_first.{v}").alias(v) for v in kept])
 
 
 def accepted_rows(c: Candidates, stored: DataFrame) -> DataFrame:
@@ -259,6 +256,7 @@ class KeyedLoad:
     a step that is repeated after an interruption writes the same rows again
     instead of adding to them.  Each step records a marker when done; ``run``
     performs the missing steps from one evaluation of the candidates.
+    Candidates of withdrawn ingestion runs are passed over.
     """
 
     warehouse: Warehouse
@@ -269,6 +267,11 @@ class KeyedLoad:
     _stored: DataFrame | None = field(default=None, repr=False)
     _completed: set = field(default_factory=set, repr=False)
 
+    def __post_init__(self) -> None:
+        c, withdrawn = self.candidates, self.warehouse.withdrawn_batches()
+        if withdrawn:
+            self.candidates = Candidates(c.spec, c.rows.filter(not_from(withdrawn)), c.order, c.ids)
+
     @property
     def spark(self) -> SparkSession:
         return self.warehouse.spark
@@ -322,7 +325,7 @@ class KeyedLoad:
             return
         ts = timestamp_ntz_literal(self.run_time).alias("_load_timestamp")
         new = _new_rows(self.candidates, self.stored())
-        accepted = new.select(*self.candidates.value_columns, ts, "response_id")
+        accepted = new.select(*self.candidates.value_columns, ts, *S.ORIGIN)
         self.warehouse.append_run(self.spec.name, accepted, self.run_id)
         self._mark("append")
 

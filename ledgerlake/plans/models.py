@@ -138,34 +138,24 @@ SUMMARY_MEASURES = {
 }
 
 
-def annual_figure_lineage(summary: DataFrame, tables: dict[str, DataFrame], responses: DataFrame) -> DataFrame:
+def annual_figure_lineage(summary: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Every quarterly value behind a figure of the annual summary, with the response it came from.
 
-    ``tables`` has the statement tables by name, with the ``response_id`` that loads keep for
-    each row. It is null for rows of a snapshot, and so are the response's run and time.
+    ``tables`` has the statement tables by name, with the origin that loads keep for each
+    row: response, ingestion run and fetch time. It is null for rows of a snapshot.
     """
     quarters = None
     for name, figures in SUMMARY_MEASURES.items():
         values = F.array(*[F.struct(F.lit(f).alias("figure"), F.col(m).alias("quarter_value")) for f, m in figures.items()])
         rows = tables[name].select(
             F.col("symbol").alias("company_symbol"), strict_date(F.col("fiscaldateending")).alias("fiscal_date_ending"),
-            "response_id", F.inline(values),
+            *S.ORIGIN, F.inline(values),
         )
         quarters = rows if quarters is None else quarters.unionByName(rows)
     quarters = quarters.filter("quarter_value IS NOT NULL AND fiscal_date_ending IS NOT NULL")
-    used = quarters.withColumn("fiscal_year", F.year("fiscal_date_ending")).join(
-        summary, ["company_symbol", "fiscal_year"], "left_semi"
-    )
-    # Most rows may have no response; the second key spreads them over all tasks.
-    spread = F.when(F.col("response_id").isNull(), F.xxhash64("company_symbol", "fiscal_date_ending")).otherwise(0)
-    known = responses.select("response_id", "batch_id", "fetched_at", F.lit(0).cast("long").alias("_spread"))
-    return (
-        used.withColumn("_spread", spread)
-        .join(known.dropDuplicates(["response_id"]), ["response_id", "_spread"], "left")
-        .select(
-            "company_symbol", "fiscal_year", "figure", "fiscal_date_ending", "quarter_value",
-            "response_id", "batch_id", "fetched_at",
-        )
+    used = quarters.withColumn("fiscal_year", F.year("fiscal_date_ending"))
+    return used.join(summary, ["company_symbol", "fiscal_year"], "left_semi").select(
+        "company_symbol", "fiscal_year", "figure", "fiscal_date_ending", "quarter_value", *S.ORIGIN
     )
 
 

@@ -197,7 +197,47 @@ def annual_figure_lineage(
     """Refresh the annual summary and trace its figures to quarters, responses and ingestion runs."""
     summary = full_refresh(warehouse, responses, run_id, run_time).summary
     tables = {name: warehouse.raw(name, S.RAW_TABLES[name].load_schema) for name in M.SUMMARY_MEASURES}
-    return M.annual_figure_lineage(summary, tables, responses)
+    return M.annual_figure_lineage(summary, tables)
+
+
+def most_loaded_batch(warehouse: Warehouse) -> str | None:
+    """The ingestion run behind the most rows that loads have appended; of several the first by name."""
+    rows = None
+    for spec in S.RAW_TABLES.values():
+        batches = warehouse.raw(spec.name, spec.load_schema).select("batch_id").filter("batch_id IS NOT NULL")
+        rows = batches if rows is None else rows.unionByName(batches)
+    top = rows.groupBy("batch_id").count().orderBy(F.desc("count"), "batch_id").first()
+    return top and top[0]
+
+
+def withdraw_ingestion_run(
+    warehouse: Warehouse, responses: DataFrame, batch_id: str, run_id: str, run_time: _dt.datetime
+) -> DataFrame:
+    """Take a faulty ingestion run out of the raw tables and let other runs' reports take its place.
+
+    The loads run again without the withdrawn run, which adds rows only for keys that it
+    held, and the annual summary is rebuilt. Until then those rows are missing. Returns one
+    row per row taken out, with the response behind the row that replaced it, if any. A second
+    withdrawal takes nothing out; it completes one that stopped half-way.
+    """
+    tables = S.RAW_TABLES.values()
+    # Read before the withdrawal, so these still see the run's rows after it.
+    taken = [warehouse.raw(spec.name, spec.load_schema).filter(F.col("batch_id") == batch_id) for spec in tables]
+    warehouse.withdraw(batch_id)
+    load_raw_tables(warehouse, responses, run_id, run_time)
+    publish_annual_summaries(warehouse, M.annual_summaries(*[warehouse.raw(s.name, s.schema) for s in tables]))
+    changes = None
+    for spec, old in zip(tables, taken):
+        keys = list(spec.key)
+        new = warehouse.run_rows(spec.name, spec.load_schema, run_id)
+        new = new.select(*keys, F.lit(True).alias("_new"), F.col("response_id").alias("replacement_response_id"))
+        period = F.col("fiscaldateending") if "fiscaldateending" in keys else F.lit(None).cast("string")
+        rows = old.select(*keys, "response_id").join(new, keys, "left").select(
+            F.lit(spec.name).alias("table_name"), "symbol", period.alias("fiscaldateending"),
+            F.when(F.col("_new"), "replaced").otherwise("removed").alias("change"), "response_id", "replacement_response_id",
+        )
+        changes = rows if changes is None else changes.unionByName(rows)
+    return changes
 
 
 def refresh_warehouse(

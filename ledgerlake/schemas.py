@@ -35,6 +35,9 @@ LANDED_RESPONSES = T.StructType(
     ]
 )
 
+# What loads keep about the response behind each row.
+ORIGIN = ("response_id", "batch_id", "fetched_at")
+
 # The 52 field names of a company-profile document, exactly as the provider
 # sends them, in document order.
 PROFILE_DOCUMENT_FIELDS = [
@@ -104,8 +107,8 @@ class TableSpec:
 
     @property
     def load_schema(self) -> T.StructType:
-        """The columns of a keyed load's partitions: the table's, and the response that each row came from."""
-        return T.StructType([*self.schema.fields, T.StructField("response_id", T.LongType())])
+        """The columns of a keyed load's partitions: the table's, and where each row came from."""
+        return T.StructType([*self.schema.fields, *[LANDED_RESPONSES[c] for c in ORIGIN]])
 
 
 def _struct(cols: list[tuple[str, T.DataType]]) -> T.StructType:

@@ -19,6 +19,9 @@ run's own partition, so they see each row once before, during and after.  Each r
 is copied once in its life.  Load partitions stay for readers still at work on
 them; a retention job of your own may delete those that ``merged_runs`` lists, and
 publish the table's name again.
+
+A faulty ingestion run is withdrawn by name: ``withdrawn_batches`` lists the runs
+whose rows readers of the raw tables leave out and whose responses loads pass over.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,6 +45,14 @@ MERGE = "merge"
 _MERGE_LOG = T.StructType([T.StructField(MERGE, T.StringType()), T.StructField("runs", T.ArrayType(T.StringType()))])
 
 
+_WITHDRAWN = T.StructType([T.StructField("batch_id", T.StringType())])
+
+
+def not_from(batches: list[str]) -> Column:
+    """Whether a row came from none of these ingestion runs; rows of unknown origin did not."""
+    return F.coalesce(~F.col("batch_id").isin(batches), F.lit(True))
+
+
 def _with(schema: T.StructType, *names: str) -> T.StructType:
     return T.StructType([*schema.fields, *[T.StructField(n, T.StringType()) for n in names]])
 
@@ -109,6 +120,28 @@ class Warehouse:
         return df.select(*schema.fieldNames())
 
     def _by_run(self, name: str, schema: T.StructType) -> DataFrame | None:
+        """The rows of every load run with the run's id, but for withdrawn ones."""
+        withdrawn = self.withdrawn_batches() if name in S.RAW_TABLES else []
+        if not withdrawn:
+            return self._all_by_run(name, schema)
+        known = schema if "batch_id" in schema.fieldNames() else _with(schema, "batch_id")
+        df = self._all_by_run(name, known)
+        return None if df is None else df.filter(not_from(withdrawn)).select(*schema.fieldNames(), LOAD_RUN)
+
+    def withdrawn_batches(self) -> list[str]:
+        """The ingestion runs that were withdrawn from the raw tables."""
+        path = self.derived_path("withdrawn_batches")
+        if not path_exists(self.spark, path, _WITHDRAWN):
+            return []
+        return sorted({r[0] for r in self.spark.read.schema(_WITHDRAWN).parquet(path).collect()})
+
+    def withdraw(self, batch_id: str) -> None:
+        """Leave the rows of an ingestion run out of the raw tables from now on; loads pass over its responses."""
+        if batch_id not in self.withdrawn_batches():
+            line = self.spark.createDataFrame([(batch_id,)], _WITHDRAWN).coalesce(1)
+            line.write.mode("append").parquet(self.derived_path("withdrawn_batches"))
+
+    def _all_by_run(self, name: str, schema: T.StructType) -> DataFrame | None:
         """The rows of every load run with the run's id, from its merge if there is one."""
         merges = self._merges(name)
         loads = self._load_partitions(name, schema)
@@ -235,12 +268,14 @@ class Warehouse:
     def publish_appended(self, spec: S.TableSpec) -> DataFrame:
         """Make the snapshot and all load partitions of an append-only table readable as ``<layer>.<name>``."""
         merges, runs = list(self._merges(spec.name)), self.merged_runs(spec.name)
+        withdrawn = self.withdrawn_batches() if spec.name in S.RAW_TABLES else []
+        kept = f"coalesce(batch_id NOT IN ({_sql_list(withdrawn)}), true)" if withdrawn else "true"
         parts = [
             (os.path.join(self.read_root, f"{spec.name}.parquet"), self.snapshot(spec.name, spec.schema), ""),
-            (self._merged_path(spec.name), merges or None, f" WHERE {MERGE} IN ({_sql_list(merges)})"),
+            (self._merged_path(spec.name), merges or None, f" WHERE {kept} AND {MERGE} IN ({_sql_list(merges)})"),
             (
                 self.appends_path(spec.name), self._load_partitions(spec.name, spec.schema),
-                f" WHERE {LOAD_RUN} NOT IN ({_sql_list(runs)})" if runs else "",
+                f" WHERE {kept}" + (f" AND {LOAD_RUN} NOT IN ({_sql_list(runs)})" if runs else ""),
             ),
         ]
         columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in spec.schema.fields)

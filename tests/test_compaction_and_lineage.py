@@ -1,6 +1,7 @@
 """Merged load partitions, the origin of annual figures and master records of filers."""
 
 import datetime as dt
+import json
 import os
 import tempfile
 from collections import defaultdict
@@ -93,6 +94,38 @@ def test_compaction_of_a_table_without_loads(spark):
     assert _warehouse_with_runs(spark, ["a"]).compact(S.CASH_FLOW) == []
 
 
+def test_withdrawn_run_leaves_the_tables_as_if_it_never_came(spark):
+    def response(n, batch, periods):
+        # Made-up statement bodies for the test.
+        reports = [{"fiscalDateEnding": p, "totalRevenue": str(n)} for p in periods]
+        body = json.dumps({"symbol": "AAA", "annualReports": [], "quarterlyReports": reports})
+        at = T0 + dt.timedelta(hours=n)
+        return (n, S.ENDPOINT_INCOME, "AAA", batch, at, at, 200, body)
+
+    q1, q2, q3 = "2025-03-31", "2025-06-30", "2025-09-30"
+    rows = [response(1, "faulty", [q1, q2]), response(2, "good", [q2, q3]), response(3, None, [q2])]
+    responses = spark.createDataFrame(rows, S.LANDED_RESPONSES)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    wh = Warehouse(spark, root, root)
+
+    def income():
+        table = wh.raw(S.INCOME_STATEMENT.name, S.INCOME_STATEMENT.load_schema)
+        return {(r["fiscaldateending"], r["response_id"], r["batch_id"]) for r in table.collect()}
+
+    P.load_raw_tables(wh, responses, "first", T0)
+    assert income() == {(q1, 1, "faulty"), (q2, 1, "faulty"), (q3, 2, "good")}
+    assert P.most_loaded_batch(wh) == "faulty"
+    changes = P.withdraw_ingestion_run(wh, responses, "faulty", "withdrawal", T0).collect()
+    table = S.INCOME_STATEMENT.name
+    assert sorted(map(tuple, changes)) == [(table, "AAA", q1, "removed", 1, None), (table, "AAA", q2, "replaced", 1, 2)]
+    assert income() == {(q2, 2, "good"), (q3, 2, "good")}
+    assert wh.publish_appended(S.INCOME_STATEMENT).count() == 2
+    assert wh.compact(S.INCOME_STATEMENT) == ["first", "withdrawal"]
+    assert wh.publish_appended(S.INCOME_STATEMENT).count() == 2
+    assert P.withdraw_ingestion_run(wh, responses, "faulty", "second", T0).count() == 0
+    assert income() == {(q2, 2, "good"), (q3, 2, "good")}
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_lineage_adds_up_to_the_summary(spark, data_root, folder):
     base = os.path.join(data_root, folder)
