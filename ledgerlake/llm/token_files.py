@@ -20,6 +20,7 @@ import os
 import string
 import sys
 import uuid
+import weakref
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -53,7 +54,8 @@ class _Pieces(dict):
 
     def __init__(self, encoder: PieceEncoder, lead: str):
         super().__init__()
-        self._encoder, self._lead = encoder, lead
+        # A weak reference, so that an encoder's memory is free as soon as its task ends.
+        self._encoder, self._lead = weakref.proxy(encoder), lead
 
     def __missing__(self, run: str) -> bytes:
         encoder = self._encoder
