@@ -562,6 +562,11 @@ def stream_load_company_overview(spark: SparkSession, base: str) -> DataFrame:
     return ST.stream_keyed_load(spark, base, wh, None).select(*S.PROFILE_TEXT_COLUMNS)
 
 
+def stream_annual_summaries(spark: SparkSession, base: str) -> DataFrame:
+    """The annual summary, kept up to date by a stream that loads all four raw tables."""
+    return ST.stream_annual_summaries(spark, base, Warehouse.fresh(spark, base, "stream"))
+
+
 def stream_response_status_counts(spark: SparkSession, base: str) -> DataFrame:
     """Hourly counts of responses by endpoint and status, kept by a streaming aggregate."""
     wh = Warehouse.fresh(spark, base, "stream")

@@ -384,10 +384,12 @@ def profile_load(
     return KeyedLoad(warehouse, S.COMPANY_OVERVIEW, profile_candidates(parsed, by_landing), run_id, run_time)
 
 
-def all_loads(warehouse: Warehouse, responses: DataFrame, run_id: str, run_time: _dt.datetime) -> list[KeyedLoad]:
+def all_loads(
+    warehouse: Warehouse, responses: DataFrame, run_id: str, run_time: _dt.datetime, by_landing: bool = False
+) -> list[KeyedLoad]:
     """The four raw loads of one run, profiles first."""
-    return [profile_load(warehouse, responses, run_id, run_time)] + [
-        statement_load(warehouse, responses, e, run_id, run_time) for e in S.STATEMENT_ENDPOINTS
+    return [profile_load(warehouse, responses, run_id, run_time, by_landing)] + [
+        statement_load(warehouse, responses, e, run_id, run_time, by_landing) for e in S.STATEMENT_ENDPOINTS
     ]
 
 

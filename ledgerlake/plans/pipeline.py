@@ -42,6 +42,28 @@ def publish_annual_summaries(warehouse: Warehouse, summary: DataFrame) -> DataFr
     return warehouse.publish(S.ANNUAL_SUMMARIES, in_order).orderBy("company_symbol", "fiscal_year")
 
 
+def rebuild_annual_summaries(warehouse: Warehouse) -> DataFrame:
+    """Sum the annual summary anew from all rows of the raw tables and publish it."""
+    tables = [warehouse.raw(spec.name, spec.schema) for spec in S.RAW_TABLES.values()]
+    return publish_annual_summaries(warehouse, M.annual_summaries(*tables))
+
+
+def update_annual_summaries(warehouse: Warehouse, run_id: str) -> None:
+    """Bring the published annual summary up to date with the rows that a load run added.
+
+    The summary must have been up to date before that run. Only company-years that the new
+    rows touch are summed again; all others are taken from the published table.
+    """
+    touched = _touched_years(warehouse, run_id)
+    if touched.isEmpty():
+        return
+    summed = _summary_of_years(warehouse, touched)
+    published = warehouse.spark.table(f"{S.ANNUAL_SUMMARIES.layer}.{S.ANNUAL_SUMMARIES.name}").select(*summed.columns)
+    years = touched.select(F.col("symbol").alias("company_symbol"), F.col("_year").alias("fiscal_year"))
+    untouched = published.join(years, ["company_symbol", "fiscal_year"], "left_anti")
+    publish_annual_summaries(warehouse, untouched.unionByName(summed))
+
+
 def publish_curated_companies(
     warehouse: Warehouse, staged: DataFrame, run_id: str, run_time: _dt.datetime
 ) -> DataFrame:
@@ -116,9 +138,11 @@ class RefreshResult:
     suites_passed: bool
 
 
-def load_raw_tables(warehouse: Warehouse, responses: DataFrame, run_id: str, run_time: _dt.datetime) -> list[L.KeyedLoad]:
+def load_raw_tables(
+    warehouse: Warehouse, responses: DataFrame, run_id: str, run_time: _dt.datetime, by_landing: bool = False
+) -> list[L.KeyedLoad]:
     """Run the four raw loads side by side: each writes partitions of its own, and small steps overlap."""
-    loads = L.all_loads(warehouse, responses, run_id, run_time)
+    loads = L.all_loads(warehouse, responses, run_id, run_time, by_landing)
     with ThreadPoolExecutor(len(loads)) as pool:
         for running in [pool.submit(inheritable_thread_target(warehouse.spark)(load.run)) for load in loads]:
             running.result()
@@ -225,7 +249,7 @@ def withdraw_ingestion_run(
     taken = [warehouse.raw(spec.name, spec.load_schema).filter(F.col("batch_id") == batch_id) for spec in tables]
     warehouse.withdraw(batch_id)
     load_raw_tables(warehouse, responses, run_id, run_time)
-    publish_annual_summaries(warehouse, M.annual_summaries(*[warehouse.raw(s.name, s.schema) for s in tables]))
+    rebuild_annual_summaries(warehouse)
     changes = None
     for spec, old in zip(tables, taken):
         keys = list(spec.key)
@@ -293,15 +317,11 @@ def replay_quarantined_reports(
     return recovered
 
 
-def annual_summary_changes(
-    warehouse: Warehouse, responses: DataFrame, run_id: str, run_time: _dt.datetime
-) -> DataFrame:
-    """Load the responses and report which annual figures this adds or changes.
+def _touched_years(warehouse: Warehouse, run_id: str) -> DataFrame:
+    """The company-years (``symbol, _year``) whose figures a load run may have changed.
 
-    Only company-years that new rows touch are summed again, before and after: those of new
-    statement rows, and all years of companies whose profile is new.
+    Those of its statement rows, and all years of companies whose profile is new.
     """
-    load_raw_tables(warehouse, responses, run_id, run_time)
 
     def year(df: DataFrame) -> DataFrame:
         return df.select("symbol", F.year(strict_date(F.col("fiscaldateending"))).alias("_year"))
@@ -312,17 +332,29 @@ def annual_summary_changes(
     touched = year(income.join(new[companies.name].select("symbol"), "symbol", "left_semi"))
     for spec in statements:
         touched = touched.unionByName(year(new[spec.name]))
-    touched = touched.distinct().checkpoint()
+    return touched.distinct().checkpoint()
 
-    def summary(exclude_run: str | None) -> DataFrame:
-        tables = [warehouse.raw(spec.name, spec.schema, exclude_run) for spec in S.RAW_TABLES.values()]
-        wanted = [
-            df.withColumn("_year", F.year(strict_date(F.col("fiscaldateending")))).join(touched, ["symbol", "_year"], "left_semi")
-            for df in tables[1:]
-        ]
-        return M.annual_summaries(tables[0], *wanted)
 
-    return M.summary_changes(summary(run_id), summary(None))
+def _summary_of_years(warehouse: Warehouse, years: DataFrame, exclude_run: str | None = None) -> DataFrame:
+    """The annual summary of some company-years (``symbol, _year``), summed from the raw tables."""
+    companies, *statements = [warehouse.raw(spec.name, spec.schema, exclude_run) for spec in S.RAW_TABLES.values()]
+    wanted = [
+        df.withColumn("_year", F.year(strict_date(F.col("fiscaldateending")))).join(years, ["symbol", "_year"], "left_semi")
+        for df in statements
+    ]
+    return M.annual_summaries(companies, *wanted)
+
+
+def annual_summary_changes(
+    warehouse: Warehouse, responses: DataFrame, run_id: str, run_time: _dt.datetime
+) -> DataFrame:
+    """Load the responses and report which annual figures this adds or changes.
+
+    Only company-years that new rows touch are summed again, before and after.
+    """
+    load_raw_tables(warehouse, responses, run_id, run_time)
+    touched = _touched_years(warehouse, run_id)
+    return M.summary_changes(_summary_of_years(warehouse, touched, run_id), _summary_of_years(warehouse, touched))
 
 
 def describe_warehouse(warehouse: Warehouse) -> DataFrame:
