@@ -1,6 +1,8 @@
 """Near-duplicate groups and repeated strings against brute force."""
 
+import random
 import re
+import time
 
 from ledgerlake.llm.near_duplicates import PrefixTree, keep_one_of_each_group, near_duplicate_groups
 from ledgerlake.llm.repeated_spans import remove_repeats
@@ -41,6 +43,27 @@ def test_prefix_tree_finds_links_at_the_threshold():
     assert [tree.group(i) for i in range(len(sets))] == [groups[i] for i in range(len(sets))]
 
 
+def test_large_family_takes_no_time_for_each_pair():
+    # Made-up copies of one set, from hardly to heavily edited, so most are linked with few others.
+    rng = random.Random(5)
+    sets = []
+    for i in range(2_400):
+        edited = rng.randrange(20, 160)
+        kept = sorted(rng.sample(range(400), 400 - edited))
+        sets.append(kept + list(range(400 + 160 * i, 400 + 160 * i + edited)))
+    tree, start = PrefixTree(75), time.monotonic()
+    for own in sets:
+        tree.add(own)
+    got = [tree.group(i) for i in range(len(sets))]
+    assert time.monotonic() - start < 15
+    some = random.Random(6).sample(range(len(sets)), 60)
+    for a in some:
+        for b in some:
+            overlap = len(set(sets[a]) & set(sets[b]))
+            if 100 * overlap >= 75 * (len(sets[a]) + len(sets[b]) - overlap):
+                assert got[a] == got[b]
+
+
 def test_no_groups_without_rows_or_ids(spark, nothing):
     assert near_duplicate_groups(nothing).count() == 0
     rows = spark.createDataFrame([(None, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f")], "doc_id long, text string")
