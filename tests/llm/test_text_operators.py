@@ -5,7 +5,7 @@ import numpy as np
 from ledgerlake.llm.chat_format import format_conversations
 from ledgerlake.llm.decontamination import drop_leaking_documents, find_leaks
 from ledgerlake.llm.licenses import find_licenses
-from ledgerlake.llm.nearest_vectors import nearest_vectors
+from ledgerlake.llm.nearest_vectors import PROJECTIONS, ProjectionIndex, nearest_vectors
 from ledgerlake.llm.page_text import extract_text, induce_wrapper, page_texts
 
 QUESTION = "He said that Anna bought 12 apples for 30 dollars and then 12 more pears on the way home."
@@ -221,3 +221,16 @@ def test_headings_that_articles_share_stay():
     pages = [page("a", "b"), page("c", "d"), page("e", "f")]
     wrapper = induce_wrapper([html for html, _ in pages])
     assert [extract_text(html, wrapper) for html, _ in pages] == [text for _, text in pages]
+
+
+def test_nearest_vectors_along_an_unlucky_direction():
+    # Made-up vectors: the nearest lie where the index's random directions stretch distances most.
+    rng = np.random.default_rng(3)
+    stretched = np.linalg.svd(np.random.default_rng(7).normal(size=(64, PROJECTIONS)))[0][:, 0]
+    others = rng.normal(size=(3_000, 64))
+    others *= rng.uniform(1.1, 3, (3_000, 1)) / np.linalg.norm(others, axis=1, keepdims=True)
+    nearest = np.outer(np.linspace(1, 1.05, 10), stretched)
+    vectors = np.vstack([others, nearest])
+    ids, distances = ProjectionIndex(vectors).search(np.zeros(64), np.arange(len(vectors)), -1, 10)
+    assert ids.tolist() == list(range(3_000, 3_010))
+    assert np.allclose(distances, np.linspace(1, 1.05, 10))
