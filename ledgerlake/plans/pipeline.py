@@ -139,10 +139,18 @@ class RefreshResult:
 
 
 def load_raw_tables(
-    warehouse: Warehouse, responses: DataFrame, run_id: str, run_time: _dt.datetime, by_landing: bool = False
+    warehouse: Warehouse,
+    responses: DataFrame,
+    run_id: str,
+    run_time: _dt.datetime,
+    by_landing: bool = False,
+    companies: DataFrame | None = None,
 ) -> list[L.KeyedLoad]:
-    """Run the four raw loads side by side: each writes partitions of its own, and small steps overlap."""
-    loads = L.all_loads(warehouse, responses, run_id, run_time, by_landing)
+    """Run the four raw loads side by side: each writes partitions of its own, and small steps overlap.
+
+    With ``companies`` (one column ``symbol``) only documents of these are loaded.
+    """
+    loads = L.all_loads(warehouse, responses, run_id, run_time, by_landing, companies)
     with ThreadPoolExecutor(len(loads)) as pool:
         for running in [pool.submit(inheritable_thread_target(warehouse.spark)(load.run)) for load in loads]:
             running.result()
@@ -239,8 +247,9 @@ def withdraw_ingestion_run(
 ) -> DataFrame:
     """Take a faulty ingestion run out of the raw tables and let other runs' reports take its place.
 
-    The loads run again without the withdrawn run, which adds rows only for keys that it
-    held, and the annual summary is rebuilt. Until then those rows are missing. Returns one
+    ``responses`` are those loaded before. They are loaded again without the withdrawn run, which
+    adds rows only for keys that it held, so documents of companies that lost no row are left out.
+    Then the annual summary is rebuilt. Until then the replaced rows are missing. Returns one
     row per row taken out, with the response behind the row that replaced it, if any. A second
     withdrawal takes nothing out; it completes one that stopped half-way.
     """
@@ -248,7 +257,7 @@ def withdraw_ingestion_run(
     # Read before the withdrawal, so these still see the run's rows after it.
     taken = [warehouse.raw(spec.name, spec.load_schema).filter(F.col("batch_id") == batch_id) for spec in tables]
     warehouse.withdraw(batch_id)
-    load_raw_tables(warehouse, responses, run_id, run_time)
+    load_raw_tables(warehouse, responses, run_id, run_time, companies=warehouse.companies_of(batch_id))
     rebuild_annual_summaries(warehouse)
     changes = None
     for spec, old in zip(tables, taken):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlake import jobs
 from ledgerlake import schemas as S
 from ledgerlake.plans import pipeline as P
+from ledgerlake.plans.loads import read_quarantine
 from ledgerlake.sources import read_landed_responses
 from ledgerlake.sources.warehouse import Warehouse
 
@@ -126,6 +127,35 @@ def test_withdrawn_run_leaves_the_tables_as_if_it_never_came(spark):
     assert income() == {(q2, 2, "good"), (q3, 2, "good")}
 
 
+def test_withdrawal_loads_only_documents_of_companies_that_lost_rows(spark):
+    def response(n, endpoint, symbol, batch, periods=()):
+        # Made-up bodies for the test.
+        reports = [{"fiscalDateEnding": p, "totalRevenue": str(n)} for p in periods]
+        body = {"symbol": symbol, "quarterlyReports": reports} if periods else {"Symbol": symbol, "Name": str(n)}
+        at = T0 + dt.timedelta(hours=n)
+        return (n, endpoint, symbol, batch, at, at, 200, json.dumps(body))
+
+    rows = [
+        response(1, S.ENDPOINT_INCOME, "AAA", "faulty", ["2025-03-31"]),
+        response(2, S.ENDPOINT_INCOME, "AAA", "good", ["2025-03-31"]),
+        response(3, S.ENDPOINT_INCOME, "BBB", "good", ["2025-03-31", "not a date"]),
+        response(4, S.ENDPOINT_OVERVIEW, "CCC", "faulty"),
+        response(5, S.ENDPOINT_OVERVIEW, "CCC", "good"),
+        response(6, S.ENDPOINT_OVERVIEW, "D" * 51, "good"),
+    ]
+    responses = spark.createDataFrame(rows, S.LANDED_RESPONSES)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    wh = Warehouse(spark, root, root)
+    P.load_raw_tables(wh, responses, "first", T0)
+    wh.withdraw("faulty")  # as by a withdrawal that stopped before its loads
+    P.withdraw_ingestion_run(wh, responses, "faulty", "withdrawal", T0)
+    for spec, expected in ((S.INCOME_STATEMENT, {("AAA", 2), ("BBB", 3)}), (S.COMPANY_OVERVIEW, {("CCC", 5)})):
+        assert {(r["symbol"], r["response_id"]) for r in wh.raw(spec.name, spec.load_schema).collect()} == expected
+    # The others' faulty reports were rejected by the first load, and are not read again.
+    quarantined = [r["table_name"] for r in read_quarantine(wh).collect()]
+    assert sorted(quarantined) == [S.COMPANY_OVERVIEW.name, S.INCOME_STATEMENT.name]
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_lineage_adds_up_to_the_summary(spark, data_root, folder):
     base = os.path.join(data_root, folder)
